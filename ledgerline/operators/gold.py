@@ -14,7 +14,11 @@ from pyspark.sql import functions as F
 from ledgerline.functions.money import money_sum, ratio_pct
 from ledgerline.functions.timefmt import floor_to, period_micros
 
-_IS_FRAUD = F.coalesce(F.col("is_fraud"), F.lit(False))
+
+
+def _is_fraud() -> Column:
+    """The label, a null counting as not fraud."""
+    return F.coalesce(F.col("is_fraud"), F.lit(False))
 
 
 def volume_by_period(clean: DataFrame, period: str = "hour") -> DataFrame:
@@ -43,7 +47,7 @@ def fraud_label_by_category(clean: DataFrame) -> DataFrame:
     """Labelled fraud count and share per payload category."""
     return (
         clean.groupBy("category")
-        .agg(F.count(F.lit(1)).alias("tx_count"), F.count_if(_IS_FRAUD).alias("fraud_count"))
+        .agg(F.count(F.lit(1)).alias("tx_count"), F.count_if(_is_fraud()).alias("fraud_count"))
         .withColumn("fraud_pct", ratio_pct(F.col("fraud_count"), F.col("tx_count")))
     )
 
@@ -68,7 +72,7 @@ def daily_summary(silver: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n"),
         money_sum(F.col("amount")).alias("total"),
         F.max("amount").alias("max_amount"),
-        F.count_if(_IS_FRAUD).alias("fraud"),
+        F.count_if(_is_fraud()).alias("fraud"),
         F.count_if(F.col("is_suspicious")).alias("suspicious"),
     )
     day = per_account.groupBy("event_date").agg(
@@ -123,7 +127,7 @@ def fraud_cases_by_reason(cases: DataFrame) -> DataFrame:
     """Cases per day and combination of rules, with labelled frauds."""
     return cases.groupBy("event_date", "reasons").agg(
         F.count(F.lit(1)).alias("case_count"),
-        F.count_if(_IS_FRAUD).alias("labelled_fraud"),
+        F.count_if(_is_fraud()).alias("labelled_fraud"),
         money_sum(F.col("amount")).alias("total_amount"),
     )
 
@@ -216,7 +220,7 @@ def top_suspicious_accounts(silver: DataFrame, k: int = 10) -> DataFrame:
 
 def rule_precision_recall(silver: DataFrame) -> DataFrame:
     """Confusion counts of the rules against the label, precision, recall."""
-    pos = _IS_FRAUD
+    pos = _is_fraud()
     pred = F.coalesce(F.col("is_suspicious"), F.lit(False))
     agg = silver.agg(
         F.count_if(pos & pred).alias("true_positives"),

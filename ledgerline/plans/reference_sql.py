@@ -136,7 +136,7 @@ parsed AS (
     CASE WHEN t_aid = 'VARCHAR' THEN json_extract_string(vv, '$.account_id') END AS account_id,
     CASE WHEN t_type = 'VARCHAR' THEN json_extract_string(vv, '$.transaction_type') END AS transaction_type,
     CASE WHEN t_amount IN ('DOUBLE', 'BIGINT', 'UBIGINT', 'HUGEINT') THEN CAST(json_extract(vv, '$.amount') AS DOUBLE)
-         WHEN is_obj AND regexp_matches(raw_value, '"amount"\s*:\s*NaN\s*[,}]') THEN CAST('NaN' AS DOUBLE) END AS amount,
+         WHEN is_obj AND regexp_matches(raw_value, '"amount"\\s*:\\s*NaN\\s*[,}]') THEN CAST('NaN' AS DOUBLE) END AS amount,
     CASE WHEN t_merchant = 'VARCHAR' THEN json_extract_string(vv, '$.merchant') END AS merchant,
     CASE WHEN t_category = 'VARCHAR' THEN json_extract_string(vv, '$.category') END AS category,
     CASE WHEN t_ts = 'VARCHAR' THEN json_extract_string(vv, '$.timestamp') END AS "timestamp",

@@ -30,7 +30,7 @@ from ledgerline.config import checkpoint_dir
 from ledgerline.operators.cleaning import latest_per_key, row_hash, shape_clean, valid_rows
 from ledgerline.operators.features import DEFAULT_CHUNK_ROWS, build_silver
 from ledgerline.schemas import CLEAN_COLUMNS, SILVER_COLUMNS
-from ledgerline.sources.paths import mark_done, path_exists, stream_source_path
+from ledgerline.sources.paths import list_names, mark_done, path_exists, stream_source_path
 from ledgerline.sources.tables import replace_partitions
 
 BUCKET = "account_bucket"
@@ -77,7 +77,9 @@ def refresh_silver(
             mark_done(spark, marker)
             return
         cols = CLEAN_COLUMNS + [TIE, BUCKET]
-        if path_exists(spark, f"{state_path}/_SUCCESS"):
+        # Dynamic partition overwrite leaves no _SUCCESS at the table root, so
+        # the table exists once it has a bucket folder.
+        if any(n.startswith(f"{BUCKET}=") for n in list_names(spark, state_path)):
             state = spark.read.parquet(state_path).select(*cols)
         else:
             state = new.limit(0)
