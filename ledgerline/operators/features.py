@@ -23,6 +23,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerline.config import checkpoint_dir
 from ledgerline.functions.geo import haversine_km
 from ledgerline.functions.timefmt import MICROS_PER_HOUR, MICROS_PER_SECOND
 from ledgerline.schemas import SILVER_COLUMNS
@@ -89,6 +90,10 @@ def account_sequence_features(clean: DataFrame, chunk_rows: int = DEFAULT_CHUNK_
             ).alias("width"),
         )
     )
+    # Computed once and reused by every branch below (its size is bounded
+    # by rows / chunk_rows), instead of re-aggregating the input per use.
+    checkpoint_dir(clean.sparkSession)
+    hot = hot.checkpoint(eager=True)
     marked = base.join(hot, "account_id", "left")
 
     def chunk_of(us: Column) -> Column:
@@ -154,7 +159,23 @@ def account_sequence_features(clean: DataFrame, chunk_rows: int = DEFAULT_CHUNK_
         (F.var_pop("amount") * F.count(F.lit(1))).alias("c_m2"),
         F.min("amount").alias("c_min"),
         F.max("amount").alias("c_max"),
-        F.max(F.struct("us", "transaction_id", "lat", "lon")).alias("c_last"),
+        F.max("us").alias("c_last_us"),
+    )
+    # The last row of each hot chunk (latest time, then largest id): only the
+    # rows at the chunk's latest time are kept by a join with the small
+    # summary, so the struct comparison runs on a handful of rows.
+    tails = (
+        hot_reals.join(summary.select(*part, F.col("c_last_us").alias("us")), [*part, "us"], "left_semi")
+        .groupBy(*part)
+        .agg(F.max(F.struct("transaction_id", "lat", "lon")).alias("t"))
+        .select(*part, F.col("t.lat").alias("c_last_lat"), F.col("t.lon").alias("c_last_lon"))
+    )
+    summary = summary.join(tails, part, "left").withColumn(
+        "c_last",
+        F.when(
+            F.col("c_last_us").isNotNull(),
+            F.struct(F.col("c_last_us").alias("us"), F.col("c_last_lat").alias("lat"), F.col("c_last_lon").alias("lon")),
+        ),
     )
     dense_hot = hot.select(
         "account_id",
