@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ledgerline.config import lake_path, new_run_path
 from ledgerline.operators import cleaning, features, gold, merge, messages, quality
 from ledgerline.schemas import BRONZE_COLUMNS, CLEAN_COLUMNS, PROFILE_HISTORY_COLUMNS, SILVER_COLUMNS
-from ledgerline.sources.tables import append_evolving, read_lake_table, replace_partitions, table_path, write_table
+from ledgerline.sources.tables import append_evolving, read_lake_table, replace_partitions, spread, table_path, write_table
 
 UTC = dt.timezone.utc
 # Comparison filter threshold: the lower end of the producer's fraud amounts.
@@ -36,6 +36,11 @@ def topic(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_lake_table(spark, data_dir, "txn_messages")
 
 
+def topic_to_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The topic spread over the cluster's cores before payloads are parsed."""
+    return spread(topic(spark, data_dir), "partition", "offset")
+
+
 def bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_lake_table(spark, data_dir, "bronze_txn")
 
@@ -76,22 +81,22 @@ def preview_messages(spark, data_dir):
 
 
 def parse_messages(spark, data_dir):
-    return messages.parse_messages(topic(spark, data_dir))
+    return messages.parse_messages(topic_to_parse(spark, data_dir))
 
 
 def corrupt_messages(spark, data_dir):
     """Quarantine unusable messages into their own table."""
     out = lake_path(spark, "quarantine", "corrupt_messages")
-    write_table(messages.corrupt_messages(topic(spark, data_dir)), out)
+    write_table(messages.corrupt_messages(topic_to_parse(spark, data_dir)), out)
     return spark.read.parquet(out)
 
 
 def transaction_feed(spark, data_dir):
-    return messages.transaction_feed(topic(spark, data_dir))
+    return messages.transaction_feed(topic_to_parse(spark, data_dir))
 
 
 def fraud_tally(spark, data_dir):
-    return messages.fraud_tally(topic(spark, data_dir))
+    return messages.fraud_tally(topic_to_parse(spark, data_dir))
 
 
 def partition_balance(spark, data_dir):
@@ -99,11 +104,11 @@ def partition_balance(spark, data_dir):
 
 
 def arrival_lag_by_day(spark, data_dir):
-    return messages.arrival_lag_by_day(topic(spark, data_dir))
+    return messages.arrival_lag_by_day(topic_to_parse(spark, data_dir))
 
 
 def messages_daily_summary(spark, data_dir):
-    rows = messages.messages_as_bronze(topic(spark, data_dir))
+    rows = messages.messages_as_bronze(topic_to_parse(spark, data_dir))
     return messages.daily_from_messages(cleaning.clean_transactions(rows))
 
 

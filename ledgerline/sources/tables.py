@@ -29,6 +29,26 @@ def read_lake_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Hash-repartition ``df`` by ``keys`` only when its scan has fewer splits
+    than the cluster has cores.
+
+    A large table arrives in many splits and is left alone (no shuffle); a
+    small one stored as a single row group would otherwise run all row-level
+    work, such as JSON parsing, in one task. Hashing on keys keeps the split
+    deterministic when a task is retried.
+    """
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # sessions without RDD access (Spark Connect) keep the scan as it is
+        return df
+    if splits >= cores:
+        return df
+    return df.repartition(cores, *[F.col(k) for k in keys])
+
+
 def write_table(
     df: DataFrame,
     path: str,

@@ -46,6 +46,8 @@ CASES = [
     ('{"transaction_id":"e","account_id":"QB","amount":12.5,"merchant":"Lo', dict(transaction_id=None, account_id=None), True),
     ('{"transaction_id":"f","location":"here"}', dict(transaction_id="f", location=None), True),
     ('{"transaction_id":"k","merchant":"Caf\\u00e9"}', dict(transaction_id="k", merchant="Café"), False),
+    ('{"transaction_id":7,"account_id":"A","merchant":true,"category":{"a":1},"amount":3}', dict(transaction_id=None, merchant=None, category=None, account_id="A", amount=3.0), True),
+    ('{"transaction_id":"m","device_id":null,"timestamp":"x"}', dict(transaction_id="m", device_id=None, timestamp="x"), False),
 ]
 
 
@@ -75,6 +77,7 @@ def test_corrupt_reasons(spark):
         9: "bad_field_type",
         11: "not_an_object",
         12: "bad_field_type",
+        14: "bad_field_type",
     }
 
 

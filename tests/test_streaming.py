@@ -154,3 +154,22 @@ def test_refresh_silver_equals_batch_build(spark, data_root, scratch):
     got = silver_stream.read_refreshed_silver(spark, root)
     want = jobs.silver(spark, folder)
     assert normalised([tuple(r) for r in got.collect()]) == normalised([tuple(r) for r in want.select(*got.columns).collect()])
+
+
+def test_lake_refresh_pass_and_skip(spark, data_root, scratch):
+    from ledgerline.operators import features
+    from ledgerline.streaming.lake import LakePaths, read_gold, refresh_lake
+
+    folder = os.path.join(data_root, "sf0.001")
+    parts = split_table(table_path(folder, "txn_messages"), os.path.join(scratch, "all"), 2)
+    merchants = spark.read.parquet(table_path(folder, "merchants"))
+    root = os.path.join(scratch, "lake")
+    assert refresh_lake(spark, staged(scratch, parts, 1), merchants, root, chunk_rows=5) is True
+    assert refresh_lake(spark, staged(scratch, parts, 2), merchants, root, chunk_rows=5) is True
+    assert refresh_lake(spark, staged(scratch, parts, 2), merchants, root, chunk_rows=5) is False
+    bronze = spark.read.parquet(LakePaths(root).bronze)
+    assert bronze.count() == spark.read.parquet(table_path(folder, "txn_messages")).count()
+    silver = features.build_silver(cleaning.clean_transactions(bronze), merchants)
+    want = gold.daily_summary(silver)
+    got = read_gold(spark, root, "daily_summary")
+    assert normalised([tuple(r) for r in got.collect()]) == normalised([tuple(r) for r in want.collect()])
