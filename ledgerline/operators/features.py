@@ -23,10 +23,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.config import checkpoint_dir
 from ledgerline.functions.geo import haversine_km
 from ledgerline.functions.timefmt import MICROS_PER_HOUR, MICROS_PER_SECOND
 from ledgerline.schemas import SILVER_COLUMNS
+from ledgerline.sources.tables import materialize
 
 DEFAULT_CHUNK_ROWS = 2_000_000
 LOOKBACK_MICROS = 24 * MICROS_PER_HOUR
@@ -92,8 +92,7 @@ def account_sequence_features(clean: DataFrame, chunk_rows: int = DEFAULT_CHUNK_
     )
     # Computed once and reused by every branch below (its size is bounded
     # by rows / chunk_rows), instead of re-aggregating the input per use.
-    checkpoint_dir(clean.sparkSession)
-    hot = hot.checkpoint(eager=True)
+    hot = materialize(hot, "hot-accounts")
     marked = base.join(hot, "account_id", "left")
 
     def chunk_of(us: Column) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.money import money_sum, ratio_pct
-from ledgerline.operators.cleaning import valid_rows, with_validity
+from ledgerline.operators.cleaning import with_validity
 from ledgerline.schemas import CATEGORIES, TRANSACTION_TYPES
 
 VALIDATION_RULES = ["missing_transaction_id", "missing_account_id", "bad_amount", "bad_timestamp"]
@@ -51,18 +51,19 @@ def _rule_rows(counts: DataFrame, rules: Sequence[str]) -> DataFrame:
 
 def validation_counts(bronze: DataFrame) -> DataFrame:
     """One row: all rows, rows failing each rule, and valid rows beyond the
-    first per transaction id (duplicate_transaction_id)."""
+    first per transaction id (duplicate_transaction_id).
+
+    The distinct count is planned by Spark as a grouping on the id first,
+    so it is partially aggregated and shuffled by id, never gathered whole.
+    """
     flagged = with_validity(bronze)
-    counts = flagged.agg(
-        F.count(F.lit(1)).alias("rows"), *[F.count_if(F.col(r)).alias(r) for r in VALIDATION_RULES]
-    )
-    dups = (
-        valid_rows(bronze)
-        .groupBy("transaction_id")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).alias("duplicate_transaction_id"))
+    return flagged.agg(
+        F.count(F.lit(1)).alias("rows"),
+        *[F.count_if(F.col(r)).alias(r) for r in VALIDATION_RULES],
+        (F.count_if(F.col("is_valid")) - F.count_distinct(F.when(F.col("is_valid"), F.col("transaction_id")))).alias(
+            "duplicate_transaction_id"
+        ),
     )
-    return counts.crossJoin(dups)
 
 
 def validation_report(bronze: DataFrame) -> DataFrame:
@@ -92,14 +93,10 @@ def check_expectations(clean: DataFrame) -> DataFrame:
         ("in_set", "transaction_type", not_in("transaction_type", TRANSACTION_TYPES)),
         ("in_set", "category", not_in("category", CATEGORIES)),
     ]
-    row = clean.agg(*[expr.alias(f"__c{i}") for i, (_, _, expr) in enumerate(checks)])
-    unique = (
-        clean.where(F.col("transaction_id").isNotNull())
-        .groupBy("transaction_id")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).alias("__u"))
+    both = clean.agg(
+        *[expr.alias(f"__c{i}") for i, (_, _, expr) in enumerate(checks)],
+        (F.count("transaction_id") - F.count_distinct("transaction_id")).alias("__u"),
     )
-    both = row.crossJoin(unique)
     entries = [F.struct(F.lit(e).alias("e"), F.lit(c).alias("c"), F.col(f"__c{i}").cast("bigint").alias("f")) for i, (e, c, _) in enumerate(checks)]
     entries.append(F.struct(F.lit("unique").alias("e"), F.lit("transaction_id").alias("c"), F.col("__u").cast("bigint").alias("f")))
     return both.select(F.explode(F.array(*entries)).alias("x")).select(

@@ -18,7 +18,15 @@ from pyspark.sql import functions as F
 from ledgerline.config import lake_path, new_run_path
 from ledgerline.operators import cleaning, features, gold, merge, messages, quality
 from ledgerline.schemas import BRONZE_COLUMNS, CLEAN_COLUMNS, PROFILE_HISTORY_COLUMNS, SILVER_COLUMNS
-from ledgerline.sources.tables import append_evolving, read_lake_table, replace_partitions, spread, table_path, write_table
+from ledgerline.sources.tables import (
+    append_evolving,
+    materialize,
+    read_lake_table,
+    replace_partitions,
+    spread,
+    table_path,
+    write_table,
+)
 
 UTC = dt.timezone.utc
 # Comparison filter threshold: the lower end of the producer's fraud amounts.
@@ -53,19 +61,15 @@ def clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_transactions(bronze(spark, data_dir))
 
 
-def _materialize(df: DataFrame) -> DataFrame:
-    """Cut lineage by a reliable checkpoint in the shared checkpoint folder,
-    so a multi-consumer intermediate is computed once and survives executor
-    loss."""
-    from ledgerline.config import checkpoint_dir
-
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def _materialize(df: DataFrame, name: str = "intermediate") -> DataFrame:
+    """Cut lineage of an intermediate read by several branches: one Parquet
+    write to the shared lake folder, then every branch scans that table."""
+    return materialize(df, name)
 
 
 def silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver rows computed from bronze and the merchant dimension."""
-    c = _materialize(clean(spark, data_dir))
+    c = _materialize(clean(spark, data_dir), "clean")
     return features.build_silver(c, merchants(spark, data_dir))
 
 

@@ -29,6 +29,22 @@ def read_lake_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as a Parquet table in the shared lake folder and read
+    it back, cutting its lineage.
+
+    Used for intermediates that several branches of a plan read. Unlike an
+    RDD checkpoint, which computes an unpersisted plan twice (once to count,
+    once to save) and stores rows without a schema, this is one job and the
+    result keeps column pruning and filter pushdown for every reader.
+    """
+    from ledgerline.config import new_run_path
+
+    path = new_run_path(df.sparkSession, f"work-{name}")
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def spread(df: DataFrame, *keys: str) -> DataFrame:
     """Hash-repartition ``df`` by ``keys`` only when its scan has fewer splits
     than the cluster has cores.

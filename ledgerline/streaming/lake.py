@@ -54,6 +54,7 @@ def refresh_lake(
     root: str,
     fmt: str = "parquet",
     chunk_rows: int | None = None,
+    buckets: int = 256,
 ) -> bool:
     """Run one pass; return False when nothing new arrived and the pass was
     skipped after ingestion. Raises when gold does not reconcile with silver."""
@@ -70,7 +71,7 @@ def refresh_lake(
     extra = {"chunk_rows": chunk_rows} if chunk_rows else {}
     s = refresh_silver(
         spark, paths.bronze, bronze_schema, merchants, paths.silver_root, paths.checkpoint("silver"),
-        available_now=True, **extra,
+        buckets=buckets, available_now=True, **extra,
     )
     s.awaitTermination()
 

@@ -13,7 +13,7 @@ Each micro-batch (``foreachBatch``):
 
 Both tables are partitioned by ``account_bucket`` (a hash of the account id),
 so a batch rewrites the buckets it touches and no others. Intermediate
-results are checkpointed before a bucket is overwritten, so a partition is
+results are written to the shared folder before a bucket is overwritten, so a partition is
 never read and replaced by the same plan. A batch whose completion marker
 exists is skipped on replay, and replaying an unmarked batch gives the same
 tables, so restarts neither lose nor repeat rows.
@@ -26,12 +26,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerline.config import checkpoint_dir
 from ledgerline.operators.cleaning import latest_per_key, row_hash, shape_clean, valid_rows
 from ledgerline.operators.features import DEFAULT_CHUNK_ROWS, build_silver
 from ledgerline.schemas import CLEAN_COLUMNS, SILVER_COLUMNS
 from ledgerline.sources.paths import list_names, mark_done, path_exists, stream_source_path
-from ledgerline.sources.tables import replace_partitions
+from ledgerline.sources.tables import materialize, replace_partitions
 
 BUCKET = "account_bucket"
 TIE = "row_tie"
@@ -63,7 +62,6 @@ def refresh_silver(
     state_path = f"{root}/clean_state"
     silver_path = f"{root}/silver"
     markers = f"{root}/_batches"
-    checkpoint_dir(spark)
 
     def bucket_of(col: str = "account_id"):
         return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
@@ -72,7 +70,7 @@ def refresh_silver(
         marker = f"{markers}/{batch_id}"
         if path_exists(spark, marker):
             return
-        new = clean_with_tie(batch).withColumn(BUCKET, bucket_of()).checkpoint(eager=True)
+        new = materialize(clean_with_tie(batch).withColumn(BUCKET, bucket_of()), f"refresh-batch-{batch_id}")
         if new.isEmpty():
             mark_done(spark, marker)
             return
@@ -102,11 +100,12 @@ def refresh_silver(
             state.where(in_touched)
             .join(ids, "transaction_id", "left_anti")
             .unionByName(winners.select(*cols))
-            .checkpoint(eager=True)
         )
+        rebuilt = materialize(rebuilt, f"refresh-state-{batch_id}")
         replace_partitions(rebuilt, state_path, [BUCKET])
         silver_rows = build_silver(rebuilt.drop(TIE, BUCKET), merchants, chunk_rows).withColumn(BUCKET, bucket_of())
-        replace_partitions(silver_rows.select(*SILVER_COLUMNS, BUCKET).checkpoint(eager=True), silver_path, [BUCKET])
+        silver_rows = materialize(silver_rows.select(*SILVER_COLUMNS, BUCKET), f"refresh-silver-{batch_id}")
+        replace_partitions(silver_rows, silver_path, [BUCKET])
         mark_done(spark, marker)
 
     reader = spark.readStream.schema(schema)
