@@ -12,7 +12,12 @@ from ledgerline.operators.cleaning import latest_per_key
 from ledgerline.schemas import PROFILE_COLUMNS, PROFILE_HISTORY_COLUMNS
 
 
-def upsert(target: DataFrame, updates: DataFrame, key: str = "transaction_id") -> DataFrame:
+def upsert(
+    target: DataFrame,
+    updates: DataFrame,
+    key: str = "transaction_id",
+    broadcast_max_rows: int = 5_000_000,
+) -> DataFrame:
     """Merge ``updates`` into ``target`` by ``key``.
 
     A key only in the target stays, a key only in the updates is inserted,
@@ -20,16 +25,27 @@ def upsert(target: DataFrame, updates: DataFrame, key: str = "transaction_id") -
     kafka_timestamp) wins, the update winning a tie. Updates are first reduced
     to one row per key the same way. Applying the same updates twice gives the
     same table.
+
+    Target rows whose key is not in the batch pass through an anti-join and
+    are never re-ranked. When the batch has at most ``broadcast_max_rows``
+    keys (checked by a count), its keys are broadcast so the target is not
+    shuffled at all; a larger batch goes through shuffle joins.
     """
     cols = target.columns
-    both = target.select(*cols, F.lit(0).alias("__src")).unionByName(updates.select(*cols, F.lit(1).alias("__src")))
+    keys = updates.select(key).where(F.col(key).isNotNull()).distinct()
+    if keys.count() <= broadcast_max_rows:
+        keys = F.broadcast(keys)
+    untouched = target.join(keys, key, "left_anti")
+    matched = target.join(keys, key, "left_semi")
+    both = matched.select(*cols, F.lit(0).alias("__src")).unionByName(updates.select(*cols, F.lit(1).alias("__src")))
     order = [
         F.col("ingestion_timestamp").desc_nulls_last(),
         F.col("kafka_timestamp").desc_nulls_last(),
         F.col("__src").desc(),
         F.col("__tie").desc(),
     ]
-    return latest_per_key(both, key, order).select(*cols)
+    merged = latest_per_key(both, key, order).select(*cols)
+    return untouched.select(*cols).unionByName(merged)
 
 
 class StaleSnapshotError(ValueError):
@@ -65,9 +81,10 @@ def scd2_merge(
     changes = cmp.where(F.col("__action").isNotNull())
 
     # Guard: only a snapshot newer than every open version may change history.
-    stats = changes.agg(F.count(F.lit(1)).alias("n")).crossJoin(current.agg(F.max("valid_from").alias("latest"))).first()
-    if stats["n"] and stats["latest"] is not None and not _after(effective_at, stats["latest"]):
-        raise StaleSnapshotError(f"snapshot at {effective_at} is not after the latest open version {stats['latest']}")
+    # The comparison runs in Spark, so it does not depend on Python time zones.
+    stale = current.agg(F.coalesce(F.max("valid_from") >= eff, F.lit(False)).alias("stale")).first()["stale"]
+    if stale and not changes.isEmpty():
+        raise StaleSnapshotError(f"snapshot at {effective_at} is not after the latest open version")
 
     closing = changes.where(F.col("__action") == "replace").select(key, F.lit(True).alias("__close"))
     kept = history.join(closing, key, "left")
@@ -89,14 +106,6 @@ def scd2_merge(
     return kept.unionByName(opened).select(*PROFILE_HISTORY_COLUMNS)
 
 
-def _after(a: dt.datetime, b: dt.datetime) -> bool:
-    if (a.tzinfo is None) != (b.tzinfo is None):
-        a = a.replace(tzinfo=None) if a.tzinfo is None else a
-        b = b.replace(tzinfo=dt.timezone.utc) if b.tzinfo is None else b
-        a = a.replace(tzinfo=dt.timezone.utc) if a.tzinfo is None else a
-    return a > b
-
-
 def profile_as_of(history: DataFrame, at: dt.datetime, key: str = "account_id") -> DataFrame:
     """Each key's version valid at ``at``: valid_from <= at < valid_to (an
     open version has no end). Keys with no such version are absent."""

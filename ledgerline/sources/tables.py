@@ -11,6 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def table_path(folder: str, name: str) -> str:
@@ -24,6 +25,37 @@ def read_table(spark: SparkSession, path: str, fmt: str = "parquet", **options:
     return spark.read.format(fmt).options(**options).load(path)
 
 
+def stream_table(
+    spark: SparkSession,
+    path: str,
+    schema: StructType | None = None,
+    fmt: str = "parquet",
+    ignore_deletes: bool = True,
+    ignore_changes: bool = True,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Read a stored layer incrementally, as a stream of newly added rows.
+
+    On Delta, upstream deletes and rewritten files do not stop the stream
+    (rewritten rows may be delivered again, which the keyed merges downstream
+    absorb). On Parquet the file source picks up new files; ``schema`` is
+    required there, and a single stored file is read through a glob.
+    """
+    reader = spark.readStream.format(fmt)
+    if fmt == "delta":
+        reader = reader.option("ignoreDeletes", str(ignore_deletes).lower()).option(
+            "ignoreChanges", str(ignore_changes).lower()
+        )
+        return reader.load(path)
+    from ledgerline.sources.paths import stream_source_path
+
+    if schema is not None:
+        reader = reader.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.load(stream_source_path(spark, path))
+
+
 def read_lake_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read table ``name`` from a lake folder."""
     return spark.read.parquet(table_path(folder, name))

@@ -29,8 +29,8 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerline.operators.cleaning import latest_per_key, row_hash, shape_clean, valid_rows
 from ledgerline.operators.features import DEFAULT_CHUNK_ROWS, build_silver
 from ledgerline.schemas import CLEAN_COLUMNS, SILVER_COLUMNS
-from ledgerline.sources.paths import list_names, mark_done, path_exists, stream_source_path
-from ledgerline.sources.tables import materialize, replace_partitions
+from ledgerline.sources.paths import list_names, mark_done, path_exists
+from ledgerline.sources.tables import materialize, replace_partitions, stream_table
 
 BUCKET = "account_bucket"
 TIE = "row_tie"
@@ -108,10 +108,7 @@ def refresh_silver(
         replace_partitions(silver_rows, silver_path, [BUCKET])
         mark_done(spark, marker)
 
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    stream = reader.parquet(stream_source_path(spark, source))
+    stream = stream_table(spark, source, schema, max_files_per_trigger=max_files_per_trigger)
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)
     return writer.start()
