@@ -26,7 +26,6 @@ from pyspark.sql import functions as F
 from ledgerline.functions.geo import haversine_km
 from ledgerline.functions.timefmt import MICROS_PER_HOUR, MICROS_PER_SECOND
 from ledgerline.schemas import SILVER_COLUMNS
-from ledgerline.sources.tables import materialize
 
 DEFAULT_CHUNK_ROWS = 2_000_000
 LOOKBACK_MICROS = 24 * MICROS_PER_HOUR
@@ -67,62 +66,50 @@ def account_sequence_features(clean: DataFrame, chunk_rows: int = DEFAULT_CHUNK_
         "lon",
     )
 
-    # Accounts too large for one task get a chunk width; the list is bounded
-    # by (rows / chunk_rows), and adaptive execution broadcasts it only when
-    # its measured size is under the broadcast threshold.
+    # Accounts too large for one task get a chunk width. The list is bounded
+    # by rows / chunk_rows and is used once; adaptive execution broadcasts it
+    # only when its measured size is under the broadcast threshold.
     hot = (
         base.groupBy("account_id")
-        .agg(
-            F.count(F.lit(1)).alias("n"),
-            F.min("us").alias("lo"),
-            F.max("us").alias("hi"),
-            F.avg("amount").alias("shift"),
-        )
+        .agg(F.count(F.lit(1)).alias("n"), F.min("us").alias("lo"), F.max("us").alias("hi"))
         .where(F.col("n") > F.lit(chunk_rows))
         .select(
             "account_id",
             "lo",
-            "hi",
-            "shift",
             F.greatest(
                 F.lit(1).cast("bigint"),
                 F.ceil((F.col("hi") - F.col("lo") + 1) * F.lit(float(chunk_rows)) / F.col("n")).cast("bigint"),
             ).alias("width"),
         )
     )
-    # Computed once and reused by every branch below (its size is bounded
-    # by rows / chunk_rows), instead of re-aggregating the input per use.
-    hot = materialize(hot, "hot-accounts")
     marked = base.join(hot, "account_id", "left")
 
-    def chunk_of(us: Column) -> Column:
-        return F.when(F.col("width").isNull(), F.lit(0).cast("bigint")).otherwise(
-            F.floor((us - F.col("lo")) / F.col("width")).cast("bigint")
+    # Each row and its probe come out of one scan: the probe sits 24 hours
+    # and one microsecond earlier, in whichever chunk holds that time.
+    probe_us = F.col("us") - F.lit(LOOKBACK_MICROS + 1)
+    pair = F.explode(
+        F.array(
+            F.struct(F.lit(1).alias("kind"), F.col("us").alias("t")),
+            F.struct(F.lit(0).alias("kind"), probe_us.alias("t")),
         )
-
-    reals = marked.select(
-        "account_id",
-        chunk_of(F.col("us")).alias("chunk"),
-        "us",
-        F.lit(1).alias("kind"),
-        "transaction_id",
-        "amount",
-        "lat",
-        "lon",
     )
-    probe_us = F.col("us") - F.lit(LOOKBACK_MICROS + 1)
-    probes = marked.select(
+    exploded = marked.select("account_id", "transaction_id", "amount", "lat", "lon", "lo", "width", pair.alias("e"))
+    is_real = F.col("e.kind") == 1
+    chunk = F.when(F.col("width").isNull(), F.lit(0).cast("bigint")).otherwise(
+        F.floor((F.col("e.t") - F.col("lo")) / F.col("width")).cast("bigint")
+    )
+    events = exploded.select(
         "account_id",
-        chunk_of(probe_us).alias("chunk"),
-        probe_us.alias("us"),
-        F.lit(0).alias("kind"),
+        chunk.alias("chunk"),
+        F.col("e.t").alias("us"),
+        F.col("e.kind").alias("kind"),
         "transaction_id",
-        F.lit(None).cast("double").alias("amount"),
-        F.lit(None).cast("double").alias("lat"),
-        F.lit(None).cast("double").alias("lon"),
+        F.when(is_real, F.col("amount")).alias("amount"),
+        F.when(is_real, F.col("lat")).alias("lat"),
+        F.when(is_real, F.col("lon")).alias("lon"),
+        F.col("width").isNotNull().alias("hot"),
     ).where(F.col("chunk") >= 0)
 
-    events = reals.unionByName(probes)
     part = ["account_id", "chunk"]
     w_rows = Window.partitionBy(*part).orderBy("us", "kind", "transaction_id")
     before = w_rows.rowsBetween(Window.unboundedPreceding, -1)
@@ -151,7 +138,7 @@ def account_sequence_features(clean: DataFrame, chunk_rows: int = DEFAULT_CHUNK_
     # hot rows are summarised: the table has one row per hot chunk, and every
     # chunk index between a hot account's first and last is present so that a
     # probe always finds its chunk.
-    hot_reals = reals.join(hot.select("account_id"), "account_id", "left_semi")
+    hot_reals = events.where(F.col("hot") & (F.col("kind") == 1))
     summary = hot_reals.groupBy(*part).agg(
         F.count(F.lit(1)).alias("c_n"),
         F.avg("amount").alias("c_mean"),
@@ -176,13 +163,12 @@ def account_sequence_features(clean: DataFrame, chunk_rows: int = DEFAULT_CHUNK_
             F.struct(F.col("c_last_us").alias("us"), F.col("c_last_lat").alias("lat"), F.col("c_last_lon").alias("lon")),
         ),
     )
-    dense_hot = hot.select(
-        "account_id",
-        "shift",
-        F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((F.col("hi") - F.col("lo")) / F.col("width")).cast("bigint"))).alias(
-            "chunk"
-        ),
-    )
+    # Chunk 0 holds each hot account's first row, so the chunk range is
+    # 0..last chunk; the first chunk's mean is the shift that keeps the
+    # running sums of squares well conditioned.
+    dense_hot = summary.groupBy("account_id").agg(
+        F.max("chunk").alias("last_chunk"), F.min_by("c_mean", "chunk").alias("shift")
+    ).select("account_id", "shift", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("last_chunk"))).alias("chunk"))
     chunks = dense_hot.join(summary, part, "left").fillna({"c_n": 0})
     w_acc = Window.partitionBy("account_id").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
     shift = F.coalesce(F.col("shift"), F.lit(0.0))
