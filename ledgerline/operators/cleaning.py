@@ -78,7 +78,9 @@ def latest_per_key(
     """Keep one row per ``key``: the first in ``order`` (newest first by default).
 
     A window ranked inside hash partitions of the key: one exchange on the key
-    and one sort, no group is collected. Transaction ids are not skewed.
+    and one sort. Because only the first row per key is kept, Spark adds a
+    partial window group limit before the exchange, so even a key with a huge
+    group of copies is cut to one row per map task before it is shuffled.
     """
     if order is None:
         order = [

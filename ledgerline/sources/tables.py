@@ -107,13 +107,14 @@ def write_table(
 ) -> None:
     """Write a silver or gold table.
 
-    Rows are clustered by the partition columns first, so each date folder is
-    written by few tasks and holds few, large files instead of one small file
-    per task and partition.
+    Rows are first rebalanced on the partition columns: each folder is
+    written by few tasks and holds few, large files, and adaptive execution
+    splits a partition value that is too large for one task (a busy day, a
+    hot account's bucket) into several, so no single writer gets it whole.
     """
     writer_df = df
     if partition_by:
-        writer_df = df.repartition(*[F.col(c) for c in partition_by])
+        writer_df = df.hint("rebalance", *partition_by)
     writer = writer_df.write.format(fmt).mode(mode).options(**options)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
