@@ -164,3 +164,21 @@ def test_silver_merchant_join_keeps_unmatched(spark):
     assert s["t1"]["merchant_category"] == "food"
     assert s["t2"]["merchant_category"] is None and s["t3"]["merchant_category"] is None
     assert len(s) == 3
+
+
+def test_silver_does_not_depend_on_partitioning(spark, data_root):
+    import os
+
+    from frames import normalised
+    from ledgerline.operators.cleaning import clean_transactions
+    from ledgerline.sources.tables import read_lake_table
+
+    folder = os.path.join(data_root, "odd")
+    bronze = read_lake_table(spark, folder, "bronze_txn")
+    merchants = read_lake_table(spark, folder, "merchants")
+    results = []
+    for parts, chunk_rows in ((1, 2_000_000), (7, 11), (13, 3)):
+        shuffled = bronze.repartition(parts, F.rand(seed=parts))
+        silver = build_silver(clean_transactions(shuffled), merchants, chunk_rows)
+        results.append(normalised([tuple(r) for r in silver.collect()]))
+    assert results[0] == results[1] == results[2]

@@ -140,12 +140,13 @@ def test_validation_report_stream_equals_batch(spark, data_root, scratch):
     assert normalised([tuple(r) for r in got.collect()]) == normalised([tuple(r) for r in want.collect()])
 
 
-def test_refresh_silver_equals_batch_build(spark, data_root, scratch):
-    folder, parts = bronze_parts(data_root, scratch, "sf0.001", 4)
+@pytest.mark.parametrize("name,parts,plan", [("sf0.001", 4, (1, 3, 4, 4)), ("odd", 3, (2, 3))])
+def test_refresh_silver_equals_batch_build(spark, data_root, scratch, name, parts, plan):
+    folder, parts = bronze_parts(data_root, scratch, name, parts)
     schema = spark.read.parquet(table_path(folder, "bronze_txn")).schema
     merchants = spark.read.parquet(table_path(folder, "merchants"))
     root, cp = os.path.join(scratch, "refresh"), os.path.join(scratch, "cp")
-    for upto in (1, 3, 4, 4):
+    for upto in plan:
         q = silver_stream.refresh_silver(
             spark, staged(scratch, parts, upto), schema, merchants, root, cp, buckets=8,
             available_now=True, max_files_per_trigger=1, chunk_rows=7,
