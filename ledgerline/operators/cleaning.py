@@ -43,22 +43,38 @@ def with_validity(bronze: DataFrame) -> DataFrame:
     )
 
 
-def valid_rows(bronze: DataFrame) -> DataFrame:
-    """Bronze rows that pass every rule, with event_ts added.
+REQUIRED_FIELDS = ["transaction_id", "account_id", "amount", "timestamp"]
+
+
+def keep_required_fields(df: DataFrame, required: Sequence[str] = REQUIRED_FIELDS) -> DataFrame:
+    """Drop rows with a null in any required field.
 
-    The checks are plain column predicates, so on a stored table the null
-    tests reach the Parquet scan as pushed filters.
+    Written as plain not-null predicates (``dropna`` compiles to a predicate
+    the Parquet reader cannot take), so on a stored table they reach the scan
+    as pushed filters.
     """
-    df = bronze.where(
-        F.col("transaction_id").isNotNull()
-        & F.col("account_id").isNotNull()
-        & F.col("amount").isNotNull()
-        & (F.col("amount") > F.lit(0.0))
-        & F.col("timestamp").isNotNull()
-    )
-    df = df.where(~F.isnan("amount") & (F.col("amount") != F.lit(_INF)))
-    df = df.withColumn("event_ts", parse_event_time(F.col("timestamp")))
-    return df.where(F.col("event_ts").isNotNull())
+    cond = F.lit(True)
+    for c in required:
+        cond = cond & F.col(c).isNotNull()
+    return df.where(cond)
+
+
+def keep_positive_amounts(df: DataFrame) -> DataFrame:
+    """Keep finite amounts above zero (NaN > 0 is true in Spark, so NaN and
+    infinity are excluded explicitly)."""
+    return df.where((F.col("amount") > F.lit(0.0)) & ~F.isnan("amount") & (F.col("amount") != F.lit(_INF)))
+
+
+def add_event_time(df: DataFrame) -> DataFrame:
+    """Add event_ts read from the payload timestamp; rows whose text does not
+    parse get null."""
+    return df.withColumn("event_ts", parse_event_time(F.col("timestamp")))
+
+
+def valid_rows(bronze: DataFrame) -> DataFrame:
+    """Bronze rows that pass every rule, with event_ts added."""
+    df = keep_positive_amounts(keep_required_fields(bronze))
+    return add_event_time(df).where(F.col("event_ts").isNotNull())
 
 
 def row_hash(df: DataFrame, cols: Sequence[str] | None = None) -> Column:
@@ -93,28 +109,20 @@ def latest_per_key(
     return with_tie.withColumn("__rank", F.row_number().over(w)).where(F.col("__rank") == 1).drop("__rank", "__tie")
 
 
+def add_time_features(df: DataFrame) -> DataFrame:
+    """Add event_date, hour_of_day and day_of_week (1 = Sunday), all in UTC."""
+    ts = F.col("event_ts")
+    return df.withColumns(
+        {"event_date": utc_date(ts), "hour_of_day": utc_hour(ts), "day_of_week": utc_day_of_week(ts)}
+    )
+
+
 def shape_clean(valid: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """Project kept rows to the clean-transaction columns (plus ``extra``)."""
-    ts = F.col("event_ts")
-    return valid.select(
-        "transaction_id",
-        "account_id",
-        "transaction_type",
-        "amount",
-        "merchant",
-        "category",
-        "event_ts",
-        utc_date(ts).alias("event_date"),
-        F.col("location").getItem("lat").alias("lat"),
-        F.col("location").getItem("lon").alias("lon"),
-        "device_id",
-        "is_fraud",
-        "kafka_timestamp",
-        "ingestion_timestamp",
-        utc_hour(ts).alias("hour_of_day"),
-        utc_day_of_week(ts).alias("day_of_week"),
-        *extra,
+    df = add_time_features(valid).withColumns(
+        {"lat": F.col("location").getItem("lat"), "lon": F.col("location").getItem("lon")}
     )
+    return df.select(*CLEAN_COLUMNS, *extra)
 
 
 def clean_transactions(bronze: DataFrame) -> DataFrame:

@@ -49,6 +49,44 @@ def parse_messages(envelope: DataFrame) -> DataFrame:
     )
 
 
+_RAW_COLUMNS = ["key_text", "raw_value", "partition", "offset"]
+
+
+def parse_transactions(envelope: DataFrame, keep_raw: bool = False) -> DataFrame:
+    """Decode each message's value by the fixed payload schema into ``data``.
+
+    The message time is kept as kafka_timestamp. With ``keep_raw`` the key
+    and value text, partition and offset are kept as well; by default they
+    are dropped, as bronze stores only the payload and its lineage.
+    """
+    df = envelope.select(
+        decode_utf8("value").alias("raw_value"),
+        F.col("timestamp").alias("kafka_timestamp"),
+        *([decode_utf8("key").alias("key_text"), "partition", "offset"] if keep_raw else []),
+    )
+    df = with_parsed_payload(df, "raw_value", "data")
+    return df if keep_raw else df.drop("raw_value")
+
+
+def flatten_payload(parsed: DataFrame) -> DataFrame:
+    """Lift the payload fields to top-level columns (``location`` stays a map)."""
+    rest = [c for c in parsed.columns if c != "data"]
+    return parsed.select(*[F.col(f"data.{c}").alias(c) for c in PAYLOAD_COLUMNS], *rest)
+
+
+def add_lineage(df: DataFrame, source: str = "kafka", ingested_at: Column | None = None) -> DataFrame:
+    """Add ingestion_timestamp (by default the time the micro-batch runs) and
+    the source tag, next to the message time already present."""
+    ingested = ingested_at if ingested_at is not None else F.current_timestamp()
+    return df.withColumns({"ingestion_timestamp": ingested, "source": F.lit(source)})
+
+
+def add_ingestion_date(df: DataFrame) -> DataFrame:
+    """Add the UTC year, month and day of ingestion: bronze's partition columns."""
+    ts = F.col("ingestion_timestamp")
+    return df.withColumns({"ingestion_year": utc_year(ts), "ingestion_month": utc_month(ts), "ingestion_day": utc_day(ts)})
+
+
 def to_bronze(
     envelope: DataFrame,
     ingested_at: Column | None = None,
@@ -63,29 +101,9 @@ def to_bronze(
     table's partition columns. With ``keep_raw`` the message key, raw text,
     partition and offset are kept as well.
     """
-    ingested = ingested_at if ingested_at is not None else F.current_timestamp()
-    df = envelope.select(
-        decode_utf8("value").alias("raw_value"),
-        F.col("timestamp").alias("kafka_timestamp"),
-        *([decode_utf8("key").alias("key_text"), "partition", "offset"] if keep_raw else []),
-    )
-    df = with_parsed_payload(df, "raw_value", "data")
-    df = df.select(
-        *[F.col(f"data.{c}").alias(c) for c in PAYLOAD_COLUMNS],
-        "kafka_timestamp",
-        ingested.alias("ingestion_timestamp"),
-        F.lit(source).alias("source"),
-        *(["key_text", "raw_value", "partition", "offset"] if keep_raw else []),
-    )
-    df = df.withColumns(
-        {
-            "ingestion_year": utc_year(F.col("ingestion_timestamp")),
-            "ingestion_month": utc_month(F.col("ingestion_timestamp")),
-            "ingestion_day": utc_day(F.col("ingestion_timestamp")),
-        }
-    )
-    extra = ["key_text", "raw_value", "partition", "offset"] if keep_raw else []
-    return df.select(*BRONZE_COLUMNS, *extra)
+    df = flatten_payload(parse_transactions(envelope, keep_raw))
+    df = add_ingestion_date(add_lineage(df, source, ingested_at))
+    return df.select(*BRONZE_COLUMNS, *(_RAW_COLUMNS if keep_raw else []))
 
 
 def corrupt_messages(envelope: DataFrame) -> DataFrame:

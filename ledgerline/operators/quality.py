@@ -71,35 +71,49 @@ def validation_report(bronze: DataFrame) -> DataFrame:
     return _rule_rows(validation_counts(bronze), VALIDATION_RULES + ["duplicate_transaction_id"])
 
 
-def check_expectations(clean: DataFrame) -> DataFrame:
-    """Declared expectations on clean transactions, with failure counts.
-
-    not_null, unique, range (nulls pass) and in_set (exact match, nulls pass);
-    for unique, rows beyond the first per value fail.
+# Expectations declared for clean transactions: (kind, column, argument).
+CLEAN_EXPECTATIONS = [
+    ("not_null", "transaction_id", None),
+    ("not_null", "account_id", None),
+    ("not_null", "event_ts", None),
+    ("unique", "transaction_id", None),
+    ("range", "amount", (0.01, 10000.0)),
+    ("range", "lat", (-90.0, 90.0)),
+    ("range", "lon", (-180.0, 180.0)),
+    ("in_set", "transaction_type", TRANSACTION_TYPES),
+    ("in_set", "category", CATEGORIES),
+]
+
+
+def _failures(kind: str, column: str, arg) -> F.Column:
+    c = F.col(column)
+    if kind == "not_null":
+        return F.count_if(c.isNull())
+    if kind == "unique":
+        # rows beyond the first per value; Spark plans the distinct count as
+        # a partial aggregation on the column, so no value is gathered whole
+        return F.count(c) - F.count_distinct(c)
+    if kind == "range":
+        lo, hi = arg
+        return F.count_if(c.isNotNull() & ((c < F.lit(lo)) | (c > F.lit(hi))))
+    if kind == "in_set":
+        return F.count_if(c.isNotNull() & ~c.isin(*arg))
+    raise ValueError(f"unknown expectation kind: {kind!r}")
+
+
+def check_expectations(df: DataFrame, rules=CLEAN_EXPECTATIONS) -> DataFrame:
+    """Run declared expectations in one aggregation, one row per rule.
+
+    Kinds: not_null; unique (rows beyond the first per value fail); range
+    (inclusive bounds, nulls pass); in_set (exact match, nulls pass). failed
+    counts the breaking rows and passed is failed = 0.
     """
-    def out_of(c: str, lo: float, hi: float):
-        return F.count_if(F.col(c).isNotNull() & ((F.col(c) < lo) | (F.col(c) > hi)))
-
-    def not_in(c: str, allowed: Sequence[str]):
-        return F.count_if(F.col(c).isNotNull() & ~F.col(c).isin(*allowed))
-
-    checks = [
-        ("not_null", "transaction_id", F.count_if(F.col("transaction_id").isNull())),
-        ("not_null", "account_id", F.count_if(F.col("account_id").isNull())),
-        ("not_null", "event_ts", F.count_if(F.col("event_ts").isNull())),
-        ("range", "amount", out_of("amount", 0.01, 10000.0)),
-        ("range", "lat", out_of("lat", -90.0, 90.0)),
-        ("range", "lon", out_of("lon", -180.0, 180.0)),
-        ("in_set", "transaction_type", not_in("transaction_type", TRANSACTION_TYPES)),
-        ("in_set", "category", not_in("category", CATEGORIES)),
+    counts = df.agg(*[_failures(k, c, a).alias(f"__r{i}") for i, (k, c, a) in enumerate(rules)])
+    entries = [
+        F.struct(F.lit(k).alias("e"), F.lit(c).alias("c"), F.col(f"__r{i}").cast("bigint").alias("f"))
+        for i, (k, c, _) in enumerate(rules)
     ]
-    both = clean.agg(
-        *[expr.alias(f"__c{i}") for i, (_, _, expr) in enumerate(checks)],
-        (F.count("transaction_id") - F.count_distinct("transaction_id")).alias("__u"),
-    )
-    entries = [F.struct(F.lit(e).alias("e"), F.lit(c).alias("c"), F.col(f"__c{i}").cast("bigint").alias("f")) for i, (e, c, _) in enumerate(checks)]
-    entries.append(F.struct(F.lit("unique").alias("e"), F.lit("transaction_id").alias("c"), F.col("__u").cast("bigint").alias("f")))
-    return both.select(F.explode(F.array(*entries)).alias("x")).select(
+    return counts.select(F.explode(F.array(*entries)).alias("x")).select(
         F.col("x.e").alias("expectation"),
         F.col("x.c").alias("column_name"),
         F.col("x.f").alias("failed"),
