@@ -269,6 +269,16 @@ def account_history_stats(clean: DataFrame) -> DataFrame:
     )
 
 
+def enrich_account_history(df: DataFrame, history: DataFrame) -> DataFrame:
+    """Add each row's account mean and exact median amount over ``history``.
+
+    The statistics describe the whole history passed in and feed no rule.
+    They join back by account id through a shuffle join that adaptive
+    execution splits when one account is much larger than the rest.
+    """
+    return df.join(account_history_stats(history).drop("tx_count"), "account_id")
+
+
 def merchant_categories(merchants: DataFrame) -> DataFrame:
     """The merchant dimension with repeated identical rows counted once."""
     return merchants.select("merchant", "merchant_category").dropDuplicates(["merchant", "merchant_category"])
@@ -290,9 +300,8 @@ def build_silver(clean: DataFrame, merchants: DataFrame, chunk_rows: int = DEFAU
     """The silver table: clean rows with sequence, merchant and account
     features and the two fraud rules. ``is_fraud`` is copied, never read."""
     seq = account_sequence_features(clean, chunk_rows)
-    stats = account_history_stats(clean).drop("tx_count")
     df = clean.join(seq, "transaction_id")
     df = enrich_merchants(df, merchants)
-    df = df.join(stats, "account_id")
+    df = enrich_account_history(df, clean)
     df = df.withColumn("is_suspicious", F.col("is_amount_outlier") | F.col("is_impossible_travel"))
     return df.select(*SILVER_COLUMNS)

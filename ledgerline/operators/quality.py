@@ -180,14 +180,19 @@ def layer_day_volume(df: DataFrame, layer: str, day: F.Column) -> DataFrame:
     ).withColumn("layer", F.lit(layer))
 
 
-def layer_volume(volumes: Sequence[DataFrame]) -> DataFrame:
+def layer_volume(volumes: Sequence[DataFrame], max_growth: float | None = None) -> DataFrame:
     """Union per-layer day volumes and add day-over-day growth (rows divided
-    by the rows of the layer's previous present day)."""
+    by the rows of the layer's previous present day).
+
+    With ``max_growth``, an ``excessive_growth`` column flags days whose
+    growth is above it; days with no rows are absent, so an empty layer shows
+    as a missing day.
+    """
     allv = volumes[0]
     for v in volumes[1:]:
         allv = allv.unionByName(v)
     w = Window.partitionBy("layer").orderBy("day")
-    return allv.select(
+    out = allv.select(
         "layer",
         "day",
         "rows",
@@ -195,3 +200,6 @@ def layer_volume(volumes: Sequence[DataFrame]) -> DataFrame:
         "bytes",
         F.try_divide(F.col("rows").cast("double"), F.lag("rows").over(w).cast("double")).alias("growth"),
     )
+    if max_growth is not None:
+        out = out.withColumn("excessive_growth", F.coalesce(F.col("growth") > F.lit(max_growth), F.lit(False)))
+    return out
