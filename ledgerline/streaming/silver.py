@@ -7,9 +7,10 @@ Each micro-batch (``foreachBatch``):
    newer copy under the same ordering the batch build uses, so the result
    does not depend on how rows were split into batches or in what order
    they arrived;
-3. recomputes the silver features of every account bucket the batch touched,
-   including the bucket of a transaction's former account when a newer copy
-   moved it, and replaces exactly those bucket partitions.
+3. recomputes the silver features of the accounts the batch touched, the
+   former account of a transaction whose newer copy moved it included, and
+   replaces the bucket partitions holding them, carrying the other rows of
+   those buckets over unchanged.
 
 Both tables are partitioned by ``account_bucket`` (a hash of the account id),
 so a batch rewrites the buckets it touches and no others. Intermediate
@@ -56,9 +57,11 @@ def refresh_silver(
     available_now: bool = False,
     max_files_per_trigger: int | None = None,
     chunk_rows: int = DEFAULT_CHUNK_ROWS,
+    broadcast_max_rows: int = 5_000_000,
 ) -> StreamingQuery:
     """Start the refresh; ``root`` holds ``clean_state``, ``silver`` and the
-    batch markers."""
+    batch markers. A batch's account list is broadcast only when its counted
+    size is at most ``broadcast_max_rows``."""
     state_path = f"{root}/clean_state"
     silver_path = f"{root}/silver"
     markers = f"{root}/_batches"
@@ -102,9 +105,31 @@ def refresh_silver(
             .unionByName(winners.select(*cols))
         )
         rebuilt = materialize(rebuilt, f"refresh-state-{batch_id}")
+        # Features change only for accounts the batch touched: the accounts of
+        # its rows and the former accounts of copies it replaced. Their whole
+        # history is recomputed; other rows of the same buckets are carried
+        # over from the current silver table unchanged. The list is written
+        # before the state is replaced, as it is read from the old state.
+        accounts = materialize(
+            existing.select("account_id").union(new.select("account_id")).distinct(), f"refresh-accounts-{batch_id}"
+        )
         replace_partitions(rebuilt, state_path, [BUCKET])
-        silver_rows = build_silver(rebuilt.drop(TIE, BUCKET), merchants, chunk_rows).withColumn(BUCKET, bucket_of())
-        silver_rows = materialize(silver_rows.select(*SILVER_COLUMNS, BUCKET), f"refresh-silver-{batch_id}")
+        if accounts.count() <= broadcast_max_rows:
+            accounts = F.broadcast(accounts)
+        recomputed = build_silver(
+            rebuilt.join(accounts, "account_id", "left_semi").drop(TIE, BUCKET), merchants, chunk_rows
+        ).withColumn(BUCKET, bucket_of())
+        if any(n.startswith(f"{BUCKET}=") for n in list_names(spark, silver_path)):
+            carried = (
+                spark.read.parquet(silver_path)
+                .where(in_touched)
+                .join(accounts, "account_id", "left_anti")
+                .select(*SILVER_COLUMNS, BUCKET)
+            )
+            silver_rows = carried.unionByName(recomputed.select(*SILVER_COLUMNS, BUCKET))
+        else:
+            silver_rows = recomputed.select(*SILVER_COLUMNS, BUCKET)
+        silver_rows = materialize(silver_rows, f"refresh-silver-{batch_id}")
         replace_partitions(silver_rows, silver_path, [BUCKET])
         mark_done(spark, marker)
 

@@ -174,3 +174,42 @@ def test_lake_refresh_pass_and_skip(spark, data_root, scratch):
     want = gold.daily_summary(silver)
     got = read_gold(spark, root, "daily_summary")
     assert normalised([tuple(r) for r in got.collect()]) == normalised([tuple(r) for r in want.collect()])
+
+
+def test_refresh_recomputes_former_account(spark, scratch):
+    """A newer copy moves a transaction to another account: both accounts'
+    features must end as a batch build over all rows gives them."""
+    import datetime as dt
+
+    from ledgerline.operators import features
+
+    t0 = dt.datetime(2026, 3, 1, 10, 0, tzinfo=dt.timezone.utc)
+
+    def row(tid, acc, minutes, amount, ingested_min, lat):
+        ts = (t0 + dt.timedelta(minutes=minutes)).strftime("%Y-%m-%dT%H:%M:%S")
+        ing = t0 + dt.timedelta(minutes=ingested_min)
+        return (tid, acc, "debit", amount, "m", "food", ts, {"lat": lat, "lon": 0.0}, "d", False,
+                ing, ing, "kafka", 2026, 3, 1)
+
+    first = [row("t1", "A", 0, 10.0, 1, 0.0), row("t2", "A", 10, 20.0, 11, 10.0), row("t3", "B", 5, 30.0, 6, 0.0)]
+    second = [row("t1", "B", 0, 10.0, 60, 0.0), row("t4", "B", 20, 40.0, 61, 0.0)]
+    ddl = (
+        "transaction_id string, account_id string, transaction_type string, amount double, merchant string, "
+        "category string, timestamp string, location map<string,double>, device_id string, is_fraud boolean, "
+        "kafka_timestamp timestamp, ingestion_timestamp timestamp, source string, ingestion_year int, "
+        "ingestion_month int, ingestion_day int"
+    )
+    src = os.path.join(scratch, "bronze")
+    merchants = spark.createDataFrame([("m", "food")], "merchant string, merchant_category string")
+    root, cp = os.path.join(scratch, "refresh"), os.path.join(scratch, "cp")
+    for rows in (first, second):
+        spark.createDataFrame(rows, ddl).coalesce(1).write.mode("append").parquet(src)
+        q = silver_stream.refresh_silver(
+            spark, src, spark.createDataFrame([], ddl).schema, merchants, root, cp, buckets=4, available_now=True
+        )
+        q.awaitTermination()
+    got = silver_stream.read_refreshed_silver(spark, root)
+    want = features.build_silver(cleaning.clean_transactions(spark.createDataFrame(first + second, ddl)), merchants)
+    assert normalised([tuple(r) for r in got.collect()]) == normalised([tuple(r) for r in want.select(*got.columns).collect()])
+    rows = {r["transaction_id"]: r for r in got.collect()}
+    assert rows["t1"]["account_id"] == "B" and rows["t2"]["seconds_since_previous"] is None
