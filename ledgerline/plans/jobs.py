@@ -371,11 +371,13 @@ def reconcile_gold(spark, data_dir):
 
 
 def layer_volume(spark, data_dir):
-    """Rows, files and bytes per layer and day of the stored layers."""
+    """Rows, files and bytes per layer and day of the stored layers: the
+    bronze table as given, and silver and gold as this job writes them."""
     b = spark.read.parquet(table_path(data_dir, "bronze_txn"))
     bday = F.make_date("ingestion_year", "ingestion_month", "ingestion_day")
-    silver_path = lake_path(spark, "silver", "transactions_cleaned")
-    gold_path = lake_path(spark, "gold", "daily_summary")
+    run = new_run_path(spark, "layers")
+    silver_path = f"{run}/silver/transactions_cleaned"
+    gold_path = f"{run}/gold/daily_summary"
     write_table(silver(spark, data_dir), silver_path, partition_by=["event_date"])
     write_table(gold.daily_summary(spark.read.parquet(silver_path)), gold_path)
     s = spark.read.parquet(silver_path)
