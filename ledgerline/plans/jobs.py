@@ -67,10 +67,20 @@ def _materialize(df: DataFrame, name: str = "intermediate") -> DataFrame:
     return materialize(df, name)
 
 
+def clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean transactions written once to the shared folder, for jobs that
+    read them in several branches (features, joins back, statistics)."""
+    return _materialize(clean(spark, data_dir), "clean")
+
+
 def silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver rows computed from bronze and the merchant dimension."""
-    c = _materialize(clean(spark, data_dir), "clean")
-    return features.build_silver(c, merchants(spark, data_dir))
+    return features.build_silver(clean_table(spark, data_dir), merchants(spark, data_dir))
+
+
+def _with_sequence_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    c = clean_table(spark, data_dir)
+    return c.join(features.account_sequence_features(c), "transaction_id")
 
 
 # ---------------------------------------------------------------- topic
@@ -168,29 +178,21 @@ def check_expectations(spark, data_dir):
 
 
 def time_since_previous(spark, data_dir):
-    c = clean(spark, data_dir)
-    seq = features.account_sequence_features(c)
-    return c.join(seq, "transaction_id").select("transaction_id", "account_id", "event_ts", "seconds_since_previous")
+    return _with_sequence_features(spark, data_dir).select("transaction_id", "account_id", "event_ts", "seconds_since_previous")
 
 
 def velocity_24h(spark, data_dir):
-    c = clean(spark, data_dir)
-    seq = features.account_sequence_features(c)
-    return c.join(seq, "transaction_id").select("transaction_id", "account_id", "event_ts", "tx_count_24h")
+    return _with_sequence_features(spark, data_dir).select("transaction_id", "account_id", "event_ts", "tx_count_24h")
 
 
 def amount_outliers(spark, data_dir):
-    c = clean(spark, data_dir)
-    seq = features.account_sequence_features(c)
-    return c.join(seq, "transaction_id").select(
+    return _with_sequence_features(spark, data_dir).select(
         "transaction_id", "account_id", "amount", "prior_count", "prior_mean", "prior_stddev", "is_amount_outlier"
     )
 
 
 def impossible_travel(spark, data_dir):
-    c = clean(spark, data_dir)
-    seq = features.account_sequence_features(c)
-    return c.join(seq, "transaction_id").select(
+    return _with_sequence_features(spark, data_dir).select(
         "transaction_id", "account_id", "event_ts", "distance_km", "is_impossible_travel"
     )
 
