@@ -81,7 +81,7 @@ def refresh_silver(
         # Dynamic partition overwrite leaves no _SUCCESS at the table root, so
         # the table exists once it has a bucket folder.
         if any(n.startswith(f"{BUCKET}=") for n in list_names(spark, state_path)):
-            state = spark.read.parquet(state_path).select(*cols)
+            state = spark.read.parquet(state_path).where(F.col("transaction_id").isNotNull()).select(*cols)
         else:
             state = new.limit(0)
         ids = new.select("transaction_id")
@@ -104,7 +104,7 @@ def refresh_silver(
             .join(ids, "transaction_id", "left_anti")
             .unionByName(winners.select(*cols))
         )
-        rebuilt = materialize(rebuilt, f"refresh-state-{batch_id}")
+        rebuilt = materialize(with_empty_markers(rebuilt, touched), f"refresh-state-{batch_id}")
         # Features change only for accounts the batch touched: the accounts of
         # its rows and the former accounts of copies it replaced. Their whole
         # history is recomputed; other rows of the same buckets are carried
@@ -122,14 +122,14 @@ def refresh_silver(
         if any(n.startswith(f"{BUCKET}=") for n in list_names(spark, silver_path)):
             carried = (
                 spark.read.parquet(silver_path)
-                .where(in_touched)
+                .where(in_touched & F.col("transaction_id").isNotNull())
                 .join(accounts, "account_id", "left_anti")
                 .select(*SILVER_COLUMNS, BUCKET)
             )
             silver_rows = carried.unionByName(recomputed.select(*SILVER_COLUMNS, BUCKET))
         else:
             silver_rows = recomputed.select(*SILVER_COLUMNS, BUCKET)
-        silver_rows = materialize(silver_rows, f"refresh-silver-{batch_id}")
+        silver_rows = materialize(with_empty_markers(silver_rows, touched), f"refresh-silver-{batch_id}")
         replace_partitions(silver_rows, silver_path, [BUCKET])
         mark_done(spark, marker)
 
@@ -141,4 +141,22 @@ def refresh_silver(
 
 def read_refreshed_silver(spark: SparkSession, root: str) -> DataFrame:
     """The silver table a refresh maintains, in the silver column order."""
-    return spark.read.parquet(f"{root}/silver").select(*SILVER_COLUMNS)
+    return spark.read.parquet(f"{root}/silver").where(F.col("transaction_id").isNotNull()).select(*SILVER_COLUMNS)
+
+
+def with_empty_markers(rows: DataFrame, buckets: list[int]) -> DataFrame:
+    """Add one all-null marker row for every bucket in ``buckets`` that
+    ``rows`` leaves empty.
+
+    Dynamic partition overwrite replaces only partitions that receive rows,
+    so a bucket whose last transaction moved to another account would keep
+    its old files. The marker row makes the overwrite reach that bucket;
+    readers skip rows without a transaction id.
+    """
+    spark = rows.sparkSession
+    present = rows.select(BUCKET).distinct()
+    wanted = spark.createDataFrame([(b,) for b in buckets], f"{BUCKET} int")
+    empty = wanted.join(present, BUCKET, "left_anti")
+    fields = [f for f in rows.schema.fields if f.name != BUCKET]
+    markers = empty.select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in fields], BUCKET)
+    return rows.unionByName(markers.select(*rows.columns))

@@ -213,3 +213,44 @@ def test_refresh_recomputes_former_account(spark, scratch):
     assert normalised([tuple(r) for r in got.collect()]) == normalised([tuple(r) for r in want.select(*got.columns).collect()])
     rows = {r["transaction_id"]: r for r in got.collect()}
     assert rows["t1"]["account_id"] == "B" and rows["t2"]["seconds_since_previous"] is None
+
+
+def test_refresh_empties_a_bucket_when_its_only_row_moves(spark, scratch):
+    """The only transaction of account A moves to account B; A's bucket must
+    not keep the old copy."""
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    t0 = dt.datetime(2026, 3, 1, 10, 0, tzinfo=dt.timezone.utc)
+    ddl = (
+        "transaction_id string, account_id string, transaction_type string, amount double, merchant string, "
+        "category string, timestamp string, location map<string,double>, device_id string, is_fraud boolean, "
+        "kafka_timestamp timestamp, ingestion_timestamp timestamp, source string, ingestion_year int, "
+        "ingestion_month int, ingestion_day int"
+    )
+    buckets = 64
+    # pick two account ids that hash to different buckets
+    names = spark.createDataFrame([(f"acc{i}",) for i in range(20)], "a string").select(
+        "a", F.pmod(F.xxhash64("a"), F.lit(buckets)).alias("b")
+    ).collect()
+    first_bucket = names[0]["b"]
+    other = next(r["a"] for r in names if r["b"] != first_bucket)
+    a, b = names[0]["a"], other
+
+    def row(acc, ingested_min):
+        ing = t0 + dt.timedelta(minutes=ingested_min)
+        return ("t1", acc, "debit", 10.0, "m", "food", "2026-03-01T10:00:00", {"lat": 0.0, "lon": 0.0}, "d", False,
+                ing, ing, "kafka", 2026, 3, 1)
+
+    src = os.path.join(scratch, "bronze")
+    merchants = spark.createDataFrame([("m", "food")], "merchant string, merchant_category string")
+    root, cp = os.path.join(scratch, "refresh"), os.path.join(scratch, "cp")
+    for rows in ([row(a, 1)], [row(b, 5)]):
+        spark.createDataFrame(rows, ddl).coalesce(1).write.mode("append").parquet(src)
+        q = silver_stream.refresh_silver(
+            spark, src, spark.createDataFrame([], ddl).schema, merchants, root, cp, buckets=buckets, available_now=True
+        )
+        q.awaitTermination()
+    got = silver_stream.read_refreshed_silver(spark, root).collect()
+    assert [(r["transaction_id"], r["account_id"]) for r in got] == [("t1", b)]
