@@ -28,6 +28,8 @@ from ledgerline.functions.timefmt import MICROS_PER_HOUR, MICROS_PER_SECOND
 from ledgerline.schemas import SILVER_COLUMNS
 
 DEFAULT_CHUNK_ROWS = 2_000_000
+# Chunk ids are first-level index * SUB_CHUNKS + part within a split chunk.
+SUB_CHUNKS = 1 << 20
 LOOKBACK_MICROS = 24 * MICROS_PER_HOUR
 TRAVEL_GAP_MICROS = 30 * 60 * MICROS_PER_SECOND
 TRAVEL_KM = 500.0
@@ -84,6 +86,37 @@ def account_sequence_features(clean: DataFrame, chunk_rows: int = DEFAULT_CHUNK_
     )
     marked = base.join(hot, "account_id", "left")
 
+    def first_level(t: Column) -> Column:
+        return F.when(F.col("width").isNull(), F.lit(0).cast("bigint")).otherwise(
+            F.floor((t - F.col("lo")) / F.col("width")).cast("bigint")
+        )
+
+    # Equal-width chunks assume a hot account's rows spread over its time
+    # span. A chunk that still holds more than twice chunk_rows (a burst) is
+    # cut again by width over its own span; the list of such chunks is
+    # bounded by rows / chunk_rows, like the hot list.
+    splits = (
+        marked.where(F.col("width").isNotNull())
+        .select("account_id", first_level(F.col("us")).alias("c1"), "us")
+        .groupBy("account_id", "c1")
+        .agg(F.count(F.lit(1)).alias("n1"), F.min("us").alias("lo1"), F.max("us").alias("hi1"))
+        .where(F.col("n1") > F.lit(2 * chunk_rows))
+        .withColumn(
+            "width2",
+            F.greatest(
+                F.lit(1).cast("bigint"),
+                F.ceil((F.col("hi1") - F.col("lo1") + 1) * F.lit(float(chunk_rows)) / F.col("n1")).cast("bigint"),
+            ),
+        )
+        .select(
+            "account_id",
+            "c1",
+            "lo1",
+            "width2",
+            F.floor((F.col("hi1") - F.col("lo1")) / F.col("width2")).cast("bigint").alias("last_c2"),
+        )
+    )
+
     # Each row and its probe come out of one scan: the probe sits 24 hours
     # and one microsecond earlier, in whichever chunk holds that time.
     probe_us = F.col("us") - F.lit(LOOKBACK_MICROS + 1)
@@ -93,11 +126,18 @@ def account_sequence_features(clean: DataFrame, chunk_rows: int = DEFAULT_CHUNK_
             F.struct(F.lit(0).alias("kind"), probe_us.alias("t")),
         )
     )
-    exploded = marked.select("account_id", "transaction_id", "amount", "lat", "lon", "lo", "width", pair.alias("e"))
+    exploded = (
+        marked.select("account_id", "transaction_id", "amount", "lat", "lon", "lo", "width", pair.alias("e"))
+        .withColumn("c1", first_level(F.col("e.t")))
+        .join(splits, ["account_id", "c1"], "left")
+    )
     is_real = F.col("e.kind") == 1
-    chunk = F.when(F.col("width").isNull(), F.lit(0).cast("bigint")).otherwise(
-        F.floor((F.col("e.t") - F.col("lo")) / F.col("width")).cast("bigint")
+    # A time before or after a split chunk's rows goes to its first or last
+    # part, which gives the same running counts.
+    c2 = F.when(F.col("width2").isNull(), F.lit(0).cast("bigint")).otherwise(
+        F.least(F.col("last_c2"), F.greatest(F.lit(0).cast("bigint"), F.floor((F.col("e.t") - F.col("lo1")) / F.col("width2")).cast("bigint")))
     )
+    chunk = F.col("c1") * F.lit(SUB_CHUNKS) + c2
     events = exploded.select(
         "account_id",
         chunk.alias("chunk"),
@@ -164,11 +204,22 @@ def account_sequence_features(clean: DataFrame, chunk_rows: int = DEFAULT_CHUNK_
         ),
     )
     # Chunk 0 holds each hot account's first row, so the chunk range is
-    # 0..last chunk; the first chunk's mean is the shift that keeps the
-    # running sums of squares well conditioned.
-    dense_hot = summary.groupBy("account_id").agg(
-        F.max("chunk").alias("last_chunk"), F.min_by("c_mean", "chunk").alias("shift")
-    ).select("account_id", "shift", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("last_chunk"))).alias("chunk"))
+    # 0..last chunk (and every part of a split chunk); the first chunk's mean
+    # is the shift that keeps the running sums of squares well conditioned.
+    dense_first = summary.groupBy("account_id").agg(
+        F.max(F.floor(F.col("chunk") / F.lit(SUB_CHUNKS))).cast("bigint").alias("last_c1"),
+        F.min_by("c_mean", "chunk").alias("shift"),
+    ).select("account_id", "shift", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("last_c1"))).alias("c1"))
+    dense_hot = (
+        dense_first.join(splits.select("account_id", "c1", "last_c2"), ["account_id", "c1"], "left")
+        .select(
+            "account_id",
+            "shift",
+            "c1",
+            F.explode(F.sequence(F.lit(0).cast("bigint"), F.coalesce(F.col("last_c2"), F.lit(0).cast("bigint")))).alias("c2"),
+        )
+        .select("account_id", "shift", (F.col("c1") * F.lit(SUB_CHUNKS) + F.col("c2")).alias("chunk"))
+    )
     chunks = dense_hot.join(summary, part, "left").fillna({"c_n": 0})
     w_acc = Window.partitionBy("account_id").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
     shift = F.coalesce(F.col("shift"), F.lit(0.0))

@@ -182,3 +182,36 @@ def test_silver_does_not_depend_on_partitioning(spark, data_root):
         silver = build_silver(clean_transactions(shuffled), merchants, chunk_rows)
         results.append(normalised([tuple(r) for r in silver.collect()]))
     assert results[0] == results[1] == results[2]
+
+
+def bursty_rows(seed, n=300):
+    """A hot account with most rows in a one-hour burst and a few rows weeks
+    away, so equal-width chunks are badly uneven."""
+    rnd = random.Random(seed)
+    rows = []
+    for i in range(n):
+        if rnd.random() < 0.85:
+            acc = "HOT"
+            ts = T0 + dt.timedelta(seconds=rnd.randrange(0, 3600))
+        elif rnd.random() < 0.5:
+            acc = "HOT"
+            ts = T0 + dt.timedelta(days=rnd.choice([-20, 15, 30]), seconds=rnd.randrange(0, 90000))
+        else:
+            acc = f"acc{rnd.randrange(5)}"
+            ts = T0 + dt.timedelta(minutes=rnd.randrange(0, 5000))
+        amount = rnd.choice([8.1, 50.0, round(rnd.uniform(10, 500), 2), round(rnd.uniform(1000, 9000), 2)])
+        rows.append((acc, f"b{i:04d}", ts, amount, round(rnd.uniform(-30, 10), 3), round(rnd.uniform(-60, -30), 3)))
+    return rows
+
+
+@pytest.mark.parametrize("chunk_rows", [4, 9])
+def test_bursty_hot_account_matches_brute_force(spark, chunk_rows):
+    rows = bursty_rows(11)
+    got = features(spark, rows, chunk_rows)
+    want = brute_force(rows)
+    for tid, w in want.items():
+        for k, v in w.items():
+            if isinstance(v, float):
+                assert got[tid][k] == pytest.approx(v, rel=1e-9, abs=1e-9), (tid, k)
+            else:
+                assert got[tid][k] == v, (tid, k, got[tid][k], v)
