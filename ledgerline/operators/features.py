@@ -8,7 +8,9 @@ location.
 
 Skew. A single account may hold a large share of all rows, so no step puts a
 whole account into one task. Accounts with more than ``chunk_rows`` clean rows
-are cut into time chunks of about ``chunk_rows`` rows each; the windows run
+are cut into equal-width time chunks of about ``chunk_rows`` rows each, and a
+chunk left with more than twice that by a burst is cut again over its own
+span; the windows run
 per (account, chunk), and what a chunk needs from the chunks before it (row
 counts, amount moments, the last row) comes from a small per-chunk summary
 whose prefix is taken per account. The trailing 24-hour count is a difference
