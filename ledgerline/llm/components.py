@@ -1,0 +1,48 @@
+"""Connected components of a graph held as a table of links."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ledgerline.sources.tables import materialize
+
+
+def _to_smallest(links: DataFrame, larger_only: bool) -> DataFrame:
+    """Link the neighbours of every node to the smallest of them and the node.
+
+    With ``larger_only`` each node moves its larger neighbours, else its
+    smaller ones and itself. Alternating both flattens every component into a
+    star around its smallest node, in a number of steps that grows with the
+    logarithm of the component's size.
+    """
+    if larger_only:
+        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        least = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
+        moved = both.join(least, "a").filter("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
+    else:
+        least = links.groupBy("a").agg(F.min("b").alias("low"))
+        moved = links.join(least, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).unionByName(
+            least.select("a", F.col("low").alias("b"))
+        )
+    return moved.filter("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """``node`` and ``component`` (its smallest node) for every node of ``links`` (``a``, ``b``).
+
+    Each step is written to the shared folder, so a lost executor repeats only
+    one step.
+    """
+    ordered = links.filter("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    links = materialize(ordered, "links")
+    before = None
+    while True:
+        # the links stop changing once all are stars
+        state = tuple(links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+        if state == before or not state[0]:
+            break
+        before = state
+        links = materialize(_to_smallest(_to_smallest(links, True), False), "links")
+    stars = links.select(F.col("a").alias("node"), F.col("b").alias("component"))
+    return stars.unionByName(links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
