@@ -14,14 +14,16 @@ def _to_smallest(links: DataFrame, larger_only: bool) -> DataFrame:
     With ``larger_only`` each node moves its larger neighbours, else its
     smaller ones and itself. Alternating both flattens every component into a
     star around its smallest node, in a number of steps that grows with the
-    logarithm of the component's size.
+    logarithm of the component's size. The smallest neighbours are written
+    first: then the join with them can split a node that has many links.
     """
     if larger_only:
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
+        least = materialize(least, "smallest-neighbours")
         moved = both.join(least, "a").filter("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
     else:
-        least = links.groupBy("a").agg(F.min("b").alias("low"))
+        least = materialize(links.groupBy("a").agg(F.min("b").alias("low")), "smallest-neighbours")
         moved = links.join(least, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).unionByName(
             least.select("a", F.col("low").alias("b"))
         )
