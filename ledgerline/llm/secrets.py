@@ -249,22 +249,28 @@ def training_texts(docs: DataFrame, text_column: str = "text", most: int = TRAIN
     return sorted({r["text"] for r in rows})
 
 
-def find_secrets(tagger: Tagger, text: Column) -> Column:
-    """All secrets of a text column as an array of ``SPAN``, by start, then kind.
+def text_secrets(tagger: Tagger, texts: list[str]) -> list[list[tuple[str, int, int, int]]]:
+    """All secrets of each text: kind, start, end and where the secret itself begins.
 
     Finds of the fixed patterns always stay; tagged spans are added where they
-    don't overlap one. A null text has none.
+    don't overlap one.
     """
+    out = []
+    for text, tagged in zip(texts, tagger.spans(texts)):
+        spans = pattern_spans(text)
+        free = [(TAGGED, a, b, a) for a, b in tagged if not any(s[1] < b and a < s[2] for s in spans)]
+        out.append(sorted(spans + free, key=lambda s: s[1]) if free else spans)
+    return out
+
+
+def find_secrets(tagger: Tagger, text: Column) -> Column:
+    """The secrets of a text column as an array of ``SPAN``, by start, then kind. A null text has none."""
 
     def run(column: pa.Array) -> pa.Array:
         out = []
         for at in range(0, len(column), 500):
-            texts = [t or "" for t in column.slice(at, 500).to_pylist()]
-            for text, tagged in zip(texts, tagger.spans(texts)):
-                spans = pattern_spans(text)
-                free = [(TAGGED, a, b, a) for a, b in tagged if not any(s[1] < b and a < s[2] for s in spans)]
-                spans = sorted(spans + free, key=lambda s: s[1]) if free else spans
-                out.append([dict(zip(("kind", "start", "end", "value_start"), s)) for s in spans])
+            found = text_secrets(tagger, [t or "" for t in column.slice(at, 500).to_pylist()])
+            out += [[dict(zip(("kind", "start", "end", "value_start"), s)) for s in spans] for spans in found]
         fields = [("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("value_start", pa.int64())]
         return pa.array(out, pa.list_(pa.struct(fields)))
 
@@ -287,20 +293,28 @@ def redact(docs: DataFrame, text_column: str = "text", mark: str = "[REDACTED]")
     """
     tagger = train(training_texts(docs, text_column))
 
-    def run(column: pa.Array, spans: pa.Array) -> pa.Array:
-        out = []
-        for text, found in zip(column.to_pylist(), spans.to_pylist()):
-            pieces, at = [], 0
-            for start, end in sorted((s["value_start"], s["end"]) for s in found):
-                if start >= at:
-                    pieces += [text[at:start], mark]
-                at = max(at, end)
-            out.append("".join([*pieces, text[at:]]) if pieces else text)
-        return pa.array(out, pa.string())
-
-    run.__annotations__ = {"column": pa.Array, "spans": pa.Array, "return": pa.Array}
+    def clear(text: str, found: list[tuple[str, int, int, int]]) -> str:
+        pieces, at = [], 0
+        for start, end in sorted((s[3], s[2]) for s in found):
+            if start >= at:
+                pieces += [text[at:start], mark]
+            at = max(at, end)
+        return "".join([*pieces, text[at:]])
+
+    def run(column: pa.Array) -> pa.Array:
+        done = []
+        for at in range(0, len(column), 500):
+            part = column.slice(at, 500)
+            texts = part.to_pylist()
+            found = text_secrets(tagger, [t or "" for t in texts])
+            if any(found):
+                part = pa.array([clear(t, f) if f else t for t, f in zip(texts, found)], column.type)
+            done.append(part)
+        return pa.concat_arrays(done) if done else column
+
+    run.__annotations__ = {"column": pa.Array, "return": pa.Array}
     text = F.col(f"`{text_column}`")
-    clean = docs.withColumn(text_column, F.arrow_udf(run, "string")(text, find_secrets(tagger, text)))
+    clean = docs.withColumn(text_column, F.arrow_udf(run, "string")(text))
     if "n_chars" in docs.columns and text_column != "n_chars":
         length = F.when(text.isNull(), F.col("n_chars")).otherwise(F.char_length(text))
         clean = clean.withColumn("n_chars", length.cast(docs.schema["n_chars"].dataType))

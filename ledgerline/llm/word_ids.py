@@ -15,8 +15,8 @@ import tiktoken
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-#: Words remembered for good, the first that come; about 100 MB in each Python worker.
-KNOWN_WORDS = 500_000
+#: Words remembered for good, the first that come; about 60 MB in each Python worker.
+KNOWN_WORDS = 300_000
 #: Symbols that are always tokens of their own behind letters.
 TRAILING = ".,!?;:*#&%$|"
 #: Characters that Python takes for white space and the tokenizer doesn't.
