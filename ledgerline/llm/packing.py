@@ -16,7 +16,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm.texts import own_columns, small_batches
@@ -90,9 +90,14 @@ def first_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray
     return bins, offsets
 
 
-def place(pieces: DataFrame, sequence_tokens: int = SEQUENCE_TOKENS, seed: int = 11) -> DataFrame:
-    """``piece_id``, ``sequence_id`` and ``offset`` for every row of ``pieces`` (``piece_id``, ``length``)."""
+def _part(pieces: DataFrame, seed: int = 11) -> Column:
+    """The random group of each piece."""
     groups = max(1, math.ceil(pieces.count() / GROUP_PIECES))
+    return F.pmod(F.xxhash64(F.lit(seed), "piece_id"), F.lit(groups)).alias("part")
+
+
+def place(pieces: DataFrame, sequence_tokens: int = SEQUENCE_TOKENS) -> DataFrame:
+    """``piece_id``, ``sequence_id`` and ``offset`` for every row of ``pieces`` (``piece_id``, ``length``)."""
 
     def pack(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values("piece_id")
@@ -100,14 +105,21 @@ def place(pieces: DataFrame, sequence_tokens: int = SEQUENCE_TOKENS, seed: int =
         first = int(group["part"].iloc[0]) << 32
         return pd.DataFrame({"piece_id": group["piece_id"], "sequence_id": first + bins, "offset": offsets})
 
-    part = F.pmod(F.xxhash64(F.lit(seed), "piece_id"), F.lit(groups))
     return (
-        pieces.select("piece_id", "length", part.alias("part"))
+        pieces.select("piece_id", "length", _part(pieces))
         .groupBy("part")
         .applyInPandas(pack, "piece_id long, sequence_id long, offset long")
     )
 
 
+def _cut(docs: DataFrame, tokenizer_path: str | None, id_column: str, text_column: str, sequence_tokens: int) -> DataFrame:
+    """All pieces, written once with a number each."""
+    path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    texts = own_columns(docs, doc_id=id_column, text=text_column)
+    cut = cut_documents(texts, path, sequence_tokens).withColumn("piece_id", F.monotonically_increasing_id())
+    return materialize(cut, "pieces")
+
+
 def pack_documents(
     docs: DataFrame,
     tokenizer_path: str | None = None,
@@ -124,27 +136,37 @@ def pack_documents(
     table gives no rows. ``tokenizer_path`` defaults to ``word_bpe_49k.json``
     in the folder that TOKENIZER_DIR names.
     """
-    path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    texts = own_columns(docs, doc_id=id_column, text=text_column)
-    cut = cut_documents(texts, path, sequence_tokens).withColumn("piece_id", F.monotonically_increasing_id())
-    pieces = materialize(cut, "pieces")
+    pieces = _cut(docs, tokenizer_path, id_column, text_column, sequence_tokens)
     placed = materialize(place(pieces.select("piece_id", "length"), sequence_tokens), "placed-pieces")
     return pieces.join(placed, "piece_id").drop("piece_id")
 
 
 def packed_sequences(docs: DataFrame, tokenizer_path: str | None = None, sequence_tokens: int = SEQUENCE_TOKENS) -> DataFrame:
     """Training sequences: ``sequence_id``, ``length``, the ids of the documents in
-    it, and their token ids one after another as little-endian 32-bit numbers."""
-    pieces = pack_documents(docs, tokenizer_path, sequence_tokens=sequence_tokens)
-    inside = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "start", "length", "ids")))
+    it, where each begins, and all token ids as little-endian 32-bit numbers.
+
+    Token ids travel once, straight to the group that is packed together.
+    """
+    pieces = _cut(docs, tokenizer_path, "doc_id", "text", sequence_tokens)
+    kind = pieces.schema["doc_id"].dataType.simpleString()
+
+    def pack(group: pd.DataFrame) -> pd.DataFrame:
+        group = group.sort_values("piece_id")
+        bins, offsets = first_fit_decreasing(group["length"].to_numpy(), sequence_tokens)
+        group["sequence_id"] = (int(group["part"].iloc[0]) << 32) + bins
+        group["offset"] = offsets
+        in_order = group.sort_values(["sequence_id", "offset"]).groupby("sequence_id", sort=True)
+        return pd.DataFrame(
+            {
+                "length": in_order["length"].sum(),
+                "doc_ids": in_order["doc_id"].agg(list),
+                "offsets": in_order["offset"].agg(list),
+                "ids": in_order["ids"].agg(b"".join),
+            }
+        ).reset_index()
+
     return (
-        pieces.groupBy("sequence_id")
-        .agg(inside.alias("pieces"))
-        .select(
-            "sequence_id",
-            F.aggregate("pieces", F.lit(0).cast("long"), lambda n, p: n + p["length"]).alias("length"),
-            F.col("pieces.doc_id").alias("doc_ids"),
-            F.col("pieces.start").alias("starts"),
-            F.aggregate("pieces", F.lit(b""), lambda ids, p: F.concat(ids, p["ids"])).alias("ids"),
-        )
+        pieces.select("piece_id", "doc_id", "length", "ids", _part(pieces))
+        .groupBy("part")
+        .applyInPandas(pack, f"sequence_id long, length long, doc_ids array<{kind}>, offsets array<long>, ids binary")
     )
