@@ -135,26 +135,31 @@ def fraud_cases_by_reason(cases: DataFrame) -> DataFrame:
 def account_profile(silver: DataFrame) -> DataFrame:
     """Behaviour profile per account.
 
-    Exact median and sample standard deviation come from Spark's aggregates;
+    Exact medians come from Spark's aggregate;
     the median's partial buffers hold (distinct amount, count) pairs, so a hot
-    account is combined map-side and bounded by its distinct amounts.
+    account is combined map-side and bounded by its distinct amounts. The
+    deviation comes from exact decimal sums, so the same rows give the same
+    digits in any order.
     """
+    cents = F.col("amount").cast("decimal(18,4)")
     agg = silver.groupBy("account_id").agg(
         F.count(F.lit(1)).alias("tx_count"),
         money_sum(F.col("amount")).alias("total_amount"),
         F.median("amount").alias("median_amount"),
-        F.stddev_samp("amount").alias("stddev_amount"),
+        F.sum(cents * cents).alias("squares"),
         F.min("event_ts").alias("first_seen"),
         F.max("event_ts").alias("last_seen"),
         F.count_if(F.col("is_suspicious")).alias("suspicious_count"),
     )
+    n, total = F.col("tx_count").cast("double"), F.col("total_amount").cast("double")
+    spread = F.col("squares").cast("double") - total * total / n
     return agg.select(
         "account_id",
         F.col("tx_count").cast("bigint").alias("tx_count"),
         "total_amount",
         (F.col("total_amount").cast("double") / F.col("tx_count").cast("double")).alias("avg_amount"),
         "median_amount",
-        "stddev_amount",
+        F.when(n > 1, F.sqrt(F.greatest(spread / (n - 1), F.lit(0.0)))).alias("stddev_amount"),
         "first_seen",
         "last_seen",
         F.col("suspicious_count").cast("bigint").alias("suspicious_count"),

@@ -64,10 +64,10 @@ def scd2_merge(
     For each key of the snapshot: with no current row, open a version at
     ``effective_at``; when the current row differs in a tracked column (nulls
     equal), close it at ``effective_at`` and open the snapshot's version; when
-    equal, keep it. Every other row stays as it was. A snapshot that changes
-    something but is not newer than every current ``valid_from`` raises
-    :class:`StaleSnapshotError`; replaying an applied snapshot changes
-    nothing.
+    equal, keep it. Every other row stays as it was. A snapshot older than a
+    current ``valid_from`` raises :class:`StaleSnapshotError`, and so does one
+    of the same time that changes something; replaying the snapshot applied
+    last changes nothing.
     """
     eff = F.lit(effective_at).cast("timestamp")
     current = history.where(F.col("is_current"))
@@ -82,8 +82,9 @@ def scd2_merge(
 
     # Guard: only a snapshot newer than every open version may change history.
     # The comparison runs in Spark, so it does not depend on Python time zones.
-    stale = current.agg(F.coalesce(F.max("valid_from") >= eff, F.lit(False)).alias("stale")).first()["stale"]
-    if stale and not changes.isEmpty():
+    latest = F.max("valid_from")
+    age = current.agg(F.coalesce(latest > eff, F.lit(False)).alias("older"), (latest == eff).alias("same")).first()
+    if age["older"] or (age["same"] and not changes.isEmpty()):
         raise StaleSnapshotError(f"snapshot at {effective_at} is not after the latest open version")
 
     closing = changes.where(F.col("__action") == "replace").select(key, F.lit(True).alias("__close"))

@@ -209,13 +209,14 @@ def account_history_stats(spark, data_dir):
 def build_silver(spark, data_dir):
     """Write transactions_cleaned partitioned by event_date; a rerun replaces it."""
     out = lake_path(spark, "silver", "transactions_cleaned")
-    write_table(silver(spark, data_dir), out, partition_by=["event_date"])
-    return _read_partitioned(spark, out, SILVER_COLUMNS, {"event_date": "date"})
+    rows = silver(spark, data_dir)
+    write_table(rows, out, partition_by=["event_date"])
+    return _read_partitioned(out, rows.select(*SILVER_COLUMNS))
 
 
-def _read_partitioned(spark: SparkSession, path: str, columns: list[str], casts: dict[str, str]) -> DataFrame:
-    df = spark.read.parquet(path)
-    return df.select(*[F.col(c).cast(casts[c]).alias(c) if c in casts else F.col(c) for c in columns])
+def _read_partitioned(path: str, written: DataFrame) -> DataFrame:
+    """Read back a partitioned table with the columns of ``written``; one without rows has no files to tell them."""
+    return written.sparkSession.read.schema(written.schema).parquet(path).select(*written.columns)
 
 
 # ---------------------------------------------------------------- gold
@@ -262,7 +263,7 @@ def gold_fraud_cases(spark, data_dir):
     cases = gold.fraud_cases(silver(spark, data_dir))
     write_table(cases, out, partition_by=["event_date"])
     cols = ["transaction_id", "account_id", "event_ts", "event_date", "amount", "merchant", "distance_km", "reasons", "is_fraud"]
-    return _read_partitioned(spark, out, cols, {"event_date": "date"})
+    return _read_partitioned(out, cases.select(*cols))
 
 
 def gold_account_profile(spark, data_dir):

@@ -46,3 +46,9 @@ def mark_done(spark: SparkSession, path: str) -> None:
     """Create an empty marker file."""
     fs, p = _fs_and_path(spark, path)
     fs.create(p, True).close()
+
+
+def remove_at_exit(spark: SparkSession, path: str) -> None:
+    """Have a folder that this run made removed when the session's process ends."""
+    fs, p = _fs_and_path(spark, path)
+    fs.deleteOnExit(p)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.sources.topic import TOPIC
@@ -24,8 +24,15 @@ def encode_transactions(clean: DataFrame) -> DataFrame:
     ``yyyy-MM-ddTHH:mm:ss.ffffff`` and the location as ``{"lat", "lon"}``.
     Parsing the value with the bronze rules gives back the row's values.
     """
-    tz = clean.sparkSession.conf.get("spark.sql.session.timeZone")
-    utc_wall = F.to_utc_timestamp(F.col("event_ts"), tz)
+    # counted from the epoch, as wall-clock times of the session's zone may not exist or repeat
+    micros = F.unix_micros("event_ts")
+    second = F.make_dt_interval(secs=F.floor(micros / 1_000_000).cast("decimal(18,6)"))
+    whole = (F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + second).cast("string")
+    utc_text = F.concat_ws(".", F.replace(whole, F.lit(" "), F.lit("T")), F.lpad(F.pmod(micros, F.lit(1_000_000)).cast("string"), 6, "0"))
+
+    def coordinate(name: str) -> Column:
+        return F.when(~F.isnan(name), F.col(name))
+
     payload = F.struct(
         "transaction_id",
         "account_id",
@@ -33,8 +40,8 @@ def encode_transactions(clean: DataFrame) -> DataFrame:
         "amount",
         "merchant",
         "category",
-        F.date_format(utc_wall, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").alias("timestamp"),
-        F.create_map(F.lit("lat"), F.col("lat"), F.lit("lon"), F.col("lon")).alias("location"),
+        F.when(micros.isNotNull(), utc_text).alias("timestamp"),
+        F.create_map(F.lit("lat"), coordinate("lat"), F.lit("lon"), coordinate("lon")).alias("location"),
         "device_id",
         "is_fraud",
     )

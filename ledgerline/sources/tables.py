@@ -68,12 +68,15 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     Used for intermediates that several branches of a plan read. Unlike an
     RDD checkpoint, which computes an unpersisted plan twice (once to count,
     once to save) and stores rows without a schema, this is one job and the
-    result keeps column pruning and filter pushdown for every reader.
+    result keeps column pruning and filter pushdown for every reader. The
+    folder, new for each call, goes when the session's process ends.
     """
     from ledgerline.config import new_run_path
+    from ledgerline.sources.paths import remove_at_exit
 
     path = new_run_path(df.sparkSession, f"work-{name}")
     df.write.mode("errorifexists").parquet(path)
+    remove_at_exit(df.sparkSession, path)
     return df.sparkSession.read.parquet(path)
 
 
@@ -111,7 +114,11 @@ def write_table(
     written by few tasks and holds few, large files, and adaptive execution
     splits a partition value that is too large for one task (a busy day, a
     hot account's bucket) into several, so no single writer gets it whole.
+    An overwrite replaces the whole table, whatever the session's setting for
+    partition overwrites is.
     """
+    if mode == "overwrite":
+        options = {"partitionOverwriteMode": "static", **options}
     writer_df = df
     if partition_by:
         writer_df = df.hint("rebalance", *partition_by)
@@ -127,16 +134,7 @@ def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str], fm
     Uses Spark's dynamic partition overwrite, so writing the same batch again
     leaves the table as it was.
     """
-    spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", None)
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        write_table(df, path, mode="overwrite", partition_by=partition_by, fmt=fmt)
-    finally:
-        if previous is None:
-            spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
-        else:
-            spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    write_table(df, path, mode="overwrite", partition_by=partition_by, fmt=fmt, partitionOverwriteMode="dynamic")
 
 
 def append_evolving(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -3,8 +3,8 @@ checks, the data flow an hourly scheduler would run.
 
 Each stage is a bounded (``availableNow``) streaming query on its own
 checkpoint, so a pass takes only what arrived since the last one and a
-failed pass resumes where it stopped. When the topic brought nothing new,
-the downstream stages are skipped.
+failed pass resumes where it stopped. Every pass runs the silver stage, and
+gold is skipped only if it was built, and checked, from the silver there is.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.operators import gold, quality
 from ledgerline.schemas import BRONZE_COLUMNS
-from ledgerline.sources.paths import path_exists
+from ledgerline.sources.paths import list_names, mark_done, path_exists
 from ledgerline.sources.tables import write_table
 from ledgerline.streaming.bronze import ingest_bronze
 from ledgerline.streaming.silver import read_refreshed_silver, refresh_silver
@@ -43,8 +43,9 @@ class LakePaths:
         return f"{self.root}/checkpoints/{name}"
 
 
-def _rows_read(query) -> int:
-    return sum(int(p.get("numInputRows", 0)) for p in query.recentProgress)
+def _last_batch(spark: SparkSession, checkpoint: str) -> int:
+    """Number of the last micro-batch that a stage finished, -1 before the first."""
+    return max((int(n) for n in list_names(spark, f"{checkpoint}/commits") if n.isdigit()), default=-1)
 
 
 def refresh_lake(
@@ -56,17 +57,14 @@ def refresh_lake(
     chunk_rows: int | None = None,
     buckets: int = 256,
 ) -> bool:
-    """Run one pass; return False when nothing new arrived and the pass was
-    skipped after ingestion. Raises when gold does not reconcile with silver."""
+    """Run one pass; return False when gold already matched silver and was left
+    as it is. Raises when gold does not reconcile with silver."""
     paths = LakePaths(root)
     q = ingest_bronze(
         spark, topic_source, paths.bronze, paths.checkpoint("bronze"), available_now=True, fmt=fmt,
         starting_offsets="earliest",
     )
     q.awaitTermination()
-    if _rows_read(q) == 0 and path_exists(spark, f"{paths.silver_root}/silver"):
-        return False
-
     bronze_schema = spark.read.parquet(paths.bronze).select(*BRONZE_COLUMNS).schema
     extra = {"chunk_rows": chunk_rows} if chunk_rows else {}
     s = refresh_silver(
@@ -74,6 +72,9 @@ def refresh_lake(
         buckets=buckets, available_now=True, **extra,
     )
     s.awaitTermination()
+    built = f"{root}/gold_built/{_last_batch(spark, paths.checkpoint('silver'))}"
+    if path_exists(spark, built):
+        return False
 
     silver = read_refreshed_silver(spark, paths.silver_root)
     write_table(gold.daily_summary(silver), paths.gold("daily_summary"))
@@ -86,6 +87,7 @@ def refresh_lake(
     report = quality.reconcile(silver, spark.read.parquet(paths.gold("daily_summary")))
     write_table(report, paths.quality("reconcile"))
     quality.assert_reconciled(spark.read.parquet(paths.quality("reconcile")))
+    mark_done(spark, built)
     return True
 
 

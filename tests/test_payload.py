@@ -167,3 +167,17 @@ def test_newest_valid_copy_wins(spark):
     broken = '{"transaction_id":"a","account_id":"A","amount":-5,"timestamp":"2026-03-01T10:00:00"}'
     rows = clean_transactions(bronze_of(spark, [old, new, broken])).collect()
     assert [r["amount"] for r in rows] == [2.0]
+
+
+def test_text_beside_one_object_and_bad_bytes(spark):
+    """Made-up corrupt messages: none of them is one complete JSON object."""
+    from pyspark.sql import functions as F
+
+    from ledgerline.functions.payload import decode_utf8, with_parsed_payload
+
+    bad = [b'{"transaction_id":"a"} xyz', b'{"transaction_id":"a"}{"transaction_id":"b"}', b"{'transaction_id':'a'}", b"   ", b"null", b"\xff\xfe"]
+    df = spark.createDataFrame([(v,) for v in bad + [b'{"transaction_id":"ok"}', b'{"merchant":123,"amount":NaN}']], "value binary")
+    rows = with_parsed_payload(df.select(decode_utf8("value").alias("raw")), "raw").select("raw", "data.*").collect()
+    assert all(r["is_corrupt"] and r["transaction_id"] is None for r in rows[: len(bad)])
+    assert (rows[-2]["transaction_id"], rows[-2]["is_corrupt"]) == ("ok", False)
+    assert rows[-1]["merchant"] is None and rows[-1]["is_corrupt"]

@@ -41,3 +41,20 @@ def test_spread_only_small_scans(spark, data_root):
     assert spread_df.count() == df.count()
     many = df.repartition(spark.sparkContext.defaultParallelism * 2)
     assert spread(many, "partition") is many
+
+
+def test_overwrite_replaces_all_partitions(spark, scratch):
+    from ledgerline.sources.tables import replace_partitions, write_table
+
+    days = spark.createDataFrame([(1, "a"), (2, "b")], "day int, v string")
+    old = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        path = f"{scratch}/days"
+        write_table(days, path, partition_by=["day"])
+        write_table(days.filter("day = 1"), path, partition_by=["day"])
+        assert [r["day"] for r in spark.read.parquet(path).collect()] == [1]
+        replace_partitions(days.filter("day = 2"), path, ["day"])
+        assert sorted(r["day"] for r in spark.read.parquet(path).collect()) == [1, 2]
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", old)
