@@ -35,9 +35,9 @@ BLOCK_QUERIES = 20_000
 def _nearest(queries: np.ndarray, vectors: np.ndarray, k: int, skip: np.ndarray) -> np.ndarray:
     """Positions of the k vectors with the largest inner product, ``skip`` left out, in any order."""
     out = []
-    for at in range(0, len(queries), 1000):
-        products = queries[at : at + 1000] @ vectors.T
-        products[np.arange(len(products)), skip[at : at + 1000]] = -np.inf
+    for at in range(0, len(queries), 200):
+        products = queries[at : at + 200] @ vectors.T
+        products[np.arange(len(products)), skip[at : at + 200]] = -np.inf
         out.append(np.argpartition(-products, k - 1, axis=1)[:, :k])
     return np.concatenate(out)
 
