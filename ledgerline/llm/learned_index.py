@@ -9,6 +9,7 @@ routes every query to several; their vectors are compared exactly.
 from __future__ import annotations
 
 import math
+import pickle
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -212,8 +213,16 @@ def nearest_neighbours(
     good, size = usable_vectors(named.withColumn("vec_id", F.col("vec_id").cast("long")))
     n = good.count()
     parts = min(max(round(math.sqrt(n) / 8), 4), 256)
-    sample = good.orderBy(F.xxhash64(F.lit(5), "vec_id"), "vec_id").limit(SAMPLE_VECTORS).select("vector").toArrow()
-    router = fit(_matrix(sample["vector"], size) if size else np.zeros((0, 1)), parts, k)
+    sample = good.orderBy(F.xxhash64(F.lit(5), "vec_id"), "vec_id").limit(SAMPLE_VECTORS).select("vector")
+
+    def learn(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = [_matrix(batch["vector"], size) for batch in batches if batch.num_rows]
+        if found:
+            yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(fit(np.concatenate(found), parts, k))])], ["router"])
+
+    # the sample is of bounded size, and one task learns from it
+    learned = sample.coalesce(1).mapInArrow(learn, "router binary").first() if size else None
+    router = pickle.loads(learned["router"]) if learned else fit(np.zeros((0, 1)), parts, k)
 
     def file_under(probes: int):
         def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
