@@ -362,7 +362,7 @@ def rewrite_touched_days(spark, data_dir):
     batch = _materialize(cleaning.clean_transactions(later))
     for _ in range(2):
         replace_partitions(batch, out, ["event_date"])
-    return _read_partitioned(spark, out, CLEAN_COLUMNS, {"event_date": "date"})
+    return _read_partitioned(out, batch.select(*CLEAN_COLUMNS))
 
 
 def reconcile_gold(spark, data_dir):
