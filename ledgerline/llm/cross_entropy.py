@@ -39,17 +39,29 @@ def _pairs(ids: list[bytes], vocabulary: int) -> tuple[np.ndarray, np.ndarray, n
     return tokens, before, (mixed >> np.uint64(44)).astype(np.int64) % PAIR_SLOTS, lengths
 
 
-def count_tokens(texts: DataFrame, tokenizer_path: str, vocabulary: int) -> DataFrame:
-    """How often each token, context and pair counter occurs in ``text``, over all rows.
+def to_token_ids(texts: DataFrame, tokenizer_path: str) -> DataFrame:
+    """``texts`` with ``ids``, little-endian unsigned 32-bit numbers, in place of ``text``."""
+    others = [f for f in texts.schema.fields if f.name != "text"]
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode = WordIds.load(tokenizer_path)
+        for batch in small_batches(batches):
+            ids = pa.array(encode.texts(batch["text"].to_pylist()), pa.binary())
+            yield pa.RecordBatch.from_arrays([*(batch[f.name] for f in others), ids], [*(f.name for f in others), "ids"])
+
+    return texts.mapInArrow(run, ", ".join([*(f"{f.name} {f.dataType.simpleString()}" for f in others), "ids binary"]))
+
+
+def count_tokens(encoded: DataFrame, vocabulary: int) -> DataFrame:
+    """How often each token, context and pair counter occurs in ``ids``, over all rows.
 
     ``slot`` numbers tokens first, then contexts, then pairs.
     """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = WordIds.load(tokenizer_path)
         counts = np.zeros(2 * vocabulary + PAIR_SLOTS, np.int64)
         for batch in small_batches(batches):
-            tokens, before, pairs, _ = _pairs(encode.texts(batch["text"].to_pylist()), vocabulary)
+            tokens, before, pairs, _ = _pairs(batch["ids"].to_pylist(), vocabulary)
             counts[:vocabulary] += np.bincount(tokens, minlength=vocabulary)
             counts[vocabulary : 2 * vocabulary] += np.bincount(before, minlength=vocabulary)
             counts[2 * vocabulary :] += np.bincount(pairs, minlength=PAIR_SLOTS)
@@ -58,7 +70,7 @@ def count_tokens(texts: DataFrame, tokenizer_path: str, vocabulary: int) -> Data
             some = slots[at : at + 100_000]
             yield pa.RecordBatch.from_arrays([pa.array(some.astype(np.int32)), pa.array(counts[some])], ["slot", "n"])
 
-    return texts.select("text").mapInArrow(run, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n"))
+    return encoded.select("ids").mapInArrow(run, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n"))
 
 
 @dataclass
@@ -102,19 +114,18 @@ def score_documents(
     path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     # one number more than the tokenizer has, for the start of a text
     vocabulary = len(WordIds.load(path).ends_word) + 1
-    texts = own_columns(docs, doc_id=id_column, text=text_column)
-    wanted = own_columns(target, text=target_column)
+    texts = materialize(to_token_ids(own_columns(docs, doc_id=id_column, text=text_column), path), "token-ids")
+    wanted = to_token_ids(own_columns(target, text=target_column), path)
     counts = np.zeros((2, 2 * vocabulary + PAIR_SLOTS))
     for row, corpus in enumerate((wanted, texts)):
-        found = materialize(count_tokens(corpus, path, vocabulary), "token-counts").toArrow()
+        found = materialize(count_tokens(corpus, vocabulary), "token-counts").toArrow()
         counts[row, found["slot"].to_numpy()] = found["n"].to_numpy()
     tokens = max(counts[0, :vocabulary].sum(), 1.0)
     models = [PairModel.of(c, vocabulary, tokens) for c in counts]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = WordIds.load(path)
         for batch in small_batches(batches):
-            *tokens, lengths = _pairs(encode.texts(batch["text"].to_pylist()), vocabulary)
+            *tokens, lengths = _pairs(batch["ids"].to_pylist(), vocabulary)
             text = np.repeat(np.arange(len(lengths)), lengths)
             means = [np.bincount(text, m.loss(*tokens), len(lengths)) / np.maximum(lengths, 1) for m in models]
             columns = [batch["doc_id"], *map(pa.array, (lengths, *means, means[0] - means[1]))]
