@@ -8,6 +8,8 @@ and half-open, and empty periods are left out.
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -269,6 +271,51 @@ def unmatched_merchants(enriched: DataFrame, merchants: DataFrame) -> DataFrame:
     )
 
 
+def hourly_suspicious_rate(silver: DataFrame) -> DataFrame:
+    """Share of silver rows the rules flag as suspicious, per UTC hour of event time."""
+    size = period_micros("hour")
+    hours = silver.groupBy(floor_to(F.col("event_ts"), size).alias("window_start")).agg(
+        F.count(F.lit(1)).alias("tx_count"), F.count_if(F.col("is_suspicious")).alias("suspicious_count")
+    )
+    return hours.select(
+        "window_start",
+        F.timestamp_micros(F.unix_micros("window_start") + F.lit(size)).alias("window_end"),
+        "tx_count",
+        "suspicious_count",
+        ratio_pct(F.col("suspicious_count"), F.col("tx_count")).alias("suspicious_pct"),
+    )
+
+
+def merchant_category_fraud_share(enriched: DataFrame) -> DataFrame:
+    """Labelled frauds per dimension category: their share of the category's
+    rows, and of all labelled frauds. Rows without a category are one group."""
+    groups = enriched.groupBy("merchant_category").agg(
+        F.count(F.lit(1)).alias("tx_count"), F.count_if(_is_fraud()).alias("fraud_count")
+    )
+    # one row per category is all that this window sees
+    all_frauds = F.sum("fraud_count").over(Window.partitionBy(F.lit(1)))
+    return groups.withColumn("fraud_pct", ratio_pct(F.col("fraud_count"), F.col("tx_count"))).withColumn(
+        "share_of_frauds_pct", ratio_pct(F.col("fraud_count"), all_frauds)
+    )
+
+
+def device_sharing_accounts(clean: DataFrame) -> DataFrame:
+    """Devices that at least two accounts use, with their accounts and rows.
+
+    Account ids that differ only in the case of a-z are one account. Rows are
+    first counted per (device, account), so a busy device is combined map-side.
+    """
+    account = F.translate("account_id", string.ascii_lowercase, string.ascii_uppercase)
+    return (
+        clean.where(F.col("device_id").isNotNull())
+        .groupBy("device_id", account.alias("account"))
+        .agg(F.count(F.lit(1)).alias("n"))
+        .groupBy("device_id")
+        .agg(F.count(F.lit(1)).alias("account_count"), F.sum("n").alias("tx_count"))
+        .where(F.col("account_count") > 1)
+    )
+
+
 def approx_active_accounts_daily(clean: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Distinct accounts per day estimated with HyperLogLog++ (relative
     standard deviation ``rsd``); the transaction count is exact."""

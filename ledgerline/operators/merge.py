@@ -48,6 +48,16 @@ def upsert(
     return untouched.select(*cols).unionByName(merged)
 
 
+def delete_cancelled(target: DataFrame, cancellations: DataFrame, key: str = "transaction_id") -> DataFrame:
+    """``target`` without the rows that were cancelled after they were ingested.
+
+    ``cancellations`` holds ``key`` and ``cancelled_at``. A row ingested after
+    its last cancellation was sent again and stays.
+    """
+    last = cancellations.groupBy(F.col(key).alias("__key")).agg(F.max("cancelled_at").alias("__at"))
+    return target.join(last, (F.col(key) == F.col("__key")) & (F.col("__at") >= F.col("ingestion_timestamp")), "left_anti")
+
+
 class StaleSnapshotError(ValueError):
     """Raised when a profile snapshot is not newer than the history."""
 

@@ -3,7 +3,8 @@
 Every function takes ``(spark, data_dir)``, where ``data_dir`` holds the
 input tables as ``<name>.parquet``: ``txn_messages`` (the topic), ``bronze_txn``
 and ``bronze_txn_evolved`` (bronze batches), ``merchants`` (the merchant
-dimension) and ``profile_history`` (the type 2 account profile history).
+dimension), ``profile_history`` (the type 2 account profile history),
+``bronze_txn_revised`` (corrections) and ``txn_cancellations``.
 Jobs that publish a table write it below the session's lake root (see
 ``ledgerline.config``) and return what was written.
 """
@@ -11,6 +12,7 @@ Jobs that publish a table write it below the session's lake root (see
 from __future__ import annotations
 
 import datetime as dt
+import zlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +29,7 @@ from ledgerline.sources.tables import (
     table_path,
     write_table,
 )
+from ledgerline.streaming.versioned import latest_version, version_number, write_version
 
 UTC = dt.timezone.utc
 # Comparison filter threshold: the lower end of the producer's fraud amounts.
@@ -298,6 +301,20 @@ def volume_by_merchant_category(spark, data_dir):
     return gold.volume_by_merchant_category(enriched)
 
 
+def merchant_category_fraud_share(spark, data_dir):
+    enriched = features.enrich_merchants(clean(spark, data_dir), merchants(spark, data_dir))
+    return gold.merchant_category_fraud_share(enriched)
+
+
+def hourly_suspicious_rate(spark, data_dir):
+    return gold.hourly_suspicious_rate(silver(spark, data_dir))
+
+
+def device_sharing_accounts(spark, data_dir):
+    revised = read_lake_table(spark, data_dir, "bronze_txn_revised")
+    return gold.device_sharing_accounts(cleaning.clean_transactions(bronze(spark, data_dir).unionByName(revised)))
+
+
 def unmatched_merchants(spark, data_dir):
     m = merchants(spark, data_dir)
     enriched = features.enrich_merchants(clean(spark, data_dir), m)
@@ -334,6 +351,25 @@ def upsert_silver(spark, data_dir):
     return spark.read.parquet(current).select(*CLEAN_COLUMNS)
 
 
+def apply_cancellations(spark, data_dir):
+    """Merge corrected and new transactions into the stored clean table, delete
+    cancelled ones, and return the table.
+
+    The first run for an input folder starts from its bronze table; each later
+    run continues from the table that the last one left, and the same input
+    changes nothing. Every run writes a new version, which counts once it is
+    complete, so a run that stops halfway leaves the table as it was.
+    """
+    root = lake_path(spark, "silver", f"transactions_current-{zlib.crc32(data_dir.encode()):08x}")
+    stored = latest_version(spark, root)
+    target = spark.read.parquet(stored) if stored else clean_table(spark, data_dir)
+    updates = _materialize(cleaning.clean_transactions(read_lake_table(spark, data_dir, "bronze_txn_revised")), "revised")
+    cancelled = read_lake_table(spark, data_dir, "txn_cancellations")
+    merged = merge.delete_cancelled(merge.upsert(target, updates), cancelled)
+    write_version(merged, root, version_number(stored) + 1 if stored else 0)
+    return spark.read.parquet(latest_version(spark, root)).select(*CLEAN_COLUMNS)
+
+
 def profile_history_scd2(spark, data_dir):
     """Store the history, apply the gold profile snapshot (twice; the replay
     changes nothing) and return the stored history."""

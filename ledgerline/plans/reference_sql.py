@@ -2,7 +2,8 @@
 
 Each constant is a self-contained query over the input tables registered as
 views under their own names (``txn_messages``, ``bronze_txn``,
-``bronze_txn_evolved``, ``merchants``, ``profile_history``). The tests run
+``bronze_txn_evolved``, ``bronze_txn_revised``, ``txn_cancellations``,
+``merchants``, ``profile_history``). The tests run
 them in DuckDB and compare the Spark jobs with them. They restate the rules
 row by row with plain windows and joins; they are checks, not the scalable
 implementation.
@@ -31,7 +32,7 @@ flagged AS (
     {_EVENT_TS} AS event_ts,
     transaction_id IS NULL AS missing_transaction_id,
     account_id IS NULL AS missing_account_id,
-    (amount IS NULL OR isnan(amount) OR isinf(amount) OR amount <= 0) AS bad_amount
+    (amount IS NULL OR NOT isfinite(amount) OR amount <= 0) AS bad_amount
   FROM {source}
 ),
 flagged2 AS (
@@ -640,6 +641,47 @@ RECONCILE_GOLD_SQL = (
 SELECT event_date, silver_count, silver_count AS gold_count, silver_total, silver_total AS gold_total, 'ok' AS status FROM d"""
 )
 
+HOURLY_SUSPICIOUS_RATE_SQL = (
+    _SILVER_WITH
+    + """
+, hours AS (SELECT *, to_timestamp(3600 * (epoch_us(event_ts) // 3600000000)) AS window_start FROM silver)
+SELECT window_start, window_start + INTERVAL 1 HOUR AS window_end, CAST(count(*) AS BIGINT) AS tx_count,
+  CAST(count(*) FILTER (WHERE is_suspicious) AS BIGINT) AS suspicious_count,
+  100.0 * count(*) FILTER (WHERE is_suspicious) / count(*) AS suspicious_pct
+FROM hours GROUP BY window_start"""
+)
+
+MERCHANT_CATEGORY_FRAUD_SHARE_SQL = (
+    "WITH "
+    + _clean_ctes()
+    + _ENRICHED_CTE
+    + """
+, g AS (SELECT merchant_category, CAST(count(*) AS BIGINT) AS tx_count, CAST(count(*) FILTER (WHERE is_fraud) AS BIGINT) AS fraud_count
+        FROM enriched GROUP BY merchant_category)
+SELECT *, 100.0 * fraud_count / tx_count AS fraud_pct, 100.0 * fraud_count / nullif((SELECT sum(fraud_count) FROM g), 0) AS share_of_frauds_pct
+FROM g"""
+)
+
+DEVICE_SHARING_ACCOUNTS_SQL = (
+    "WITH "
+    + _clean_ctes("(SELECT * FROM bronze_txn UNION ALL BY NAME SELECT * FROM bronze_txn_revised)")
+    + """
+, a AS (SELECT device_id, translate(account_id, 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ') AS account FROM clean)
+SELECT device_id, CAST(count(DISTINCT account) AS BIGINT) AS account_count, CAST(count(*) AS BIGINT) AS tx_count
+FROM a WHERE device_id IS NOT NULL GROUP BY device_id HAVING count(DISTINCT account) > 1"""
+)
+
+APPLY_CANCELLATIONS_SQL = f"""
+WITH stored AS (WITH {_clean_ctes()} SELECT *, 0 AS revised FROM clean),
+updates AS (WITH {_clean_ctes("bronze_txn_revised")} SELECT *, 1 AS revised FROM clean),
+merged AS (
+  SELECT * FROM (SELECT * FROM stored UNION ALL SELECT * FROM updates)
+  QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY ingestion_timestamp DESC, kafka_timestamp DESC, revised DESC) = 1
+)
+SELECT * EXCLUDE (revised) FROM merged m
+WHERE NOT EXISTS (SELECT 1 FROM txn_cancellations c
+                  WHERE c.transaction_id = m.transaction_id AND c.cancelled_at >= m.ingestion_timestamp)"""
+
 REFERENCE_SQL: dict[str, str] = {
     "message_count": MESSAGE_COUNT_SQL,
     "preview_messages": PREVIEW_MESSAGES_SQL,
@@ -692,4 +734,8 @@ REFERENCE_SQL: dict[str, str] = {
     "profile_history_scd2": PROFILE_HISTORY_SCD2_SQL,
     "rewrite_touched_days": REWRITE_TOUCHED_DAYS_SQL,
     "reconcile_gold": RECONCILE_GOLD_SQL,
+    "hourly_suspicious_rate": HOURLY_SUSPICIOUS_RATE_SQL,
+    "merchant_category_fraud_share": MERCHANT_CATEGORY_FRAUD_SHARE_SQL,
+    "device_sharing_accounts": DEVICE_SHARING_ACCOUNTS_SQL,
+    "apply_cancellations": APPLY_CANCELLATIONS_SQL,
 }

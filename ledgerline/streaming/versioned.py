@@ -19,6 +19,11 @@ def version_path(root: str, version: int) -> str:
     return f"{root.rstrip('/')}/{_PREFIX}{version:012d}"
 
 
+def version_number(path: str) -> int:
+    """Number of the version stored at ``path``."""
+    return int(path.rpartition(_PREFIX)[2])
+
+
 def latest_version(spark: SparkSession, root: str) -> str | None:
     """Path of the newest complete version, or None."""
     names = sorted(n for n in list_names(spark, root) if n.startswith(_PREFIX))

@@ -10,7 +10,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ["txn_messages", "bronze_txn", "bronze_txn_evolved", "merchants", "profile_history"]
+TABLES = ["txn_messages", "bronze_txn", "bronze_txn_evolved", "merchants", "profile_history", "bronze_txn_revised", "txn_cancellations"]
 
 
 def data_dir(scale: str) -> str:

@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerline.operators.merge import StaleSnapshotError, profile_as_of, scd2_merge, upsert
+from ledgerline.operators.merge import StaleSnapshotError, delete_cancelled, profile_as_of, scd2_merge, upsert
 from ledgerline.schemas import PROFILE_HISTORY_COLUMNS
 
 UTC = dt.timezone.utc
@@ -104,3 +104,13 @@ def test_profile_as_of(spark):
     )
     got = {r["account_id"]: r["tx_count"] for r in profile_as_of(h, t).collect()}
     assert got == {"a": 2}
+
+
+def test_only_later_cancellations_delete(spark):
+    day = "TIMESTAMP '2026-03-0{} 00:00:00'".format
+    rows = spark.sql(f"SELECT * FROM VALUES ('a', {day(2)}), ('b', {day(2)}), ('c', {day(2)}), ('d', {day(2)}) t(transaction_id, ingestion_timestamp)")
+    cancelled = spark.sql(
+        f"SELECT * FROM VALUES ('a', {day(1)}), ('b', {day(2)}), ('c', {day(1)}), ('c', {day(3)}), ('c', {day(3)}), ('x', {day(3)}) t(transaction_id, cancelled_at)"
+    )
+    left = delete_cancelled(rows, cancelled).collect()
+    assert sorted(r["transaction_id"] for r in left) == ["a", "d"]

@@ -49,3 +49,9 @@ def test_account_windows_share_one_sort(spark, data_root):
     assert sum("Window [" in line for line in below) == 2
     assert sum("Sort [" in line for line in below) == 1
     assert "hashpartitioning(account_id" in below[-1] and "chunk" in below[-1]
+
+
+def test_cancellations_applied_again_change_nothing(spark, data_root):
+    folder = os.path.join(data_root, "odd")
+    first, again = (sorted(map(str, jobs.apply_cancellations(spark, folder).collect())) for _ in range(2))
+    assert first and first == again
