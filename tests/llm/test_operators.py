@@ -165,6 +165,31 @@ def test_target_like_documents_score_lower(spark, docs, empty):
     assert cross_entropy.score_documents(empty, target).count() == 0
 
 
+def test_losses_come_from_exact_pair_counts(spark):
+    rng = np.random.default_rng(5)
+    words = ["".join(rng.choice(list("abcdefghijklmnop"), 4)) for _ in range(3000)]
+    corpora = [[" ".join(rng.choice(words, 400)) for _ in range(n)] for n in (40, 60)]
+    target, docs = (spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3) for texts in corpora)
+    encode = cross_entropy.WordIds.load(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    size = len(encode.ends_word) + 1
+    ids = [[np.frombuffer(i, "<u4").tolist() for i in encode.texts(texts)] for texts in corpora]
+    totals = [sum(map(len, texts)) for texts in ids]
+    means = []
+    for texts, total in zip(ids, totals):
+        scale = totals[0] / total
+        single, before = Counter(t for i in texts for t in i), Counter(b for i in texts for b in [size - 1, *i[:-1]])
+        pairs = Counter(p for i in texts for p in zip([size - 1, *i], i))
+        chance = {t: (n * scale + 0.5) / (totals[0] + 0.5 * size) for t, n in single.items()}
+        unseen = 0.5 / (totals[0] + 0.5 * size)
+        means.append([
+            np.mean([-np.log((pairs[b, t] * scale + 50 * chance.get(t, unseen)) / (before[b] * scale + 50)) for b, t in zip([size - 1, *i], i)])
+            for i in ids[1]
+        ])
+    for row in cross_entropy.score_documents(docs, target).collect():
+        assert row["n_tokens"] == len(ids[1][row["doc_id"]])
+        assert [row["target_loss"], row["background_loss"]] == pytest.approx([m[row["doc_id"]] for m in means], rel=1e-6)
+
+
 def test_articles(spark):
     page = "<html><body><nav>menu</nav><div class='ad'>buy</div><article><h1>T {0}</h1>{1}</article><footer>&copy;</footer></body></html>"
     rows = [(i, "http://h.example/x", page.format(i, "<p>one &amp;\n two <b>x</b>" * (i + 1))) for i in range(5)]
