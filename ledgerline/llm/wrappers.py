@@ -51,8 +51,8 @@ ENDS_BEFORE = {
     "th": ("p", "td", "th"),
     "tr": ("p", "td", "th", "tr"),
 }
-#: Deeper elements are read as children of the element at this depth.
-MAX_DEPTH = 60
+#: Wrappers tell elements apart down to this depth; what lies deeper counts as text of the element there.
+WRAPPER_DEPTH = 60
 
 _MARKUP = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.DOTALL)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
@@ -113,7 +113,7 @@ def parse(page: str) -> Node:
             close = re.compile(rf"</{tag}\s*>", re.IGNORECASE).search(page, at)
             node.children.append(page[at : close.start() if close else n])
             at = close.end() if close else n
-        elif tag not in VOID and not token[3].endswith("/") and len(open_) < MAX_DEPTH:
+        elif tag not in VOID and not token[3].endswith("/"):
             open_.append(node)
     return root
 
@@ -123,15 +123,17 @@ def parse(page: str) -> Node:
 # most, constant], where the constant is None for a slot.
 
 
-def _generalise(node: Node) -> list:
+def _generalise(node: Node, depth: int = 1) -> list:
     """The wrapper of a single page's element: repeated children become one group."""
+    if depth == WRAPPER_DEPTH:
+        return [node.key, 1, 1, [[_TEXT, 1, 1, None]]]
     items: list[list] = []
     for child in node.children:
         if isinstance(child, str):
             text = " ".join(child.split())[:80]
             item = [_TEXT, 1, 1, text] if text else None
         else:
-            item = _generalise(child)
+            item = _generalise(child, depth + 1)
         if item:
             items.append(item)
     return [node.key, 1, 1, _fold(items)]
@@ -229,22 +231,23 @@ def extract(page: str | None, wrapper: str | None) -> str:
         starts = [c for node in starts for c in node.children if isinstance(c, Node) and c.key == key]
     blocks: list[list[str]] = [[]]
 
-    def read(node: Node) -> None:
-        tag = node.key.split(" ", 1)[0]
-        if _is_frame(node.key):
-            return
-        if tag == "br":
-            blocks[-1].append(" ")
-            return
-        if tag in BLOCKS:
-            blocks.append([])
-        for child in node.children:
-            if isinstance(child, str):
-                blocks[-1].append(child)
-            else:
-                read(child)
-        if tag in BLOCKS:
-            blocks.append([])
+    def read(start: Node) -> None:
+        # what is still to be read, the next last; None ends a block
+        todo: list[Node | str | None] = [start]
+        while todo:
+            item = todo.pop()
+            if item is None:
+                blocks.append([])
+            elif isinstance(item, str):
+                blocks[-1].append(item)
+            elif not _is_frame(item.key):
+                tag = item.key.split(" ", 1)[0]
+                if tag == "br":
+                    blocks[-1].append(" ")
+                elif tag in BLOCKS:
+                    blocks.append([])
+                    todo.append(None)
+                todo += reversed(item.children)
 
     # a page that doesn't follow its host's wrapper is read whole
     for start in starts or [root]:

@@ -198,6 +198,13 @@ def test_articles(spark):
     assert found == {i: "\n".join([f"T {i}"] + ["one & two x"] * (i + 1)) for i in range(5)} | {5: "alone", 6: "", 7: ""}
 
 
+def test_deeply_nested_elements_end_where_they_should():
+    deep = "<div>" * 2000 + "<nav>menu</nav>deep" + "</div>" * 2000
+    page = f"<body><div><article><p>first{deep}<p>last</article></div><footer>end</footer></body>"
+    wrapper = wrappers.json.dumps(wrappers.page_wrapper(page))
+    assert wrappers.extract(page, wrapper) == wrappers.extract(page, None) == "first\ndeep\nlast"
+
+
 def test_nearest_neighbours(spark):
     rng = np.random.default_rng(3)
     centers = rng.normal(size=(20, 16))
