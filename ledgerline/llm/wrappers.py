@@ -37,6 +37,8 @@ FRAME_NAMES = re.compile(
     r"cookies?|consent|notice|popup|modal|newsletter|subscribe|share|social|related|comments?|replies|respond|disqus)([\s_-]|$)",
     re.IGNORECASE,
 )
+#: Elements that say themselves that they hold the article.
+ARTICLE = ("article", "main")
 #: Elements that begin and end a block of text.
 BLOCKS = frozenset(
     "address article blockquote body caption center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 hgroup hr html li main ol p pre section summary table tbody td tfoot th thead tr ul".split()
@@ -193,28 +195,50 @@ def merge_wrappers(wrappers: Iterable[list]) -> list | None:
     return merged
 
 
-def _is_frame(key: str) -> bool:
-    tag, _, names = key.partition(" ")
-    return tag in FRAME or bool(names and tag not in ("html", "body") and FRAME_NAMES.search(names))
+def _named_frame(key: str) -> bool:
+    return bool(FRAME_NAMES.search(key.partition(" ")[2]))
+
+
+def _holds_article(node: Node) -> bool:
+    """Whether an ``article`` or ``main`` that isn't itself called a comment, advert or the like lies in an element."""
+    todo = [c for c in node.children if isinstance(c, Node)]
+    while todo:
+        item = todo.pop()
+        tag, *names = item.key.split(" ")
+        if tag in ARTICLE and not any(FRAME_NAMES.fullmatch(n) for n in names):
+            return True
+        if tag not in FRAME:
+            todo += [c for c in item.children if isinstance(c, Node)]
+    return False
+
+
+def _is_frame(node: Node) -> bool:
+    """Whether an element frames the article. Names don't make a frame of an article or of what lies around it."""
+    tag = node.key.split(" ", 1)[0]
+    if tag in FRAME:
+        return True
+    return tag not in ("html", "body", *ARTICLE) and _named_frame(node.key) and not _holds_article(node)
 
 
 def _mark_article(wrapper: list) -> list[str] | None:
-    """Keys on the way from the page to the element that holds the article.
+    """Keys on the way from the page to the ``article`` or ``main`` element.
 
-    The article is the ``article`` or ``main`` element with slots in it; else
-    the whole page without its frames is.
+    One in an element with a frame's name, such as a teaser in a sidebar, is
+    taken only where there is no other.
     """
 
-    def search(item: list, way: list[str]) -> list[str] | None:
-        if item[0] == _TEXT or _is_frame(item[0]):
+    def search(item: list, way: list[str], named: bool) -> list[str] | None:
+        tag = item[0].split(" ", 1)[0]
+        if item[0] == _TEXT or tag in FRAME:
             return None
         way = [*way, item[0]]
-        tag = item[0].split(" ", 1)[0]
-        if tag == "article" or "main" in item[0].split():
+        if tag in ARTICLE or "main" in item[0].split():
             return way
-        return next((found for child in item[3] if (found := search(child, way))), None)
+        if not named and tag not in ("html", "body") and _named_frame(item[0]):
+            return None
+        return next((found for child in item[3] if (found := search(child, way, named))), None)
 
-    return search(wrapper, [])
+    return search(wrapper, [], False) or search(wrapper, [], True)
 
 
 @lru_cache(maxsize=256)
@@ -240,7 +264,7 @@ def extract(page: str | None, wrapper: str | None) -> str:
                 blocks.append([])
             elif isinstance(item, str):
                 blocks[-1].append(item)
-            elif not _is_frame(item.key):
+            elif item is start or not _is_frame(item):
                 tag = item.key.split(" ", 1)[0]
                 if tag == "br":
                     blocks[-1].append(" ")

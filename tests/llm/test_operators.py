@@ -198,6 +198,20 @@ def test_articles(spark):
     assert found == {i: "\n".join([f"T {i}"] + ["one & two x"] * (i + 1)) for i in range(5)} | {5: "alone", 6: "", 7: ""}
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<body><article class='post comments-open'><p>text</article></body>",
+        "<body><main class=no-sidebar><div class='with-sidebar'><article><p>text</article></div><div id=comments><article class=comment>me</article></div></main>",
+        "<body class=has-sidebar><div class=no-sidebar><article><p>text</article></div><div class=ad>buy</div></body>",
+        "<body><div class=sidebar><article>teaser</article></div><article class=no-comments>text</article></body>",
+    ],
+)
+def test_names_do_not_make_a_frame_of_the_article(page):
+    wrapper = wrappers.json.dumps(wrappers.page_wrapper(page))
+    assert wrappers.extract(page, wrapper) == "text"
+
+
 def test_deeply_nested_elements_end_where_they_should():
     deep = "<div>" * 2000 + "<nav>menu</nav>deep" + "</div>" * 2000
     page = f"<body><div><article><p>first{deep}<p>last</article></div><footer>end</footer></body>"
