@@ -12,8 +12,10 @@ from __future__ import annotations
 import html
 import json
 import re
-from collections.abc import Iterable, Iterator
+from collections import Counter
+from collections.abc import Iterable, Iterator, Set
 from functools import lru_cache, partial
+from hashlib import blake2b
 
 import pandas as pd
 import pyarrow as pa
@@ -56,6 +58,11 @@ ENDS_BEFORE = {
 #: Wrappers tell elements apart down to this depth; what lies deeper counts as text of the element there.
 WRAPPER_DEPTH = 60
 
+#: What recurs on over half of a host's pages, and on so many at least, belongs to its template.
+TEMPLATE_PAGES = 3
+#: Different features of pages that a task counts before it passes them on.
+COUNTED_TOGETHER = 200_000
+
 _MARKUP = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.DOTALL)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 _TEXT = "#text"
@@ -120,25 +127,49 @@ def parse(page: str) -> Node:
     return root
 
 
+@lru_cache(maxsize=10_000)
+def _digest(feature: str) -> int:
+    return int.from_bytes(blake2b(feature.encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
+
+
+def page_features(page: str | None) -> set[int]:
+    """Digests of the names (classes, ids and roles) on a page."""
+    found, todo = set(), [parse(page or "")]
+    while todo:
+        node = todo.pop()
+        found.update(node.key.split(" ")[1:])
+        todo += [c for c in node.children if isinstance(c, Node)]
+    return {_digest(f"name {name}") for name in found}
+
+
+def _template_key(key: str, template: Set[int] | None) -> str:
+    """An element's tag with those of its names that belong to the host's template (all, if that isn't known)."""
+    if template is None or " " not in key:
+        return key
+    tag, *names = key.split(" ")
+    return " ".join([tag, *(n for n in names if _digest(f"name {n}") in template)])
+
+
 # A wrapper is a nested list: [key, least, most, children]. ``least`` is 0 for an
 # optional element and ``most`` is 2 for a repeated group. A text is [_TEXT, least,
 # most, constant], where the constant is None for a slot.
 
 
-def _generalise(node: Node, depth: int = 1) -> list:
+def _generalise(node: Node, template: Set[int] | None, depth: int = 1) -> list:
     """The wrapper of a single page's element: repeated children become one group."""
+    key = _template_key(node.key, template)
     if depth == WRAPPER_DEPTH:
-        return [node.key, 1, 1, [[_TEXT, 1, 1, None]]]
+        return [key, 1, 1, [[_TEXT, 1, 1, None]]]
     items: list[list] = []
     for child in node.children:
         if isinstance(child, str):
             text = " ".join(child.split())[:80]
             item = [_TEXT, 1, 1, text] if text else None
         else:
-            item = _generalise(child, depth + 1)
+            item = _generalise(child, template, depth + 1)
         if item:
             items.append(item)
-    return [node.key, 1, 1, _fold(items)]
+    return [key, 1, 1, _fold(items)]
 
 
 def _fold(items: list[list]) -> list[list]:
@@ -182,9 +213,13 @@ def _align(a: list, b: list) -> list:
     return [a[0], least, most, _fold(out)]
 
 
-def page_wrapper(page: str | None) -> list:
-    """The wrapper of one page alone; every text is a constant."""
-    return _generalise(parse(page or ""))
+def page_wrapper(page: str | None, template: Set[int] | None = None) -> list:
+    """The wrapper of one page alone; every text is a constant.
+
+    Elements are told apart by their tags and by names of the host's
+    ``template``, so names that only one page has don't add to the wrapper.
+    """
+    return _generalise(parse(page or ""), template)
 
 
 def merge_wrappers(wrappers: Iterable[list]) -> list | None:
@@ -246,13 +281,13 @@ def _article_way(wrapper: str) -> tuple[str, ...]:
     return tuple(_mark_article(json.loads(wrapper)) or ())
 
 
-def extract(page: str | None, wrapper: str | None) -> str:
+def extract(page: str | None, wrapper: str | None, template: Set[int] | None = None) -> str:
     """The article's blocks, one to a line."""
     root = parse(page or "")
     way = _article_way(wrapper) if wrapper else ()
     starts = [root]
     for key in way[1:]:
-        starts = [c for node in starts for c in node.children if isinstance(c, Node) and c.key == key]
+        starts = [c for node in starts for c in node.children if isinstance(c, Node) and _template_key(c.key, template) == key]
     blocks: list[list[str]] = [[]]
 
     def read(start: Node) -> None:
@@ -280,8 +315,32 @@ def extract(page: str | None, wrapper: str | None) -> str:
     return "\n".join(line for line in lines if line)
 
 
+def host_templates(pages: DataFrame) -> DataFrame:
+    """``host`` and ``template``, the features that recur on most of a host's pages, for ``pages`` (``host``, ``html``)."""
+
+    def rows(counts: Counter) -> pa.RecordBatch:
+        hosts, features = zip(*counts) if counts else ((), ())
+        columns = [pa.array(hosts, pa.string()), pa.array(features, pa.int64()), pa.array(counts.values(), pa.int64())]
+        return pa.RecordBatch.from_arrays(columns, ["host", "feature", "n"])
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts: Counter = Counter()
+        for batch in small_batches(batches):
+            for host, page in zip(batch["host"].to_pylist(), batch["html"].to_pylist()):
+                counts.update((host, feature) for feature in page_features(page))
+            if len(counts) > COUNTED_TOGETHER:
+                yield rows(counts)
+                counts = Counter()
+        yield rows(counts)
+
+    counted = pages.select("host", "html").mapInArrow(run, "host string, feature long, n long").groupBy("host", "feature").agg(F.sum("n").alias("n"))
+    sizes = pages.groupBy(F.col("host").alias("sized_host")).agg(F.count(F.lit(1)).alias("n_pages"))
+    recurring = counted.filter(F.col("n") >= TEMPLATE_PAGES).join(sizes, F.col("host") == F.col("sized_host")).filter("2 * n > n_pages")
+    return recurring.groupBy("host").agg(F.sort_array(F.collect_list("feature")).alias("template"))
+
+
 def host_wrappers(pages: DataFrame) -> DataFrame:
-    """``host`` and ``wrapper`` (JSON) for all ``pages`` (``host``, ``html``).
+    """``host`` and ``wrapper`` (JSON) for all ``pages`` (``host``, ``html``, ``template``).
 
     Each task aligns its pages host by host and passes on one wrapper for each
     host, so a large host's pages never meet in one task.
@@ -291,8 +350,8 @@ def host_wrappers(pages: DataFrame) -> DataFrame:
     def within_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: dict[str, list] = {}
         for batch in small_batches(batches):
-            for host, page in zip(batch["host"].to_pylist(), batch["html"].to_pylist()):
-                wrapper = page_wrapper(page)
+            for host, page, template in zip(*(batch[c].to_pylist() for c in ("host", "html", "template"))):
+                wrapper = page_wrapper(page, frozenset(template or ()))
                 found[host] = _align(found[host], wrapper) if host in found else wrapper
         yield pa.RecordBatch.from_arrays(
             [pa.array(list(found), pa.string()), pa.array(map(dump, found.values()), pa.string())], ["host", "wrapper"]
@@ -303,7 +362,7 @@ def host_wrappers(pages: DataFrame) -> DataFrame:
         return pd.DataFrame({"host": group["host"].iloc[:1], "wrapper": [dump(merged)]})
 
     known = pages.filter("host IS NOT NULL AND html IS NOT NULL")
-    return known.mapInArrow(within_task, "host string, wrapper string").groupBy("host").applyInPandas(
+    return known.select("host", "html", "template").mapInArrow(within_task, "host string, wrapper string").groupBy("host").applyInPandas(
         across_tasks, "host string, wrapper string"
     )
 
@@ -322,11 +381,15 @@ def extract_articles(
     host = F.lower(F.regexp_extract(F.col("url").cast("string"), r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1))
     named = own_columns(pages, page_id=id_column, url=url_column, html=html_column)
     named = named.withColumn("host", F.when(host != "", host))
+    templates = materialize(host_templates(named.filter("host IS NOT NULL AND html IS NOT NULL")), "templates")
+    templates = templates.withColumnRenamed("host", "template_host")
+    named = named.join(templates, named["host"] == templates["template_host"], "left")
     wrappers = materialize(host_wrappers(named), "wrappers").withColumnRenamed("host", "wrapped_host")
     joined = named.join(wrappers, named["host"] == wrappers["wrapped_host"], "left")
 
-    def read(column: pa.Array, wrapper: pa.Array) -> pa.Array:
-        return pa.array([extract(p.as_py(), w.as_py()) for p, w in zip(column, wrapper)], pa.string())
+    def read(column: pa.Array, wrapper: pa.Array, template: pa.Array) -> pa.Array:
+        rows = zip(column, wrapper, template)
+        return pa.array([extract(p.as_py(), w.as_py(), frozenset(t.as_py() or ())) for p, w, t in rows], pa.string())
 
-    read.__annotations__ = {"column": pa.Array, "wrapper": pa.Array, "return": pa.Array}
-    return joined.select("page_id", "url", F.arrow_udf(read, "string")("html", "wrapper").alias("text"))
+    read.__annotations__ = {"column": pa.Array, "wrapper": pa.Array, "template": pa.Array, "return": pa.Array}
+    return joined.select("page_id", "url", F.arrow_udf(read, "string")("html", "wrapper", "template").alias("text"))

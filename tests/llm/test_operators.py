@@ -212,6 +212,16 @@ def test_names_do_not_make_a_frame_of_the_article(page):
     assert wrappers.extract(page, wrapper) == "text"
 
 
+def test_wrappers_do_not_grow_with_names_of_single_pages(spark):
+    page = "<body><div class=top>Site</div><article id=post-{0} class='post tag-{0}'><h1>T{0}</h1><p>text {0}</article></body>"
+    table = spark.createDataFrame([(i, "http://h.example/x", page.format(i)) for i in range(60)], "page_id long, url string, html string")
+    pages = table.withColumn("host", wrappers.F.lit("h.example"))
+    template = wrappers.host_templates(pages).first()["template"]
+    few, all_ = (wrappers.host_wrappers(pages.limit(n).withColumn("template", wrappers.F.lit(template))).first()["wrapper"] for n in (5, 60))
+    assert len(all_) < len(few) + 50 and "post-" not in all_
+    assert {r["page_id"]: r["text"] for r in wrappers.extract_articles(table).collect()} == {i: f"T{i}\ntext {i}" for i in range(60)}
+
+
 def test_deeply_nested_elements_end_where_they_should():
     deep = "<div>" * 2000 + "<nav>menu</nav>deep" + "</div>" * 2000
     page = f"<body><div><article><p>first{deep}<p>last</article></div><footer>end</footer></body>"
