@@ -3,8 +3,9 @@
 Pages of one host come from few templates. Aligning their token streams gives
 a wrapper: a union-free regular expression of tags in which text that differs
 is a slot, elements that some pages lack are optional, and elements that follow
-each other with the same tag are one repeated group. The wrapper tells which
-elements frame the article; reading a page along it gives the article's blocks.
+each other with the same tag are one repeated group. The article is the element
+that says so by its tag, or else the one that holds the slots; reading a page
+from there, without frames and text that most pages share, gives its blocks.
 """
 
 from __future__ import annotations
@@ -41,6 +42,8 @@ FRAME_NAMES = re.compile(
 )
 #: Elements that say themselves that they hold the article.
 ARTICLE = ("article", "main")
+#: Other elements that may hold a whole article.
+AROUND = ("html", "body", "div", "section", "table", "tbody", "tr", "td")
 #: Elements that begin and end a block of text.
 BLOCKS = frozenset(
     "address article blockquote body caption center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 hgroup hr html li main ol p pre section summary table tbody td tfoot th thead tr ul".split()
@@ -132,14 +135,39 @@ def _digest(feature: str) -> int:
     return int.from_bytes(blake2b(feature.encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
 
 
+def _text_digest(tag: str, text: str) -> int:
+    """A digest of a text with the tag of the element around it; the same for any white space."""
+    return _digest(f"text {tag} {' '.join(text.split())}")
+
+
 def page_features(page: str | None) -> set[int]:
-    """Digests of the names (classes, ids and roles) on a page."""
-    found, todo = set(), [parse(page or "")]
+    """Digests of the names (classes, ids and roles) and of the texts on a page, and one that all pages have."""
+    found, todo = {_digest("page")}, [parse(page or "")]
     while todo:
         node = todo.pop()
-        found.update(node.key.split(" ")[1:])
-        todo += [c for c in node.children if isinstance(c, Node)]
-    return {_digest(f"name {name}") for name in found}
+        tag, *names = node.key.split(" ")
+        found.update(_digest(f"name {name}") for name in names)
+        if tag in FRAME:
+            continue
+        for child in node.children:
+            if isinstance(child, Node):
+                todo.append(child)
+            elif not child.isspace():
+                found.add(_text_digest(tag, child))
+    return found
+
+
+def _varying(node: Node, template: Set[int] | None) -> int:
+    """Characters in an element, without frames, that aren't the same on most of the host's pages."""
+    size, todo = 0, [node]
+    while todo:
+        item = todo.pop()
+        tag = item.key.split(" ", 1)[0]
+        if tag not in FRAME:
+            todo += [c for c in item.children if isinstance(c, Node)]
+            texts = [c for c in item.children if isinstance(c, str) and not c.isspace()]
+            size += sum(len(t) for t in texts if template is None or _text_digest(tag, t) not in template)
+    return size
 
 
 def _template_key(key: str, template: Set[int] | None) -> str:
@@ -152,19 +180,21 @@ def _template_key(key: str, template: Set[int] | None) -> str:
 
 # A wrapper is a nested list: [key, least, most, children]. ``least`` is 0 for an
 # optional element and ``most`` is 2 for a repeated group. A text is [_TEXT, least,
-# most, constant], where the constant is None for a slot.
+# most, characters], where a slot has the characters that it held on all pages, and
+# text that most pages share has 0.
 
 
 def _generalise(node: Node, template: Set[int] | None, depth: int = 1) -> list:
     """The wrapper of a single page's element: repeated children become one group."""
     key = _template_key(node.key, template)
     if depth == WRAPPER_DEPTH:
-        return [key, 1, 1, [[_TEXT, 1, 1, None]]]
+        return [key, 1, 1, [[_TEXT, 1, 1, _varying(node, template)]]]
+    tag = key.split(" ", 1)[0]
     items: list[list] = []
     for child in node.children:
         if isinstance(child, str):
-            text = " ".join(child.split())[:80]
-            item = [_TEXT, 1, 1, text] if text else None
+            same = template is not None and tag not in FRAME and _text_digest(tag, child) in template
+            item = None if child.isspace() else [_TEXT, 1, 1, 0 if same else len(child)]
         else:
             item = _generalise(child, template, depth + 1)
         if item:
@@ -193,7 +223,7 @@ def _align(a: list, b: list) -> list:
     """The wrapper that covers two wrappers with the same key."""
     least, most = min(a[1], b[1]), max(a[2], b[2])
     if a[0] == _TEXT:
-        return [_TEXT, least, most, a[3] if a[3] == b[3] else None]
+        return [_TEXT, least, most, a[3] + b[3]]
     left, right, out = a[3], b[3], []
     i = j = 0
     while i < len(left) or j < len(right):
@@ -214,10 +244,9 @@ def _align(a: list, b: list) -> list:
 
 
 def page_wrapper(page: str | None, template: Set[int] | None = None) -> list:
-    """The wrapper of one page alone; every text is a constant.
+    """The wrapper of one page alone; texts outside the host's ``template`` are slots.
 
-    Elements are told apart by their tags and by names of the host's
-    ``template``, so names that only one page has don't add to the wrapper.
+    Elements are told apart by their tags and by names of the template, so names that only one page has don't add to the wrapper.
     """
     return _generalise(parse(page or ""), template)
 
@@ -247,12 +276,47 @@ def _holds_article(node: Node) -> bool:
     return False
 
 
-def _is_frame(node: Node) -> bool:
-    """Whether an element frames the article. Names don't make a frame of an article or of what lies around it."""
+def _is_frame(node: Node, page: Node, kept: Set[str], template: Set[int] | None) -> bool:
+    """Whether an element of a page frames the article.
+
+    Names don't make a frame of an article, of what lies around it, or of the
+    elements that are ``kept`` because they hold most of the host's slots.
+    Where the wrapper doesn't know the name, the page's own text decides.
+    """
     tag = node.key.split(" ", 1)[0]
     if tag in FRAME:
         return True
-    return tag not in ("html", "body", *ARTICLE) and _named_frame(node.key) and not _holds_article(node)
+    if tag in ("html", "body", *ARTICLE) or not _named_frame(node.key):
+        return False
+    if _holds_article(node):
+        return False
+    known = _template_key(node.key, template)
+    return known not in kept if _named_frame(known) else 2 * _varying(node, template) <= _varying(page, template)
+
+
+def _slots(item: list) -> int:
+    """Characters that the slots of a wrapper's element held, without frames."""
+    if item[0] == _TEXT:
+        return item[3]
+    return 0 if item[0].split(" ", 1)[0] in FRAME else sum(map(_slots, item[3]))
+
+
+def _mark_slots(wrapper: list) -> tuple[list[str], list[str]]:
+    """Keys on the way to the smallest element that holds all slots outside of
+    frames, and keys of all elements with a frame's name that hold over half of them."""
+    way, kept, item, total, narrow = [wrapper[0]], [], wrapper, _slots(wrapper), True
+    while True:
+        most = max(item[3], key=_slots, default=None)
+        if most is None or most[0] == _TEXT or 2 * _slots(most) <= total:
+            return way, kept
+        if _named_frame(most[0]):
+            kept.append(most[0])
+        others = [c for c in item[3] if c is not most and _slots(c) and (c[0] == _TEXT or not _named_frame(c[0]))]
+        # a repeated group or a block of text isn't an element around the article
+        narrow = narrow and not others and most[2] == 1 and most[0].split(" ", 1)[0] in AROUND
+        if narrow:
+            way.append(most[0])
+        item = most
 
 
 def _mark_article(wrapper: list) -> list[str] | None:
@@ -277,41 +341,54 @@ def _mark_article(wrapper: list) -> list[str] | None:
 
 
 @lru_cache(maxsize=256)
-def _article_way(wrapper: str) -> tuple[str, ...]:
-    return tuple(_mark_article(json.loads(wrapper)) or ())
+def _article_way(wrapper: str) -> tuple[tuple[str, ...], frozenset[str], bool]:
+    """The way to the article, named elements to keep, and whether the article has a tag of its own."""
+    read = json.loads(wrapper)
+    marked = _mark_article(read)
+    way, kept = _mark_slots(read)
+    return tuple(marked or way), frozenset(kept), marked is not None
 
 
 def extract(page: str | None, wrapper: str | None, template: Set[int] | None = None) -> str:
-    """The article's blocks, one to a line."""
+    """The article's blocks, one to a line.
+
+    Where no tag tells the article, blocks that are the same on most of the
+    host's pages (``template``) are left out, unless the page has no others.
+    """
     root = parse(page or "")
-    way = _article_way(wrapper) if wrapper else ()
+    way, kept, tagged = _article_way(wrapper) if wrapper else ((), frozenset(), False)
     starts = [root]
     for key in way[1:]:
         starts = [c for node in starts for c in node.children if isinstance(c, Node) and _template_key(c.key, template) == key]
+    shared = frozenset() if tagged and starts else template or frozenset()
+    # numbers of the blocks with text of the page's own
+    own: set[int] = set()
     blocks: list[list[str]] = [[]]
 
     def read(start: Node) -> None:
         # what is still to be read, the next last; None ends a block
-        todo: list[Node | str | None] = [start]
+        todo: list[Node | tuple[str, str] | None] = [start]
         while todo:
             item = todo.pop()
             if item is None:
                 blocks.append([])
-            elif isinstance(item, str):
-                blocks[-1].append(item)
-            elif item is start or not _is_frame(item):
+            elif isinstance(item, tuple):
+                blocks[-1].append(item[1])
+                if not item[1].isspace() and not (shared and _text_digest(*item) in shared):
+                    own.add(len(blocks) - 1)
+            elif item is start or not _is_frame(item, root, kept, template):
                 tag = item.key.split(" ", 1)[0]
                 if tag == "br":
                     blocks[-1].append(" ")
                 elif tag in BLOCKS:
                     blocks.append([])
                     todo.append(None)
-                todo += reversed(item.children)
+                todo += [(tag, c) if isinstance(c, str) else c for c in reversed(item.children)]
 
     # a page that doesn't follow its host's wrapper is read whole
     for start in starts or [root]:
         read(start)
-    lines = (" ".join(html.unescape("".join(b)).split()) for b in blocks)
+    lines = (" ".join(html.unescape("".join(b)).split()) for i, b in enumerate(blocks) if i in own or not own)
     return "\n".join(line for line in lines if line)
 
 
@@ -351,7 +428,7 @@ def host_wrappers(pages: DataFrame) -> DataFrame:
         found: dict[str, list] = {}
         for batch in small_batches(batches):
             for host, page, template in zip(*(batch[c].to_pylist() for c in ("host", "html", "template"))):
-                wrapper = page_wrapper(page, frozenset(template or ()))
+                wrapper = page_wrapper(page, None if template is None else frozenset(template))
                 found[host] = _align(found[host], wrapper) if host in found else wrapper
         yield pa.RecordBatch.from_arrays(
             [pa.array(list(found), pa.string()), pa.array(map(dump, found.values()), pa.string())], ["host", "wrapper"]
@@ -389,7 +466,7 @@ def extract_articles(
 
     def read(column: pa.Array, wrapper: pa.Array, template: pa.Array) -> pa.Array:
         rows = zip(column, wrapper, template)
-        return pa.array([extract(p.as_py(), w.as_py(), frozenset(t.as_py() or ())) for p, w, t in rows], pa.string())
+        return pa.array([extract(p.as_py(), w.as_py(), frozenset(t.as_py()) if t.is_valid else None) for p, w, t in rows], pa.string())
 
     read.__annotations__ = {"column": pa.Array, "wrapper": pa.Array, "template": pa.Array, "return": pa.Array}
     return joined.select("page_id", "url", F.arrow_udf(read, "string")("html", "wrapper", "template").alias("text"))

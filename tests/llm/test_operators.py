@@ -222,6 +222,17 @@ def test_wrappers_do_not_grow_with_names_of_single_pages(spark):
     assert {r["page_id"]: r["text"] for r in wrappers.extract_articles(table).collect()} == {i: f"T{i}\ntext {i}" for i in range(60)}
 
 
+def test_plain_layouts_lose_what_their_pages_share(spark):
+    page = (
+        "<body><div class=x><a href=/>Home</a> <a href=/a>About us</a></div><div class='text no-sidebar'><div>Title {0}</div>"
+        "<p>Story {0} at <a href=/>Home</a></p><p>And there is more of {0}</p></div><div>All rights reserved</div></body>"
+    )
+    rows = [(i, "http://h.example/x", page.format(i)) for i in range(8)] + [(9, "http://one.example/", page.format(9))]
+    found = {r["page_id"]: r["text"] for r in wrappers.extract_articles(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found.pop(9) == "Home About us\nTitle 9\nStory 9 at Home\nAnd there is more of 9\nAll rights reserved"
+    assert found == {i: f"Title {i}\nStory {i} at Home\nAnd there is more of {i}" for i in range(8)}
+
+
 def test_deeply_nested_elements_end_where_they_should():
     deep = "<div>" * 2000 + "<nav>menu</nav>deep" + "</div>" * 2000
     page = f"<body><div><article><p>first{deep}<p>last</article></div><footer>end</footer></body>"
