@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from functools import lru_cache
 from zlib import crc32
 
 import numpy as np
@@ -30,18 +31,20 @@ MIN_VALUE, MIN_ACCESS, MIN_HEX = 8, 16, 32
 
 #: Texts that the tagger is trained on, at most: half with a credential word or access key, half with digits.
 TRAINING_TEXTS = 3_000
-#: A token that may be a secret has at least so many characters and a digit.
-MIN_TOKEN = 12
-#: Tokens before and after such a token that are tagged with it.
-BEFORE, AFTER = 3, 1
+#: Texts are tagged in blocks of so many tokens, each read with so many tokens before and after it.
+BLOCK, OVERLAP = 192, 32
+#: Blocks that one training step reads.
+TRAINED_TOGETHER = 300
+#: Different words whose features are kept at a time.
+KEPT_WORDS = 100_000
 OUTSIDE, BEGIN, INSIDE = 0, 1, 2
 FEATURES = 1 << 12
-PER_TOKEN = 10
 
 _CREDENTIAL_WORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
 _TOKEN = re.compile(r"[A-Za-z0-9+/_.=-]+|[^\sA-Za-z0-9+/_.=-]")
-_DIGIT = re.compile(r"[0-9]")
-_WORD_CHARACTERS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_.=-")
+_HEX_DIGITS = frozenset("0123456789abcdef")
+#: Checksums of what a word's start is added to in the features of the words around it.
+_GIVEN = (crc32(b"before "), crc32(b"before that "), crc32(b"after "))
 _HEX_MAP = bytes(49 if chr(b) in "0123456789abcdef" else 32 for b in range(256))
 
 SPAN = "struct<kind: string, start: long, end: long, value_start: long>"
@@ -73,54 +76,55 @@ def _shape(token: str) -> str:
     return out[:6]
 
 
-def _stretches(text: str) -> list[list[tuple[int, int]]]:
-    """Token spans around every token that may be a secret; near ones together.
+@lru_cache(maxsize=10_000)
+def _own_features(shape: str, bits: int, digits: int, different: int, is_hex: bool, is_long: bool) -> tuple[int, ...]:
+    named = (
+        f"shape {shape}",
+        f"length {bits}",
+        f"digits {digits} {bits}",
+        f"different {different}",
+        f"hex {is_hex} {is_long}",
+        "always",
+        f"text code {bits}",
+        f"text prose {bits}",
+    )
+    return tuple(crc32(f.encode("utf-8", "replace")) % FEATURES for f in named)
+
+
+class _Words(dict):
+    """Numbers of words. ``rows`` has each word's features: six of its own, one
+    for each kind of text, and those it gives to the word after it, the second
+    after it and the one before it."""
+
+    def __init__(self) -> None:
+        self.rows: list[list[int]] = []
+        self[""]
+
+    def __missing__(self, w: str) -> int:
+        size, low = max(len(w), 1), w.lower()
+        letters = w.isalpha()
+        digits = 0 if letters else sum(c.isdigit() for c in w)
+        shape = "a" if letters and w.islower() else _shape(w)
+        own = _own_features(shape, size.bit_length(), 4 * digits // size, 8 * len(set(w)) // size, _HEX_DIGITS.issuperset(low), size >= 16)
+        start = low[:12].encode("utf-8", "replace")
+        self.rows.append([*own, *(crc32(start, given) % FEATURES for given in _GIVEN)])
+        self[w] = len(self)
+        return self[w]
+
+    def number(self, text: str) -> np.ndarray:
+        """The text's words, between two empty ones and another."""
+        return np.array([0, 0, *map(self.__getitem__, _TOKEN.findall(text)), 0])
 
-    All other tokens are outside.
-    """
-    stretches, at, n = [], 0, len(text)
-    while digit := _DIGIT.search(text, at):
-        a = digit.start()
-        b = digit.end()
-        while a > 0 and text[a - 1] in _WORD_CHARACTERS:
-            a -= 1
-        while b < n and text[b] in _WORD_CHARACTERS:
-            b += 1
-        at = b
-        if b - a < MIN_TOKEN:
-            continue
-        head = max(0, a - 60)
-        before = [m.span() for m in _TOKEN.finditer(text, head, a)][-BEFORE:]
-        after = [m.span() for m in _TOKEN.finditer(text, b, min(n, b + 30))][:AFTER]
-        here = [*before, (a, b), *after]
-        if stretches and stretches[-1][-1][1] > here[0][0]:
-            last = stretches[-1][-1][1]
-            stretches[-1] += [s for s in here if s[0] >= last]
-        else:
-            stretches.append(here)
-    return stretches
-
-
-def _features(text: str, stretch: list[tuple[int, int]], kind_of_text: str) -> list[list[int]]:
-    words = [text[a:b] for a, b in stretch]
-    low = ["", "", *[w.lower()[:12] for w in words], ""]
-    rows = []
-    for i, w in enumerate(words):
-        digits = sum(c.isdigit() for c in w)
-        named = (
-            "shape " + _shape(w),
-            f"length {len(w).bit_length()}",
-            f"digits {4 * digits // len(w)} {len(w).bit_length()}",
-            f"different {8 * len(set(w)) // len(w)}",
-            f"hex {set(w.lower()) <= set('0123456789abcdef')} {len(w) >= 16}",
-            "before " + low[i + 1],
-            "before that " + low[i],
-            "after " + low[i + 3],
-            f"text {kind_of_text} {len(w).bit_length()}",
-            "always",
-        )
-        rows.append([crc32(f.encode()) % FEATURES for f in named])
-    return rows
+
+_words = _Words()
+
+
+def _known_words() -> _Words:
+    """The process' words, begun anew when there are too many."""
+    global _words
+    if len(_words) > KEPT_WORDS:
+        _words = _Words()
+    return _words
 
 
 def _kind_of_text(text: str) -> str:
@@ -128,14 +132,6 @@ def _kind_of_text(text: str) -> str:
     return "code" if ";\n" in text or "{\n" in text else "prose"
 
 
-def _padded(stretches: list[list[list[int]]]) -> tuple[np.ndarray, np.ndarray]:
-    lengths = np.array([len(s) for s in stretches])
-    idx = np.zeros((len(stretches), lengths.max(), PER_TOKEN), np.int64)
-    for i, s in enumerate(stretches):
-        idx[i, : len(s)] = s
-    return idx, lengths
-
-
 @dataclass
 class Tagger:
     """Weights of a linear-chain conditional random field over three tags."""
@@ -143,76 +139,122 @@ class Tagger:
     emission: np.ndarray
     transition: np.ndarray
 
-    def decode(self, idx: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """The likeliest tags (Viterbi) of padded stretches that begin after an outside token."""
-        scores = self.emission[idx].sum(axis=2)
-        best = self.transition[OUTSIDE] + scores[:, 0]
-        back = np.zeros(scores.shape, np.int64)
-        for t in range(1, scores.shape[1]):
-            paths = best[:, :, None] + self.transition
-            back[:, t] = paths.argmax(axis=1)
-            best = np.where((t < lengths)[:, None], paths.max(axis=1) + scores[:, t], best)
-        tags = np.zeros(scores.shape[:2], np.int64)
-        state = best.argmax(axis=1)
-        for t in range(scores.shape[1] - 1, -1, -1):
-            tags[:, t] = np.where(t < lengths, state, OUTSIDE)
-            if t:
-                state = np.where(t < lengths, back[np.arange(len(state)), t, state], state)
+    def decode(self, scores: np.ndarray, lengths: np.ndarray, first: np.ndarray) -> np.ndarray:
+        """The likeliest tags (Viterbi) of padded blocks (token, block, tag).
+
+        The ``first`` block of a text begins after an outside token, others after any.
+        """
+        scores = np.ascontiguousarray(scores.transpose(0, 2, 1))
+        best = scores[0] + np.where(first, self.transition[OUTSIDE][:, None], 0)
+        back = np.zeros(scores.shape, np.int8)
+        steps, shortest = self.transition[:, :, None], lengths.min()
+        for t in range(1, len(scores)):
+            outside, begin, inside = best[:, None] + steps
+            most = np.maximum(outside, begin)
+            back[t] = np.where(inside > most, INSIDE, begin > outside)
+            ahead = np.maximum(most, inside) + scores[t]
+            best = ahead if t < shortest else np.where(t < lengths, ahead, best)
+        tags = np.zeros((len(scores), len(lengths)), np.int8)
+        state, each = best.argmax(axis=0), np.arange(len(lengths))
+        for t in range(len(scores) - 1, -1, -1):
+            tags[t] = np.where(t < lengths, state, OUTSIDE)
+            state = np.where(t < lengths, back[t, state, each], state)
         return tags
 
+    def tags(self, texts: list[str]) -> list[np.ndarray]:
+        """A tag for every token of each text."""
+        words = _known_words()
+        numbers = [words.number(t) for t in texts]
+        rows = self.emission[np.array(words.rows)]
+        own = rows[:, :6].sum(axis=1)
+        in_kind = {"code": own + rows[:, 6], "prose": own + rows[:, 7]}
+        scores, blocks, at = [], [], 0
+        for i, (text, n) in enumerate(zip(texts, numbers)):
+            size = len(n) - 3
+            scores.append(in_kind[_kind_of_text(text)][n[2:-1]] + rows[n[1:-2], 8] + rows[n[:-3], 9] + rows[n[3:], 10])
+            for start in range(0, size, BLOCK):
+                a, b = max(0, start - OVERLAP), min(size, start + BLOCK + OVERLAP)
+                blocks.append((at + a, b - a, a == 0, at + start, min(BLOCK, size - start), start - a))
+            at += size
+        flat = np.zeros(at, np.int8)
+        if blocks:
+            all_scores = np.concatenate(scores)
+            # blocks of about the same length together, so that little is padded
+            blocks.sort(key=lambda b: b[1])
+            for k in range(0, len(blocks), 500):
+                some = blocks[k : k + 500]
+                begin, lengths, first = (np.array(c) for c in list(zip(*some))[:3])
+                places = np.minimum(begin + np.arange(lengths.max())[:, None], at - 1)
+                found = self.decode(all_scores[places], lengths, first)
+                for j in np.flatnonzero(found.any(axis=0)):
+                    _, _, _, to, n, skip = some[j]
+                    flat[to : to + n] = found[skip : skip + n, j]
+        return np.split(flat, np.cumsum([len(n) - 3 for n in numbers])[:-1])
+
     def spans(self, texts: list[str]) -> list[list[tuple[int, int]]]:
         """Character spans tagged as secrets in each text."""
         out: list[list[tuple[int, int]]] = [[] for _ in texts]
-        places, rows = [], []
-        for i, text in enumerate(texts):
-            for stretch in _stretches(text):
-                places.append((i, stretch))
-                rows.append(_features(text, stretch, _kind_of_text(text)))
-        # stretches of about the same length together, so that little is padded
-        order = sorted(range(len(rows)), key=lambda i: len(rows[i]))
-        for at in range(0, len(order), 256):
-            some = order[at : at + 256]
-            tags = self.decode(*_padded([rows[i] for i in some]))
-            for i, row in zip(some, tags):
-                text, stretch = places[i]
-                for (a, b), tag in zip(stretch, row):
-                    if tag == INSIDE and out[text] and out[text][-1][1] <= a:
-                        out[text][-1] = (out[text][-1][0], b)
-                    elif tag != OUTSIDE:
-                        out[text].append((a, b))
+        for found, text, tags in zip(out, texts, self.tags(texts) if texts else []):
+            if not tags.any():
+                continue
+            for token, tag in zip(_TOKEN.finditer(text), tags.tolist()):
+                if tag == INSIDE and found:
+                    found[-1] = (found[-1][0], token.end())
+                elif tag != OUTSIDE:
+                    found.append(token.span())
         return out
 
 
-def train(texts: list[str], steps: int = 60, rate: float = 0.3, decay: float = 1e-4) -> Tagger:
-    """Fit a tagger to the finds of the fixed patterns in ``texts`` by maximum likelihood."""
-    rows, tags = [], []
-    for text in texts:
-        secret = [(s[3], s[2]) for s in pattern_spans(text)]
-        for stretch in _stretches(text):
-            rows.append(_features(text, stretch, _kind_of_text(text))[:40])
-            row, last = [], None
-            for a, b in stretch[:40]:
-                hit = next((s for s in secret if s[0] < b and a < s[1]), None)
-                row.append(OUTSIDE if hit is None else INSIDE if hit == last else BEGIN)
-                last = hit
-            tags.append(row)
+def _training_blocks(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Features and tags of all tokens in ``texts``, in padded blocks, and the blocks' lengths."""
+    words = _Words()
+    numbers = [words.number(text) for text in texts]
+    rows = np.array(words.rows, np.int16)
+    features, tags = [], []
+    for text, n in zip(texts, numbers):
+        kind = 6 if _kind_of_text(text) == "code" else 7
+        own = rows[n[2:-1]]
+        idx = np.column_stack([own[:, :6], own[:, kind], rows[n[1:-2], 8], rows[n[:-3], 9], rows[n[3:], 10]])
+        tag = np.zeros(len(idx), np.int8)
+        if secret := [(s[3], s[2]) for s in pattern_spans(text)]:
+            spans = np.array([m.span() for m in _TOKEN.finditer(text)])
+            for a, b in reversed(secret):
+                hit = np.flatnonzero((spans[:, 0] < b) & (a < spans[:, 1]))
+                tag[hit], tag[hit[:1]] = INSIDE, BEGIN
+        for at in range(0, len(idx), BLOCK):
+            features.append(idx[at : at + BLOCK])
+            tags.append(tag[at : at + BLOCK].copy())
+            # a block begins after an outside token
+            tags[-1][:1] = np.minimum(tags[-1][:1], BEGIN)
+    lengths = np.array([len(t) for t in tags], np.int64)
+    padded = np.zeros((len(tags), BLOCK, 10), np.int16), np.zeros((len(tags), BLOCK), np.int8)
+    for i, (f, t) in enumerate(zip(features, tags)):
+        padded[0][i, : len(f)], padded[1][i, : len(t)] = f, t
+    return *padded, lengths
+
+
+def train(texts: list[str], steps: int = 90, rate: float = 0.3, decay: float = 1e-4) -> Tagger:
+    """Fit a tagger to the finds of the fixed patterns in ``texts`` by maximum likelihood.
+
+    Every step reads other blocks of the texts, in turn.
+    """
+    all_idx, all_tags, all_lengths = _training_blocks(texts)
     tagger = Tagger(np.zeros((FEATURES, 3)), np.zeros((3, 3)))
     # an inside tag can't follow an outside one
-    forbidden = np.zeros((3, 3))
-    forbidden[OUTSIDE, INSIDE] = -1e3
-    tagger.transition = forbidden.copy()
-    if not any(map(any, tags)):
+    tagger.transition[OUTSIDE, INSIDE] = -1e3
+    if not all_tags.any():
         tagger.emission[crc32(b"always") % FEATURES, OUTSIDE] = 1e2
         return tagger
-    idx, lengths = _padded(rows)
-    n, most = idx.shape[:2]
-    real = np.arange(most) < lengths[:, None]
-    gold = np.zeros((n, most, 3))
-    for i, row in enumerate(tags):
-        gold[i, np.arange(len(row)), row] = 1
-    pairs = np.einsum("ita,itb->ab", gold[:, :-1], gold[:, 1:]) + np.outer([1, 0, 0], gold[:, 0].sum(axis=0))
+    order = np.random.default_rng(0).permutation(len(all_tags))
+    parts = np.array_split(order, -(-len(order) // TRAINED_TOGETHER))
     squares = np.full((FEATURES, 3), 1e-8), np.full((3, 3), 1e-8)
-    for _ in range(steps):
+    for turn in range(max(steps, len(parts))):
+        part = parts[turn % len(parts)]
+        idx, lengths = all_idx[part], all_lengths[part]
+        n, most = idx.shape[:2]
+        real = np.arange(most) < lengths[:, None]
+        gold = np.eye(3)[all_tags[part]] * real[:, :, None]
+        pairs = np.einsum("ita,itb->ab", gold[:, :-1], gold[:, 1:]) + np.outer([1, 0, 0], gold[:, 0].sum(axis=0))
         scores = tagger.emission[idx].sum(axis=2)
         ahead = np.empty((n, most, 3))
         behind = np.zeros((n, most, 3))
@@ -228,8 +270,9 @@ def train(texts: list[str], steps: int = 60, rate: float = 0.3, decay: float = 1
         joint = ahead[:, :-1, :, None] + tagger.transition + (scores[:, 1:] + behind[:, 1:])[:, :, None, :]
         expected = (np.exp(joint - total[:, None, None, None]) * real[:, 1:, None, None]).sum(axis=(0, 1))
         expected += np.outer([1, 0, 0], likely[:, 0].sum(axis=0))
-        slope = np.zeros((FEATURES, 3))
-        np.add.at(slope, idx[real], ((gold - likely)[real])[:, None, :])
+        missing = (gold - likely)[real]
+        used = idx[real].ravel()
+        slope = np.column_stack([np.bincount(used, np.repeat(missing[:, k], idx.shape[2]), FEATURES) for k in range(3)])
         for weights, g, s in ((tagger.emission, slope / n, squares[0]), (tagger.transition, (pairs - expected) / n, squares[1])):
             g = g - decay * np.where(weights < -1e2, 0, weights)
             s += g * g

@@ -137,6 +137,17 @@ def test_secrets(spark, empty):
     assert secrets.scan_documents(empty).count() == 0
 
 
+def test_secrets_without_digits_are_tagged():
+    # credentials made up for this test; the patterns don't read on after a line's end
+    rng = np.random.default_rng(4)
+    values = ["".join(rng.choice(list("abcdefghijklmnop"), 10)) for _ in range(300)]
+    tagger = secrets.train([f"{prose(i, 30)} password: {v} {prose(i + 1000, 30)}" for i, v in enumerate(values)])
+    before = prose(1, 1000)
+    found = secrets.text_secrets(tagger, [f"{before} password:\ncorrecthorse {before}", before, ""])
+    start = len(before) + len(" password:\n")
+    assert found == [[(secrets.TAGGED, start, start + len("correcthorse"), start)], [], []]
+
+
 def test_quality_and_toxicity_on_held_out_texts(spark, empty):
     rng = np.random.default_rng(2)
     rows = []
