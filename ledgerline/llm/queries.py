@@ -10,7 +10,10 @@ from ledgerline.llm import (
     compression,
     cross_entropy,
     discriminant,
+    hard_negatives,
     host_rules,
+    importance,
+    language,
     learned_index,
     mixing,
     packing,
@@ -62,6 +65,34 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _predicted(discriminant.score_quality(read_lake_table(spark, data_dir, "documents"), labels), 3, 1)
 
 
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of each document; a fifth of the documents is kept out of the training."""
+    docs = read_lake_table(spark, data_dir, "documents")
+    found = language.identify(docs, docs.filter(~in_fold("doc_id", 5, 0)))
+    return found.select("doc_id", in_fold("doc_id", 5, 0).alias("held_out"), F.col("language").alias("lang_pred"), "score")
+
+
+def embedding_hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vectors of other labels that score nearly as high as the positives of every hundredth embedding.
+
+    Components are compared as whole numbers of 256ths. A seventh of the
+    vectors takes the next label, so that labels don't simply follow clusters.
+    """
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    rows = read_lake_table(spark, data_dir, "embeddings").filter("embedding IS NOT NULL").filter(finite)
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label")).alias("label")
+    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256)).alias("vector")
+    vectors = rows.select("vec_id", whole, label)
+    return hard_negatives.mine_hard_negatives(vectors, vectors.filter("vec_id % 100 = 0"))
+
+
+def benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Likeness of each document to the benchmark texts, and the tenth of the documents drawn by it."""
+    docs = read_lake_table(spark, data_dir, "documents")
+    drawn = importance.resample(docs, read_lake_table(spark, data_dir, "benchmark"), percent=10, seed=2024)
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
 def dialogue_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much more each document reads like the conversations than like all documents."""
     conversations = read_lake_table(spark, data_dir, "conversations")
