@@ -76,6 +76,7 @@ def to_token_blocks(texts: DataFrame, tokenizer_path: str) -> DataFrame:
             if size >= BLOCK_TOKENS:
                 yield block()
                 names, ids, size = [], [], 0
+        encode.forget()
         if names:
             yield block()
 

@@ -21,8 +21,9 @@ from ledgerline.sources.tables import materialize
 
 #: Language of texts without a letter.
 UNDETERMINED = "und"
-#: Different texts of each language that the network is trained on, at most, and segments of each.
-TEXTS_PER_LANGUAGE = 600
+#: The network is trained on so many different texts of each language, at most, from each
+#: of so many parts; and on so many segments of each text.
+TEXTS_PER_PART, PARTS = 10, 60
 SEGMENTS_PER_TEXT = 6
 #: Bytes that the network reads in a row.
 SEGMENT = 64
@@ -169,14 +170,15 @@ def train(pieces: list[bytes], languages: list[str], steps: int = TRAINING_STEPS
 def training_segments(known: DataFrame) -> DataFrame:
     """Segments from all over the sampled texts of ``known`` (``doc_id``, ``text``, ``language``).
 
-    At most ``TEXTS_PER_LANGUAGE`` different texts of each language are chosen,
-    by hash, so copies of a text can't fill the sample. A segment begins at the
-    start of a character.
+    Different texts are dealt to ``PARTS`` parts by hash, and those with the
+    smallest hashes are chosen in each, so copies of a text can't fill the sample
+    and no task sorts all texts of a language. A segment begins at the start of a
+    character.
     """
     usable = known.filter("doc_id IS NOT NULL AND language IS NOT NULL AND length(text) > 0")
     first = usable.groupBy("language", F.xxhash64(F.lit(3), "text").alias("hash")).agg(F.min("doc_id").alias("doc_id"))
-    place = F.row_number().over(Window.partitionBy("language").orderBy("hash"))
-    chosen = first.withColumn("place", place).filter(F.col("place") <= TEXTS_PER_LANGUAGE).select("doc_id", "language")
+    place = F.row_number().over(Window.partitionBy("language", F.pmod("hash", F.lit(PARTS))).orderBy("hash"))
+    chosen = first.withColumn("place", place).filter(F.col("place") <= TEXTS_PER_PART).select("doc_id", "language")
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):

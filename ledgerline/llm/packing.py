@@ -63,6 +63,7 @@ def cut_documents(texts: DataFrame, tokenizer_path: str, sequence_tokens: int =
                 pa.array(totals, pa.int64()),
             ]
             yield pa.RecordBatch.from_arrays(columns, names)
+        encode.forget()
 
     kind = texts.schema["doc_id"].dataType.simpleString()
     return texts.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, {PIECE}")

@@ -1,17 +1,20 @@
 """Secrets in texts: fixed patterns, and a sequence tagger that learns from them.
 
 The patterns find assigned credentials, access keys and long hexadecimal
-strings. A linear-chain conditional random field is trained on their finds and
-tags tokens as begin, inside or outside of a secret by shape, neighbouring
-words and what kind of text they stand in; it adds secrets in places that the
-patterns don't cover.
+strings. A linear-chain conditional random field tags tokens as begin, inside
+or outside of a secret by shape, neighbouring words and what kind of text they
+stand in. It is trained on the patterns' finds and on made-up secrets of other
+forms and under other names, set among ordinary fields, and so adds secrets that
+the patterns don't cover.
 """
 
 from __future__ import annotations
 
+import random
 import re
+import string
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from zlib import crc32
 
 import numpy as np
@@ -35,8 +38,19 @@ TRAINING_TEXTS = 3_000
 BLOCK, OVERLAP = 192, 32
 #: Blocks that one training step reads.
 TRAINED_TOGETHER = 300
-#: Different words whose features are kept at a time.
-KEPT_WORDS = 100_000
+#: Different words whose features and scores are kept at a time.
+KEPT_WORDS = 50_000
+#: Texts that are held as Python strings at a time.
+TEXTS_TOGETHER = 200
+#: Made-up examples that the tagger learns from: names of credentials and of
+#: ordinary fields, and what stands between a name and its value.
+MADE_UP = 3_000
+SECRET_NAMES = (
+    "pwd", "pass", "passphrase", "passcode", "credential", "auth", "auth_key", "private_key", "access_key", "client_key",
+    "Authorization: Bearer", "Bearer", "login key", "db_pass", "-----BEGIN PRIVATE KEY-----",
+)
+FIELD_NAMES = ("title", "date", "version", "count", "page", "url", "author", "size", "note", "see", "from", "id")
+JOINS = (": ", ":", "=", " = ", ' = "', ": '", " is ", " ", "\n")
 OUTSIDE, BEGIN, INSIDE = 0, 1, 2
 FEATURES = 1 << 12
 
@@ -97,7 +111,7 @@ class _Words(dict):
     after it and the one before it."""
 
     def __init__(self) -> None:
-        self.rows: list[list[int]] = []
+        self.rows = np.zeros((1 << 12, 11), np.int16)
         self[""]
 
     def __missing__(self, w: str) -> int:
@@ -107,7 +121,9 @@ class _Words(dict):
         shape = "a" if letters and w.islower() else _shape(w)
         own = _own_features(shape, size.bit_length(), 4 * digits // size, 8 * len(set(w)) // size, _HEX_DIGITS.issuperset(low), size >= 16)
         start = low[:12].encode("utf-8", "replace")
-        self.rows.append([*own, *(crc32(start, given) % FEATURES for given in _GIVEN)])
+        if len(self) == len(self.rows):
+            self.rows = np.concatenate([self.rows, np.zeros_like(self.rows)])
+        self.rows[len(self)] = *own, *(crc32(start, given) % FEATURES for given in _GIVEN)
         self[w] = len(self)
         return self[w]
 
@@ -116,17 +132,6 @@ class _Words(dict):
         return np.array([0, 0, *map(self.__getitem__, _TOKEN.findall(text)), 0])
 
 
-_words = _Words()
-
-
-def _known_words() -> _Words:
-    """The process' words, begun anew when there are too many."""
-    global _words
-    if len(_words) > KEPT_WORDS:
-        _words = _Words()
-    return _words
-
-
 def _kind_of_text(text: str) -> str:
     """Code-like texts have braces or semicolons at line ends; others are prose."""
     return "code" if ";\n" in text or "{\n" in text else "prose"
@@ -139,6 +144,29 @@ class Tagger:
     emission: np.ndarray
     transition: np.ndarray
 
+    def __getstate__(self) -> dict:
+        return {"emission": self.emission, "transition": self.transition}
+
+    @cached_property
+    def known(self) -> tuple[_Words, list[np.ndarray]]:
+        """Words met so far and their scores, which go with the tagger when a task ends."""
+        return _Words(), [np.zeros((0, 5, 3), np.float32)]
+
+    def _scored_words(self, texts: list[str]) -> tuple[list[np.ndarray], np.ndarray]:
+        """The words of each text by number. For each number: the scores of the word in code
+        and in prose, and those it gives to the word after it, the second after it and the one before it."""
+        if len(self.known[0]) > KEPT_WORDS:
+            del self.known
+        words, scores = self.known
+        numbers = [words.number(t) for t in texts]
+        fresh = words.rows[len(scores[0]) : len(words)]
+        if len(fresh):
+            each = self.emission[fresh]
+            own = each[:, :6].sum(axis=1)
+            parts = [own + each[:, 6], own + each[:, 7], each[:, 8], each[:, 9], each[:, 10]]
+            scores[0] = np.concatenate([scores[0], np.stack(parts, axis=1).astype(np.float32)])
+        return numbers, scores[0]
+
     def decode(self, scores: np.ndarray, lengths: np.ndarray, first: np.ndarray) -> np.ndarray:
         """The likeliest tags (Viterbi) of padded blocks (token, block, tag).
 
@@ -163,15 +191,12 @@ class Tagger:
 
     def tags(self, texts: list[str]) -> list[np.ndarray]:
         """A tag for every token of each text."""
-        words = _known_words()
-        numbers = [words.number(t) for t in texts]
-        rows = self.emission[np.array(words.rows)]
-        own = rows[:, :6].sum(axis=1)
-        in_kind = {"code": own + rows[:, 6], "prose": own + rows[:, 7]}
+        numbers, known = self._scored_words(texts)
         scores, blocks, at = [], [], 0
         for i, (text, n) in enumerate(zip(texts, numbers)):
             size = len(n) - 3
-            scores.append(in_kind[_kind_of_text(text)][n[2:-1]] + rows[n[1:-2], 8] + rows[n[:-3], 9] + rows[n[3:], 10])
+            kind = 0 if _kind_of_text(text) == "code" else 1
+            scores.append(known[n[2:-1], kind] + known[n[1:-2], 2] + known[n[:-3], 3] + known[n[3:], 4])
             for start in range(0, size, BLOCK):
                 a, b = max(0, start - OVERLAP), min(size, start + BLOCK + OVERLAP)
                 blocks.append((at + a, b - a, a == 0, at + start, min(BLOCK, size - start), start - a))
@@ -205,18 +230,56 @@ class Tagger:
         return out
 
 
-def _training_blocks(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Features and tags of all tokens in ``texts``, in padded blocks, and the blocks' lengths."""
+def _made_up_secret(rng: random.Random) -> str:
+    """A key, a password with numbers and a symbol, or words joined by hyphens."""
+    def some(characters: str, low: int, high: int) -> str:
+        return "".join(rng.choices(characters, k=rng.randint(low, high)))
+
+    kind = rng.random()
+    if kind < 0.4:
+        return some(string.ascii_letters + string.digits + "+/", 12, 64)
+    if kind < 0.7:
+        parts = [some(string.ascii_letters, 2, 6), some(string.digits, 1, 4), some(string.ascii_lowercase, 1, 5), some("&!$#@%*_", 1, 1)]
+        return "".join(parts) + some(string.digits, 0, 2)
+    return "-".join(some(string.ascii_lowercase, 4, 8) for _ in range(rng.randint(3, 5)))
+
+
+def _ordinary_value(rng: random.Random, words: list[str]) -> str:
+    number = rng.randint(0, 3000)
+    return rng.choice([rng.choice(words), str(number), f"{number}-0{number % 9 + 1}-1{number % 8}", f"https://{rng.choice(words)}.org/{number}", f"{number % 9}.{number % 7}"])
+
+
+def made_up_examples(texts: list[str], n: int = MADE_UP, seed: int = 0) -> list[tuple[str, list[tuple[int, int]]]]:
+    """Passages of ``texts`` with a named value put into each, half of them secrets, and where the secrets are."""
+    rng = random.Random(seed)
+    out = []
+    for text in rng.choices(texts, k=n) if texts else []:
+        at = rng.randrange(len(text) + 1)
+        words = text[at : at + 400].split()[1:-1]
+        if len(words) < 4 or pattern_spans(" ".join(words)):
+            continue
+        half = " ".join(words[: len(words) // 2])
+        is_secret = rng.random() < 0.5
+        name = rng.choice(SECRET_NAMES if is_secret else FIELD_NAMES)
+        start = f"{half} {name}{rng.choice(JOINS)}"
+        value = _made_up_secret(rng) if is_secret else _ordinary_value(rng, words)
+        whole = f"{start}{value} {' '.join(words[len(words) // 2 :])}"
+        out.append((whole, [(len(start), len(start) + len(value))] if is_secret else []))
+    return out
+
+
+def _training_blocks(examples: list[tuple[str, list[tuple[int, int]]]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Features and tags of all tokens of texts with known secrets, in padded blocks, and the blocks' lengths."""
     words = _Words()
-    numbers = [words.number(text) for text in texts]
-    rows = np.array(words.rows, np.int16)
+    numbers = [words.number(text) for text, _ in examples]
+    rows = words.rows
     features, tags = [], []
-    for text, n in zip(texts, numbers):
+    for (text, secret), n in zip(examples, numbers):
         kind = 6 if _kind_of_text(text) == "code" else 7
         own = rows[n[2:-1]]
         idx = np.column_stack([own[:, :6], own[:, kind], rows[n[1:-2], 8], rows[n[:-3], 9], rows[n[3:], 10]])
         tag = np.zeros(len(idx), np.int8)
-        if secret := [(s[3], s[2]) for s in pattern_spans(text)]:
+        if secret:
             spans = np.array([m.span() for m in _TOKEN.finditer(text)])
             for a, b in reversed(secret):
                 hit = np.flatnonzero((spans[:, 0] < b) & (a < spans[:, 1]))
@@ -234,11 +297,12 @@ def _training_blocks(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarr
 
 
 def train(texts: list[str], steps: int = 90, rate: float = 0.3, decay: float = 1e-4) -> Tagger:
-    """Fit a tagger to the finds of the fixed patterns in ``texts`` by maximum likelihood.
+    """Fit a tagger by maximum likelihood to the fixed patterns' finds in ``texts`` and to made-up secrets.
 
     Every step reads other blocks of the texts, in turn.
     """
-    all_idx, all_tags, all_lengths = _training_blocks(texts)
+    found = [(text, [(s[3], s[2]) for s in pattern_spans(text)]) for text in texts]
+    all_idx, all_tags, all_lengths = _training_blocks(found + made_up_examples(texts))
     tagger = Tagger(np.zeros((FEATURES, 3)), np.zeros((3, 3)))
     # an inside tag can't follow an outside one
     tagger.transition[OUTSIDE, INSIDE] = -1e3
@@ -311,8 +375,8 @@ def find_secrets(tagger: Tagger, text: Column) -> Column:
 
     def run(column: pa.Array) -> pa.Array:
         out = []
-        for at in range(0, len(column), 500):
-            found = text_secrets(tagger, [t or "" for t in column.slice(at, 500).to_pylist()])
+        for at in range(0, len(column), TEXTS_TOGETHER):
+            found = text_secrets(tagger, [t or "" for t in column.slice(at, TEXTS_TOGETHER).to_pylist()])
             out += [[dict(zip(("kind", "start", "end", "value_start"), s)) for s in spans] for spans in found]
         fields = [("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("value_start", pa.int64())]
         return pa.array(out, pa.list_(pa.struct(fields)))
@@ -346,8 +410,8 @@ def redact(docs: DataFrame, text_column: str = "text", mark: str = "[REDACTED]")
 
     def run(column: pa.Array) -> pa.Array:
         done = []
-        for at in range(0, len(column), 500):
-            part = column.slice(at, 500)
+        for at in range(0, len(column), TEXTS_TOGETHER):
+            part = column.slice(at, TEXTS_TOGETHER)
             texts = part.to_pylist()
             found = text_secrets(tagger, [t or "" for t in texts])
             if any(found):

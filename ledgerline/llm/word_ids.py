@@ -7,6 +7,7 @@ corpus are repeats, so looking words up is much cheaper than tokenizing texts.
 
 from __future__ import annotations
 
+import gc
 import unicodedata
 from functools import lru_cache
 
@@ -15,8 +16,8 @@ import tiktoken
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-#: Words remembered for good, the first that come; about 60 MB in each Python worker.
-KNOWN_WORDS = 300_000
+#: Words remembered until a task ends, the first that come; about 30 MB in each Python worker.
+KNOWN_WORDS = 150_000
 #: Symbols that are always tokens of their own behind letters.
 TRAILING = ".,!?;:*#&%$|"
 #: Characters that Python takes for white space and the tokenizer doesn't.
@@ -71,6 +72,11 @@ class WordIds:
     def load(tokenizer_path: str) -> "WordIds":
         return WordIds(tokenizer_path)
 
+    def forget(self) -> None:
+        """Drop the remembered words. Spark keeps a worker for later tasks, which may need its memory."""
+        self.known = Words()
+        gc.collect()
+
     def encode(self, text: str) -> bytes:
         """Ids of one text, straight from the tokenizer."""
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()

@@ -137,6 +137,24 @@ def test_secrets(spark, empty):
     assert secrets.scan_documents(empty).count() == 0
 
 
+def test_secrets_under_new_names_are_tagged_and_ordinary_texts_are_not():
+    """Names, forms and values made up for this test; none is in the training."""
+    rng = np.random.default_rng(3)
+    texts = [prose(i, 120) for i in range(400)]
+    tagger = secrets.train(texts)
+    values = ["Wq7#rt5bn!2", "purple-cactus-sings-loudly", "zPq81LkdmV0x7Tb2NnQe45Rw", "MIICdgIBADANBgkqhkiG9w0BAQEFAASCAmAw"]
+    names = ["vaultphrase: ", "signing_seed = ", "my door code is ", "hook_hmac="]
+    planted = []
+    for i in range(160):
+        head = prose(1000 + i, int(rng.integers(5, 80))) + " " + names[i % 4]
+        planted.append((head + values[i // 4 % 4] + " " + prose(2000 + i, 30), len(head)))
+    found = secrets.text_secrets(tagger, [t for t, _ in planted])
+    hits = [any(s[0] == secrets.TAGGED and s[1] <= at + 3 and s[2] > at for s in spans) for spans, (_, at) in zip(found, planted)]
+    assert np.mean(hits) > 0.6
+    ordinary = [prose(5000 + i, 150) + " page: 12 of the version 2.1 " for i in range(200)]
+    assert sum(map(bool, secrets.text_secrets(tagger, ordinary))) < 10
+
+
 def test_secrets_without_digits_are_tagged():
     # credentials made up for this test; the patterns don't read on after a line's end
     rng = np.random.default_rng(4)
