@@ -9,13 +9,17 @@ from ledgerline.schemas import MONEY
 
 
 def to_money(amount: Column) -> Column:
-    """A double amount as DECIMAL(18,2)."""
-    return amount.cast(MONEY)
+    """A double amount as DECIMAL(18,2); null when it has more than 16 digits before the point."""
+    return amount.try_cast(MONEY)
 
 
 def money_sum(amount: Column) -> Column:
-    """Exact sum of amounts taken as two-decimal numbers, as DECIMAL(18,2)."""
-    return F.sum(to_money(amount)).cast(MONEY)
+    """Exact sum of amounts taken as two-decimal numbers, as DECIMAL(18,2).
+
+    An amount too large for that type is left out, as it can only be an error;
+    a sum too large for it is null.
+    """
+    return F.sum(to_money(amount)).try_cast(MONEY)
 
 
 def ratio_pct(part: Column, whole: Column) -> Column:

@@ -79,7 +79,7 @@ def daily_summary(silver: DataFrame) -> DataFrame:
     )
     day = per_account.groupBy("event_date").agg(
         F.sum("n").alias("tx_count"),
-        F.sum("total").cast("decimal(18,2)").alias("total_amount"),
+        F.sum("total").try_cast("decimal(18,2)").alias("total_amount"),
         F.max("max_amount").alias("max_amount"),
         F.count("account_id").alias("active_accounts"),
         F.sum("fraud").alias("labelled_fraud_count"),
@@ -140,28 +140,35 @@ def account_profile(silver: DataFrame) -> DataFrame:
     Exact medians come from Spark's aggregate;
     the median's partial buffers hold (distinct amount, count) pairs, so a hot
     account is combined map-side and bounded by its distinct amounts. The
-    deviation comes from exact decimal sums, so the same rows give the same
-    digits in any order.
+    deviation comes from exact decimal sums, subtracted as decimals, so the same
+    rows give the same digits in any order and equal amounts give 0. Where an
+    amount or a sum is too large for that, Spark's deviation is taken.
     """
-    cents = F.col("amount").cast("decimal(18,4)")
+    exact = F.col("amount").try_cast("decimal(18,6)")
     agg = silver.groupBy("account_id").agg(
         F.count(F.lit(1)).alias("tx_count"),
         money_sum(F.col("amount")).alias("total_amount"),
         F.median("amount").alias("median_amount"),
-        F.sum(cents * cents).alias("squares"),
+        F.count(exact).alias("exact_count"),
+        F.try_sum(exact).alias("sum"),
+        F.try_sum(exact * exact).alias("squares"),
+        F.stddev_samp("amount").alias("deviation"),
         F.min("event_ts").alias("first_seen"),
         F.max("event_ts").alias("last_seen"),
         F.count_if(F.col("is_suspicious")).alias("suspicious_count"),
     )
-    n, total = F.col("tx_count").cast("double"), F.col("total_amount").cast("double")
-    spread = F.col("squares").cast("double") - total * total / n
+    n = F.col("tx_count")
+    spread = F.try_subtract(F.try_multiply(n.cast("decimal(12,0)"), F.col("squares")), F.try_multiply(F.col("sum"), F.col("sum")))
+    deviation = F.sqrt(F.greatest(spread.cast("double"), F.lit(0.0)) / (n.cast("double") * (n - 1)))
     return agg.select(
         "account_id",
         F.col("tx_count").cast("bigint").alias("tx_count"),
         "total_amount",
         (F.col("total_amount").cast("double") / F.col("tx_count").cast("double")).alias("avg_amount"),
         "median_amount",
-        F.when(n > 1, F.sqrt(F.greatest(spread / (n - 1), F.lit(0.0)))).alias("stddev_amount"),
+        F.when(n > 1, F.when((F.col("exact_count") == n) & spread.isNotNull(), deviation).otherwise(F.col("deviation"))).alias(
+            "stddev_amount"
+        ),
         "first_seen",
         "last_seen",
         F.col("suspicious_count").cast("bigint").alias("suspicious_count"),

@@ -23,7 +23,7 @@ from ledgerline.functions.timefmt import (
 from ledgerline.schemas import BRONZE_COLUMNS, PAYLOAD_COLUMNS
 
 
-def parse_messages(envelope: DataFrame) -> DataFrame:
+def parse_messages(envelope: DataFrame, json_text: bool = False) -> DataFrame:
     """Decode every message, keeping its raw text, key and position.
 
     Columns: partition, offset, key_text, raw_value, the ten payload fields,
@@ -37,7 +37,7 @@ def parse_messages(envelope: DataFrame) -> DataFrame:
         decode_utf8("value").alias("raw_value"),
         F.col("timestamp").alias("kafka_timestamp"),
     )
-    df = with_parsed_payload(df, "raw_value", "data")
+    df = with_parsed_payload(df, "raw_value", "data", json_text)
     return df.select(
         "partition",
         "offset",

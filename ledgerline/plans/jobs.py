@@ -98,7 +98,7 @@ def preview_messages(spark, data_dir):
 
 
 def parse_messages(spark, data_dir):
-    return messages.parse_messages(topic_to_parse(spark, data_dir))
+    return messages.parse_messages(topic_to_parse(spark, data_dir), json_text=True)
 
 
 def corrupt_messages(spark, data_dir):

@@ -13,15 +13,16 @@ Each micro-batch (``foreachBatch``):
    those buckets over unchanged.
 
 Both tables are partitioned by ``account_bucket`` (a hash of the account id),
-so a batch rewrites the buckets it touches and no others. Intermediate
-results are written to the shared folder before a bucket is overwritten, so a partition is
-never read and replaced by the same plan. A batch whose completion marker
-exists is skipped on replay, and replaying an unmarked batch gives the same
-tables, so restarts neither lose nor repeat rows.
+so a batch rewrites the buckets it touches and no others. The new rows of both
+are staged in a folder named for the batch before any partition is replaced (see
+``sources.redo``), so a batch that is stopped anywhere and replayed gives the
+same tables. The number of buckets is stored with the tables.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,8 +31,9 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerline.operators.cleaning import latest_per_key, row_hash, shape_clean, valid_rows
 from ledgerline.operators.features import DEFAULT_CHUNK_ROWS, build_silver
 from ledgerline.schemas import CLEAN_COLUMNS, SILVER_COLUMNS
-from ledgerline.sources.paths import list_names, mark_done, path_exists
-from ledgerline.sources.tables import materialize, replace_partitions, stream_table
+from ledgerline.sources.paths import list_names, mark_done
+from ledgerline.sources.redo import replace_together, staged_path
+from ledgerline.sources.tables import materialize, stream_table
 
 BUCKET = "account_bucket"
 TIE = "row_tie"
@@ -59,79 +61,57 @@ def refresh_silver(
     chunk_rows: int = DEFAULT_CHUNK_ROWS,
     broadcast_max_rows: int = 5_000_000,
 ) -> StreamingQuery:
-    """Start the refresh; ``root`` holds ``clean_state``, ``silver`` and the
-    batch markers. A batch's account list is broadcast only when its counted
+    """Start the refresh; ``root`` holds ``clean_state``, ``silver`` and what
+    each batch staged. ``buckets`` counts for new tables only. A batch's account list is broadcast only when its counted
     size is at most ``broadcast_max_rows``."""
-    state_path = f"{root}/clean_state"
-    silver_path = f"{root}/silver"
-    markers = f"{root}/_batches"
+    state_path, silver_path = f"{root}/clean_state", f"{root}/silver"
+    buckets = stored_buckets(spark, root, buckets)
+    bucket = F.pmod(F.xxhash64("account_id"), F.lit(buckets)).cast("int")
 
-    def bucket_of(col: str = "account_id"):
-        return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
+    def stored(path: str, like: DataFrame) -> DataFrame:
+        """The table's rows, or none before its first bucket folder is there."""
+        if not any(n.startswith(f"{BUCKET}=") for n in list_names(spark, path)):
+            return like.limit(0)
+        return spark.read.schema(like.schema).parquet(path).where(F.col("transaction_id").isNotNull()).select(*like.columns)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        marker = f"{markers}/{batch_id}"
-        if path_exists(spark, marker):
-            return
-        new = materialize(clean_with_tie(batch).withColumn(BUCKET, bucket_of()), f"refresh-batch-{batch_id}")
-        if new.isEmpty():
-            mark_done(spark, marker)
-            return
-        cols = CLEAN_COLUMNS + [TIE, BUCKET]
-        # Dynamic partition overwrite leaves no _SUCCESS at the table root, so
-        # the table exists once it has a bucket folder.
-        if any(n.startswith(f"{BUCKET}=") for n in list_names(spark, state_path)):
-            state = spark.read.parquet(state_path).where(F.col("transaction_id").isNotNull()).select(*cols)
-        else:
-            state = new.limit(0)
-        ids = new.select("transaction_id")
-        existing = state.join(ids, "transaction_id", "left_semi")
-        order = [
-            F.col("ingestion_timestamp").desc_nulls_last(),
-            F.col("kafka_timestamp").desc_nulls_last(),
-            F.col(TIE).desc(),
-            F.col("__src").desc(),
-        ]
-        both = existing.withColumn("__src", F.lit(0)).unionByName(new.withColumn("__src", F.lit(1)))
-        winners = latest_per_key(both.withColumn("__tie", F.lit(0)), "transaction_id", order).drop("__src")
-        touched = [
-            r[0]
-            for r in existing.select(BUCKET).union(new.select(BUCKET)).distinct().collect()
-        ]
-        in_touched = F.col(BUCKET).isin(touched)
-        rebuilt = (
-            state.where(in_touched)
-            .join(ids, "transaction_id", "left_anti")
-            .unionByName(winners.select(*cols))
-        )
-        rebuilt = materialize(with_empty_markers(rebuilt, touched), f"refresh-state-{batch_id}")
-        # Features change only for accounts the batch touched: the accounts of
-        # its rows and the former accounts of copies it replaced. Their whole
-        # history is recomputed; other rows of the same buckets are carried
-        # over from the current silver table unchanged. The list is written
-        # before the state is replaced, as it is read from the old state.
-        accounts = materialize(
-            existing.select("account_id").union(new.select("account_id")).distinct(), f"refresh-accounts-{batch_id}"
-        )
-        replace_partitions(rebuilt, state_path, [BUCKET])
-        if accounts.count() <= broadcast_max_rows:
-            accounts = F.broadcast(accounts)
-        recomputed = build_silver(
-            rebuilt.join(accounts, "account_id", "left_semi").drop(TIE, BUCKET), merchants, chunk_rows
-        ).withColumn(BUCKET, bucket_of())
-        if any(n.startswith(f"{BUCKET}=") for n in list_names(spark, silver_path)):
-            carried = (
-                spark.read.parquet(silver_path)
-                .where(in_touched & F.col("transaction_id").isNotNull())
-                .join(accounts, "account_id", "left_anti")
-                .select(*SILVER_COLUMNS, BUCKET)
+        folder = f"{root}/_batches/{batch_id}"
+
+        def changed() -> Iterator[tuple[str, DataFrame]]:
+            new = materialize(clean_with_tie(batch).withColumn(BUCKET, bucket), f"refresh-batch-{batch_id}")
+            state = stored(state_path, new)
+            ids = new.select("transaction_id")
+            existing = state.join(ids, "transaction_id", "left_semi")
+            order = [
+                F.col("ingestion_timestamp").desc_nulls_last(),
+                F.col("kafka_timestamp").desc_nulls_last(),
+                F.col(TIE).desc(),
+                F.col("__src").desc(),
+            ]
+            both = existing.withColumn("__src", F.lit(0)).unionByName(new.withColumn("__src", F.lit(1)))
+            winners = latest_per_key(both.withColumn("__tie", F.lit(0)), "transaction_id", order).drop("__src")
+            touched = [r[0] for r in existing.select(BUCKET).union(new.select(BUCKET)).distinct().collect()]
+            in_touched = F.col(BUCKET).isin(touched)
+            kept = state.where(in_touched).join(ids, "transaction_id", "left_anti")
+            yield state_path, with_empty_markers(kept.unionByName(winners.select(*new.columns)), touched)
+
+            # Features change only for accounts the batch touched: the accounts of
+            # its rows and the former accounts of copies it replaced. Their whole
+            # history is recomputed; other rows of the same buckets are carried
+            # over from the current silver table unchanged.
+            accounts = materialize(
+                existing.select("account_id").union(new.select("account_id")).distinct(), f"refresh-accounts-{batch_id}"
             )
-            silver_rows = carried.unionByName(recomputed.select(*SILVER_COLUMNS, BUCKET))
-        else:
-            silver_rows = recomputed.select(*SILVER_COLUMNS, BUCKET)
-        silver_rows = materialize(with_empty_markers(silver_rows, touched), f"refresh-silver-{batch_id}")
-        replace_partitions(silver_rows, silver_path, [BUCKET])
-        mark_done(spark, marker)
+            if accounts.count() <= broadcast_max_rows:
+                accounts = F.broadcast(accounts)
+            rebuilt = spark.read.parquet(staged_path(folder, state_path)).where(F.col("transaction_id").isNotNull())
+            recomputed = build_silver(
+                rebuilt.join(accounts, "account_id", "left_semi").select(*CLEAN_COLUMNS), merchants, chunk_rows
+            ).withColumn(BUCKET, bucket)
+            carried = stored(silver_path, recomputed).where(in_touched).join(accounts, "account_id", "left_anti")
+            yield silver_path, with_empty_markers(carried.unionByName(recomputed), touched)
+
+        replace_together(spark, folder, changed, {state_path: [BUCKET], silver_path: [BUCKET]})
 
     stream = stream_table(spark, source, schema, max_files_per_trigger=max_files_per_trigger)
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply)
@@ -139,6 +119,15 @@ def refresh_silver(
     return writer.start()
 
 
+def stored_buckets(spark: SparkSession, root: str, buckets: int) -> int:
+    """The number of buckets that the tables below ``root`` were begun with, or ``buckets`` for new ones."""
+    found = [int(n) for n in list_names(spark, f"{root}/_buckets")]
+    if found:
+        return found[0]
+    mark_done(spark, f"{root}/_buckets/{buckets}")
+    return buckets
+
+
 def read_refreshed_silver(spark: SparkSession, root: str) -> DataFrame:
     """The silver table a refresh maintains, in the silver column order."""
     return spark.read.parquet(f"{root}/silver").where(F.col("transaction_id").isNotNull()).select(*SILVER_COLUMNS)

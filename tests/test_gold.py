@@ -40,3 +40,16 @@ def test_top_merchants_ties_break_by_name(spark):
     clean = spark.createDataFrame(rows, "merchant string, amount double")
     got = [(r["rank"], r["merchant"], r["tx_count"]) for r in gold.top_merchants(clean, k=2).orderBy("rank").collect()]
     assert got == [(1, "c", 2), (2, "a", 1)]
+
+
+def test_profile_deviation_and_huge_amounts(spark):
+    import datetime as dt
+
+    amounts = {"same": [9999.99] * 7, "near": [10.004] * 2, "two": [1.0, 4.0], "one": [5.0], "huge": [1e17, 2.0, 2.0]}
+    rows = [(a, x, dt.datetime(2026, 3, 1), False) for a, xs in amounts.items() for x in xs]
+    silver = spark.createDataFrame(rows, "account_id string, amount double, event_ts timestamp, is_suspicious boolean")
+    found = {r["account_id"]: r for r in gold.account_profile(silver).collect()}
+    assert found["same"]["stddev_amount"] == found["near"]["stddev_amount"] == 0.0
+    assert abs(found["two"]["stddev_amount"] - 4.5**0.5) < 1e-12 and found["one"]["stddev_amount"] is None
+    # an amount that no money column can hold counts as a transaction and adds nothing to the total
+    assert found["huge"]["tx_count"] == 3 and found["huge"]["total_amount"] == 4 and found["huge"]["stddev_amount"] > 1e16

@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerline.functions.payload import with_parsed_payload
 from ledgerline.operators.cleaning import clean_transactions, invalid_transactions
 from ledgerline.operators.messages import corrupt_messages, fraud_tally, parse_messages, to_bronze, transaction_feed
 from ledgerline.schemas import BRONZE_COLUMNS, ENVELOPE_SCHEMA
@@ -181,3 +182,18 @@ def test_text_beside_one_object_and_bad_bytes(spark):
     assert all(r["is_corrupt"] and r["transaction_id"] is None for r in rows[: len(bad)])
     assert (rows[-2]["transaction_id"], rows[-2]["is_corrupt"]) == ("ok", False)
     assert rows[-1]["merchant"] is None and rows[-1]["is_corrupt"]
+
+
+def test_only_one_complete_object_counts(spark):
+    bad = ['{"transaction_id":"a"},"x":1', '{"transaction_id":"a"},"v":{"transaction_id":"b"}', '{"transaction_id":"a"}],"w":[{}', "1", "[{}]"]
+    good = ['{"transaction_id":"ok","amount":NaN}', '{"transaction_id":"ok","merchant":"a},\\"v\\":{b"}', ' {"transaction_id":"ok"} ']
+    df = spark.createDataFrame([(v,) for v in bad + good], "value string")
+    found = [(r["d"]["transaction_id"], r["d"]["is_corrupt"]) for r in with_parsed_payload(df, "value", "d").collect()]
+    assert found == [(None, True)] * len(bad) + [("ok", False)] * len(good)
+
+
+def test_other_values_in_text_fields_as_json_text(spark):
+    df = spark.createDataFrame([('{"merchant":123,"category":true,"device_id":{"a":1}}',)], "value string")
+    kept = with_parsed_payload(df, "value", "d", json_text=True).first()["d"]
+    assert (kept["merchant"], kept["category"], kept["device_id"], kept["is_corrupt"]) == ("123", "true", '{"a":1}', True)
+    assert with_parsed_payload(df, "value", "d").first()["d"]["merchant"] is None

@@ -157,6 +157,61 @@ def test_refresh_silver_equals_batch_build(spark, data_root, scratch, name, part
     assert normalised([tuple(r) for r in got.collect()]) == normalised([tuple(r) for r in want.select(*got.columns).collect()])
 
 
+@pytest.mark.parametrize("stop_at", range(3))
+def test_refresh_silver_after_a_stop_inside_a_batch(spark, data_root, scratch, monkeypatch, stop_at):
+    """The second batch stops after staging its rows, or inside either table's
+    overwrite, where a bucket's old files are gone and the new ones not there.
+    The transaction that a newer copy moves to another account must not stay in both."""
+    import shutil
+
+    from ledgerline.operators import features
+    from ledgerline.sources import redo
+
+    folder = os.path.join(data_root, "sf0.001")
+    bronze = spark.read.parquet(table_path(folder, "bronze_txn")).where("account_id < 'F'")
+    merchants = spark.read.parquet(table_path(folder, "merchants"))
+    moved = bronze.where("transaction_id < '4'").withColumns(
+        {"account_id": F.lit("MOVED"), "ingestion_timestamp": F.expr("ingestion_timestamp + interval 90 days")}
+    )
+    src, root, cp = (os.path.join(scratch, n) for n in ("source", "refresh", "cp"))
+    bronze.coalesce(1).write.parquet(src)
+
+    def run():
+        q = silver_stream.refresh_silver(spark, src, bronze.schema, merchants, root, cp, buckets=3, available_now=True)
+        q.awaitTermination()
+
+    run()
+    moved.coalesce(1).write.mode("append").parquet(src)
+    calls = {"replace": 0}
+    mark, replace = redo.mark_done, redo.replace_partitions
+
+    class Stopped(RuntimeError):
+        pass
+
+    def counted_mark(session, path):
+        if stop_at == 0:
+            raise Stopped
+        mark(session, path)
+
+    def counted_replace(rows, path, columns):
+        calls["replace"] += 1
+        if stop_at == calls["replace"]:
+            gone = next(n for n in os.listdir(path) if n.startswith(silver_stream.BUCKET))
+            shutil.move(os.path.join(path, gone), os.path.join(scratch, f"gone-{stop_at}"))
+            raise Stopped
+        replace(rows, path, columns)
+
+    monkeypatch.setattr(redo, "mark_done", counted_mark)
+    monkeypatch.setattr(redo, "replace_partitions", counted_replace)
+    with pytest.raises(Exception):
+        run()
+    monkeypatch.undo()
+    run()
+    got = silver_stream.read_refreshed_silver(spark, root)
+    want = features.build_silver(cleaning.clean_transactions(bronze.unionByName(moved)), merchants)
+    assert normalised([tuple(r) for r in got.collect()]) == normalised([tuple(r) for r in want.select(*got.columns).collect()])
+
+
 def test_lake_refresh_pass_and_skip(spark, data_root, scratch):
     from ledgerline.operators import features
     from ledgerline.streaming.lake import LakePaths, read_gold, refresh_lake
