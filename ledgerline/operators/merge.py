@@ -58,6 +58,35 @@ def delete_cancelled(target: DataFrame, cancellations: DataFrame, key: str = "tr
     return target.join(last, (F.col(key) == F.col("__key")) & (F.col("__at") >= F.col("ingestion_timestamp")), "left_anti")
 
 
+#: Fields whose change makes a revision of a clean transaction worth an audit entry.
+AUDITED_FIELDS = [
+    "account_id", "transaction_type", "amount", "merchant", "category", "event_ts", "lat", "lon", "device_id", "is_fraud",
+]
+
+
+def table_changes(before: DataFrame, after: DataFrame, key: str = "transaction_id", fields: Sequence[str] = AUDITED_FIELDS) -> DataFrame:
+    """Rows that differ between two states of a clean table.
+
+    Returns ``key``, ``change`` ('insert', 'update' or 'delete'),
+    ``changed_fields`` in the order of ``fields`` (updates only), ``amount_before``
+    and ``amount_after``. Nulls are equal, and so are NaNs. A row that differs in
+    other columns only isn't listed.
+    """
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select(F.col(key), F.struct(*fields).alias(name))
+
+    both = side(before, "old").join(side(after, "new"), key, "full")
+    differing = F.array_compact(F.array(*[F.when(~F.col(f"old.{f}").eqNullSafe(F.col(f"new.{f}")), F.lit(f)) for f in fields]))
+    change = F.when(F.col("old").isNull(), "insert").when(F.col("new").isNull(), "delete").when(F.size(differing) > 0, "update")
+    return both.withColumn("change", change).where(F.col("change").isNotNull()).select(
+        key,
+        "change",
+        F.when(F.col("change") == "update", differing).alias("changed_fields"),
+        F.col("old.amount").alias("amount_before"),
+        F.col("new.amount").alias("amount_after"),
+    )
+
+
 class StaleSnapshotError(ValueError):
     """Raised when a profile snapshot is not newer than the history."""
 

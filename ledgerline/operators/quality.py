@@ -4,6 +4,7 @@ queried and alerted on like any other table."""
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -203,3 +204,29 @@ def layer_volume(volumes: Sequence[DataFrame], max_growth: float | None = None)
     if max_growth is not None:
         out = out.withColumn("excessive_growth", F.coalesce(F.col("growth") > F.lit(max_growth), F.lit(False)))
     return out
+
+
+def layer_alerts(volumes: dict[str, DataFrame], max_growth: float = 2.0) -> DataFrame:
+    """Every day of every layer with its rows, growth and status.
+
+    ``volumes`` holds ``day`` and ``rows`` for each layer's days with rows. Days
+    between a layer's first and last that are missing there have 0 rows and are
+    'empty'; growth is measured from the last day that has any, and above
+    ``max_growth`` the status is 'excessive_growth', otherwise 'ok'. A layer
+    without rows is one 'empty' row without a day.
+    """
+    spark = next(iter(volumes.values())).sparkSession
+    parts = []
+    for layer, days in volumes.items():
+        parts.append(days.select(F.lit(layer).alias("layer"), "day", F.col("rows").cast("bigint").alias("rows")))
+    known = reduce(DataFrame.unionByName, parts).where("day IS NOT NULL AND rows > 0")
+    growth = F.col("rows") / F.lag("rows").over(Window.partitionBy("layer").orderBy("day"))
+    known = known.withColumn("growth", growth)
+    span = known.groupBy("layer").agg(F.min("day").alias("first"), F.max("day").alias("last"))
+    layers = spark.createDataFrame([(name,) for name in volumes], "layer string")
+    calendar = layers.join(span, "layer", "left").select("layer", F.explode_outer(F.sequence("first", "last")).alias("day"))
+    status = (
+        F.when(F.col("rows").isNull(), "empty").when(F.col("growth") > F.lit(max_growth), "excessive_growth").otherwise("ok")
+    )
+    found = calendar.join(known, ["layer", "day"], "left")
+    return found.select("layer", "day", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"), "growth", status.alias("status"))

@@ -12,14 +12,16 @@ Jobs that publish a table write it below the session's lake root (see
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import zlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.config import lake_path, new_run_path
-from ledgerline.operators import cleaning, features, gold, merge, messages, quality
+from ledgerline.operators import cleaning, features, gold, merge, messages, quality, rings, scoring
 from ledgerline.schemas import BRONZE_COLUMNS, CLEAN_COLUMNS, PROFILE_HISTORY_COLUMNS, SILVER_COLUMNS
+from ledgerline.sources.paths import path_exists
 from ledgerline.sources.tables import (
     append_evolving,
     materialize,
@@ -31,10 +33,12 @@ from ledgerline.sources.tables import (
 )
 from ledgerline.streaming.versioned import latest_version, version_number, write_version
 
+log = logging.getLogger(__name__)
 UTC = dt.timezone.utc
 # Comparison filter threshold: the lower end of the producer's fraud amounts.
 MIN_FRAUD_AMOUNT = 1000.0
 TOP_K = 10
+SCORED_FROM = dt.date(2026, 3, 16)
 PROFILE_AS_OF = dt.datetime(2026, 2, 1, tzinfo=UTC)
 PROFILE_EFFECTIVE_AT = dt.datetime(2026, 4, 1, tzinfo=UTC)
 UPSERT_SPLIT = dt.datetime(2026, 3, 15, tzinfo=UTC)
@@ -315,6 +319,17 @@ def device_sharing_accounts(spark, data_dir):
     return gold.device_sharing_accounts(cleaning.clean_transactions(bronze(spark, data_dir).unionByName(revised)))
 
 
+def device_rings(spark, data_dir):
+    """Accounts in rings that share devices, over all transactions, revised ones included."""
+    revised = read_lake_table(spark, data_dir, "bronze_txn_revised")
+    return rings.device_rings(cleaning.clean_transactions(bronze(spark, data_dir).unionByName(revised)))
+
+
+def score_fraud(spark, data_dir):
+    """Fraud scores of the month's second half, learned from its first."""
+    return scoring.score_fraud(silver(spark, data_dir), SCORED_FROM)
+
+
 def unmatched_merchants(spark, data_dir):
     m = merchants(spark, data_dir)
     enriched = features.enrich_merchants(clean(spark, data_dir), m)
@@ -370,6 +385,16 @@ def apply_cancellations(spark, data_dir):
     return spark.read.parquet(latest_version(spark, root)).select(*CLEAN_COLUMNS)
 
 
+def audit_silver_changes(spark, data_dir):
+    """What the revisions and cancellations changed in the clean table, and add it to
+    the audit trail, a stored table that holds each change once."""
+    changes = _materialize(merge.table_changes(clean_table(spark, data_dir), apply_cancellations(spark, data_dir)), "changes")
+    trail = lake_path(spark, "audit", f"silver_changes-{zlib.crc32(data_dir.encode()):08x}")
+    new = changes.subtract(spark.read.schema(changes.schema).parquet(trail)) if path_exists(spark, trail) else changes
+    write_table(new, trail, mode="append")
+    return changes
+
+
 def profile_history_scd2(spark, data_dir):
     """Store the history, apply the gold profile snapshot (twice; the replay
     changes nothing) and return the stored history."""
@@ -409,21 +434,37 @@ def reconcile_gold(spark, data_dir):
     return quality.assert_reconciled(_materialize(report))
 
 
-def layer_volume(spark, data_dir):
-    """Rows, files and bytes per layer and day of the stored layers: the
-    bronze table as given, and silver and gold as this job writes them."""
+def _layer_volumes(spark, data_dir) -> dict[str, DataFrame]:
+    """Rows, files and bytes per day of the stored layers: the bronze table as
+    given, and silver and gold as this job writes them."""
     b = spark.read.parquet(table_path(data_dir, "bronze_txn"))
     bday = F.make_date("ingestion_year", "ingestion_month", "ingestion_day")
     run = new_run_path(spark, "layers")
     silver_path = f"{run}/silver/transactions_cleaned"
     gold_path = f"{run}/gold/daily_summary"
-    write_table(silver(spark, data_dir), silver_path, partition_by=["event_date"])
-    write_table(gold.daily_summary(spark.read.parquet(silver_path)), gold_path)
-    s = spark.read.parquet(silver_path)
+    rows = silver(spark, data_dir)
+    write_table(rows, silver_path, partition_by=["event_date"])
+    s = spark.read.schema(rows.schema).parquet(silver_path)
+    write_table(gold.daily_summary(s), gold_path)
     g = spark.read.parquet(gold_path)
-    vols = [
-        quality.layer_day_volume(b, "bronze", bday),
-        quality.layer_day_volume(s, "silver", F.col("event_date").cast("date")),
-        quality.layer_day_volume(g, "gold", F.col("event_date")),
-    ]
-    return quality.layer_volume(vols)
+    return {
+        "bronze": quality.layer_day_volume(b, "bronze", bday),
+        "silver": quality.layer_day_volume(s, "silver", F.col("event_date").cast("date")),
+        "gold": quality.layer_day_volume(g, "gold", F.col("event_date")),
+    }
+
+
+def layer_volume(spark, data_dir):
+    """Rows, files and bytes per layer and day, with the growth from day to day."""
+    return quality.layer_volume(list(_layer_volumes(spark, data_dir).values()))
+
+
+def layer_alerts(spark, data_dir):
+    """Every day of every layer with its status. Each status other than 'ok' is an
+    alert, which is written to the alerts table and logged."""
+    report = _materialize(quality.layer_alerts(_layer_volumes(spark, data_dir)), "layer-status")
+    out = lake_path(spark, "alerts", "layers")
+    write_table(report.where("status != 'ok'"), out)
+    for status, layer, n in spark.read.parquet(out).groupBy("status", "layer").count().collect():
+        log.warning("%s: %s on %d days", layer, status, n)
+    return report

@@ -114,3 +114,36 @@ def test_only_later_cancellations_delete(spark):
     )
     left = delete_cancelled(rows, cancelled).collect()
     assert sorted(r["transaction_id"] for r in left) == ["a", "d"]
+
+
+def test_table_changes_by_hand(spark):
+    from ledgerline.operators.merge import AUDITED_FIELDS, table_changes
+
+    nan = float("nan")
+    row = {"account_id": "A", "transaction_type": None, "amount": 5.0, "merchant": "m", "category": "food", "event_ts": 1, "lat": nan, "lon": 1.0, "device_id": None, "is_fraud": False}
+    schema = "transaction_id string, kafka_timestamp long, account_id string, transaction_type string, amount double, merchant string, category string, event_ts long, lat double, lon double, device_id string, is_fraud boolean"
+
+    def table(rows):
+        return spark.createDataFrame([(i, sent, *[(row | changed)[f] for f in AUDITED_FIELDS]) for i, sent, changed in rows], schema)
+
+    before = table([("same", 1, {}), ("resent", 1, {}), ("gone", 1, {}), ("edited", 1, {})])
+    after = table([("same", 1, {}), ("resent", 9, {}), ("new", 1, {"amount": 7.0}), ("edited", 1, {"is_fraud": None, "merchant": "M", "amount": 6.0})])
+    assert {tuple(tuple(v) if isinstance(v, list) else v for v in r) for r in table_changes(before, after).collect()} == {
+        ("gone", "delete", None, 5.0, None),
+        ("new", "insert", None, None, 7.0),
+        ("edited", "update", ("amount", "merchant", "is_fraud"), 5.0, 6.0),
+    }
+
+
+def test_audit_trail_holds_each_change_once(spark, data_root):
+    import os
+    import zlib
+
+    from ledgerline.config import lake_path
+    from ledgerline.plans import jobs
+
+    folder = os.path.join(data_root, "odd")
+    first = jobs.audit_silver_changes(spark, folder).count()
+    again = jobs.audit_silver_changes(spark, folder).count()
+    trail = spark.read.parquet(lake_path(spark, "audit", f"silver_changes-{zlib.crc32(folder.encode()):08x}"))
+    assert first == again == trail.count() > 0

@@ -55,3 +55,20 @@ def test_layer_volume_reports_each_layer(spark, data_root):
     assert all(r["rows"] > 0 and r["files"] >= 1 and r["bytes"] > 0 for r in out)
     silver_rows = sum(r["rows"] for r in out if r["layer"] == "silver")
     assert silver_rows == jobs.clean(spark, folder).count()
+
+
+def test_layer_alerts_by_hand(spark):
+    import datetime as dt
+
+    day = lambda n: dt.date(2026, 3, n)
+    some = spark.createDataFrame([(day(1), 10), (day(2), 20), (day(5), 41), (day(6), 1)], "day date, rows long")
+    found = {(r["layer"], r["day"]): tuple(r)[2:] for r in quality.layer_alerts({"a": some, "b": some.limit(0)}).collect()}
+    assert found == {
+        ("a", day(1)): (10, None, "ok"),
+        ("a", day(2)): (20, 2.0, "ok"),
+        ("a", day(3)): (0, None, "empty"),
+        ("a", day(4)): (0, None, "empty"),
+        ("a", day(5)): (41, 2.05, "excessive_growth"),
+        ("a", day(6)): (1, 1 / 41, "ok"),
+        ("b", None): (0, None, "empty"),
+    }
