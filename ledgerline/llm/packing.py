@@ -32,12 +32,15 @@ GROUP_PIECES = 2000
 PIECE = "start long, length long, ids binary, ids_crc32 long, doc_tokens long"
 
 
-def cut_documents(texts: DataFrame, tokenizer_path: str, sequence_tokens: int = SEQUENCE_TOKENS) -> DataFrame:
+def cut_documents(
+    texts: DataFrame, tokenizer_path: str, sequence_tokens: int = SEQUENCE_TOKENS, narrow: bool = False
+) -> DataFrame:
     """Token ids of ``texts`` (``doc_id``, ``text``) in pieces of at most ``sequence_tokens``.
 
     ``ids`` holds little-endian unsigned 32-bit numbers; ``start`` counts the
     document's ids before the piece and ``doc_tokens`` all of its ids, the
-    final end-of-document id included.
+    final end-of-document id included. With ``narrow``, pieces whose ids all fit
+    in 16 bits hold them so.
     """
     end = np.array([END_OF_DOCUMENT], "<u4").tobytes()
     step = 4 * sequence_tokens
@@ -58,7 +61,7 @@ def cut_documents(texts: DataFrame, tokenizer_path: str, sequence_tokens: int =
                 batch["doc_id"].take(pa.array(rows, pa.int64())),
                 pa.array(starts, pa.int64()),
                 pa.array([len(p) // 4 for p in pieces], pa.int64()),
-                pa.array(pieces, pa.binary()),
+                pa.array(map(_narrow, pieces) if narrow else pieces, pa.binary()),
                 pa.array(map(zlib.crc32, pieces), pa.int64()),
                 pa.array(totals, pa.int64()),
             ]
@@ -69,6 +72,17 @@ def cut_documents(texts: DataFrame, tokenizer_path: str, sequence_tokens: int =
     return texts.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, {PIECE}")
 
 
+def _narrow(ids: bytes) -> bytes:
+    """32-bit ids as 16-bit ones, if they all fit."""
+    numbers = np.frombuffer(ids, "<u4")
+    return numbers.astype("<u2").tobytes() if numbers.max(initial=0) < 1 << 16 else ids
+
+
+def _widen(ids: bytes, length: int) -> bytes:
+    """``length`` ids of either width as 32-bit ones."""
+    return np.frombuffer(ids, f"<u{len(ids) // length}").astype("<u4").tobytes()
+
+
 def first_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     """Sequence number and offset of each piece, in the order given."""
     n = len(lengths)
@@ -113,11 +127,11 @@ def place(pieces: DataFrame, sequence_tokens: int = SEQUENCE_TOKENS) -> DataFram
     )
 
 
-def _cut(docs: DataFrame, tokenizer_path: str | None, id_column: str, text_column: str, sequence_tokens: int) -> DataFrame:
+def _cut(docs: DataFrame, tokenizer_path: str | None, id_column: str, text_column: str, sequence_tokens: int, narrow: bool = False) -> DataFrame:
     """All pieces, written once with a number each."""
     path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     texts = own_columns(docs, doc_id=id_column, text=text_column)
-    cut = cut_documents(texts, path, sequence_tokens).withColumn("piece_id", F.monotonically_increasing_id())
+    cut = cut_documents(texts, path, sequence_tokens, narrow).withColumn("piece_id", F.monotonically_increasing_id())
     return materialize(cut, "pieces")
 
 
@@ -146,13 +160,15 @@ def packed_sequences(docs: DataFrame, tokenizer_path: str | None = None, sequenc
     """Training sequences: ``sequence_id``, ``length``, the ids of the documents in
     it, where each begins, and all token ids as little-endian 32-bit numbers.
 
-    Token ids travel once, straight to the group that is packed together.
+    Token ids travel once, in 16 bits where they fit, straight to the group that
+    is packed together.
     """
-    pieces = _cut(docs, tokenizer_path, "doc_id", "text", sequence_tokens)
+    pieces = _cut(docs, tokenizer_path, "doc_id", "text", sequence_tokens, narrow=True)
     kind = pieces.schema["doc_id"].dataType.simpleString()
 
     def pack(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values("piece_id")
+        group["ids"] = list(map(_widen, group["ids"], group["length"]))
         bins, offsets = first_fit_decreasing(group["length"].to_numpy(), sequence_tokens)
         group["sequence_id"] = (int(group["part"].iloc[0]) << 32) + bins
         group["offset"] = offsets

@@ -124,9 +124,18 @@ def test_packing_round_trip(docs, empty):
     sequences = packing.packed_sequences(docs).collect()
     assert all(len(s["ids"]) == 4 * s["length"] <= 4 * 2048 for s in sequences)
     assert sum(s["length"] for s in sequences) == sum(p["length"] for p in pieces)
+    cut = {(s["sequence_id"], o): s["ids"][4 * o : 4 * e] for s in sequences for o, e in zip(s["offsets"], [*s["offsets"][1:], s["length"]])}
+    assert sorted(cut.values()) == sorted(bytes(p["ids"]) for p in pieces)
     assert packing.pack_documents(empty).count() == 0
 
 
+def test_ids_keep_their_values_in_either_width():
+    for ids in ([1, 65_535], [70_000, 2]):
+        whole = np.array(ids, "<u4").tobytes()
+        assert packing._widen(packing._narrow(whole), 2) == whole
+    assert len(packing._narrow(np.array([1, 2], "<u4").tobytes())) == 4
+
+
 def test_secrets(spark, empty):
     # credentials made up for this test
     texts = ['say token = "abcdefgh12" now', "AKIAABCDEFGHIJKL", "f" * 31, "0" * 40, None, "", "secret: token: abcdefghij"]
