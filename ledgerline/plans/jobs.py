@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.config import lake_path, new_run_path
-from ledgerline.operators import cleaning, features, gold, merge, messages, quality, rings, scoring
+from ledgerline.operators import cleaning, features, gold, history, merge, messages, quality, rings, scoring
 from ledgerline.schemas import BRONZE_COLUMNS, CLEAN_COLUMNS, PROFILE_HISTORY_COLUMNS, SILVER_COLUMNS
 from ledgerline.sources.paths import path_exists
 from ledgerline.sources.tables import (
@@ -395,13 +395,21 @@ def audit_silver_changes(spark, data_dir):
     return changes
 
 
+def transaction_history(spark, data_dir):
+    """Write every version of every transaction with its validity; a rerun replaces the table."""
+    revised, cancelled = (read_lake_table(spark, data_dir, n) for n in ("bronze_txn_revised", "txn_cancellations"))
+    out = lake_path(spark, "silver", "transaction_history")
+    write_table(history.transaction_history(bronze(spark, data_dir), revised, cancelled), out)
+    return spark.read.parquet(out)
+
+
 def profile_history_scd2(spark, data_dir):
     """Store the history, apply the gold profile snapshot (twice; the replay
     changes nothing) and return the stored history."""
-    history = read_lake_table(spark, data_dir, "profile_history")
+    profiles = read_lake_table(spark, data_dir, "profile_history")
     snapshot = _materialize(gold.account_profile(silver(spark, data_dir)))
     root = new_run_path(spark, "profile_history")
-    write_table(history, f"{root}/v0")
+    write_table(profiles, f"{root}/v0")
     current = f"{root}/v0"
     for version in (1, 2):
         nxt = merge.scd2_merge(spark.read.parquet(current), snapshot, PROFILE_EFFECTIVE_AT)

@@ -31,7 +31,7 @@ def split_table(src: str, dest: str, parts: int, seed: int = 3) -> list[str]:
     paths = []
     for i in range(parts):
         p = os.path.join(dest, f"part-{i:03d}.parquet")
-        pq.write_table(table.slice(i * step, step), p)
+        pq.write_table(table.slice(i * step, step), p, coerce_timestamps="us", allow_truncated_timestamps=True)
         paths.append(p)
     return paths
 
@@ -309,3 +309,44 @@ def test_refresh_empties_a_bucket_when_its_only_row_moves(spark, scratch):
         q.awaitTermination()
     got = silver_stream.read_refreshed_silver(spark, root).collect()
     assert [(r["transaction_id"], r["account_id"]) for r in got] == [("t1", b)]
+
+
+def test_account_stats_follow_corrections(spark, data_root, scratch, monkeypatch):
+    """Rows arrive shuffled, a batch is stopped inside its second overwrite, and an account loses all its transactions."""
+    from ledgerline.operators import features
+    from ledgerline.sources import redo
+    from ledgerline.streaming.account_stats import read_account_stats, refresh_account_stats
+
+    folder = os.path.join(data_root, "odd")
+    rows = spark.read.parquet(table_path(folder, "bronze_txn")).unionByName(spark.read.parquet(table_path(folder, "bronze_txn_revised")))
+    only = rows.where("transaction_id IS NOT NULL AND amount > 0").limit(1)
+    later = F.expr("ingestion_timestamp + interval 90 days")
+    moved = only.withColumn("account_id", F.lit("LEFT")), only.withColumns({"account_id": F.lit("JOINED"), "ingestion_timestamp": later})
+    rows = rows.unionByName(moved[0].withColumn("ingestion_timestamp", F.expr("ingestion_timestamp + interval 80 days"))).unionByName(moved[1])
+    whole = os.path.join(scratch, "whole.parquet")
+    rows.coalesce(1).write.parquet(whole)
+    parts = split_table(whole, os.path.join(scratch, "all"), 3)
+    root, cp = os.path.join(scratch, "stats"), os.path.join(scratch, "cp")
+
+    def run(upto):
+        stream = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", 1).parquet(staged(scratch, parts, upto))
+        refresh_account_stats(stream, root, cp, buckets=4, available_now=True).awaitTermination()
+
+    run(1)
+    replace, calls = redo.replace_partitions, []
+
+    def stop(new, path, columns):
+        calls.append(path)
+        if len(calls) == 2:
+            raise RuntimeError("stopped")
+        replace(new, path, columns)
+
+    monkeypatch.setattr(redo, "replace_partitions", stop)
+    with pytest.raises(Exception):
+        run(3)
+    monkeypatch.undo()
+    run(3)
+    want = features.account_history_stats(cleaning.clean_transactions(rows))
+    got = read_account_stats(spark, root)
+    assert normalised([tuple(r) for r in got.collect()]) == normalised([tuple(r) for r in want.collect()])
+    assert got.where("account_id = 'LEFT'").isEmpty() and not got.where("account_id = 'JOINED'").isEmpty()
