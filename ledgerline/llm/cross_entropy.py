@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm.texts import own_columns, small_batches
-from ledgerline.llm.word_ids import WordIds
+from ledgerline.llm.word_ids import WordIds, give_back_memory, narrow_ids, read_ids
 from ledgerline.sources.tables import materialize
 
 #: Weight of the single-token model in each prediction, in tokens seen.
@@ -35,7 +35,7 @@ UNMIX = pow(MIX, -1, 1 << 64)
 def _tokens(ids: bytes, lengths: np.ndarray, vocabulary: int) -> tuple[np.ndarray, np.ndarray]:
     """Tokens of several texts in a row, and the token before each (a text begins
     after the last number of the vocabulary)."""
-    tokens = np.frombuffer(ids, "<u4").astype(np.int64)
+    tokens = read_ids(ids, int(lengths.sum())).astype(np.int64)
     before = np.roll(tokens, 1)
     before[(np.cumsum(lengths) - lengths)[lengths > 0]] = vocabulary - 1
     return tokens, before
@@ -51,7 +51,8 @@ def to_token_blocks(texts: DataFrame, tokenizer_path: str) -> DataFrame:
     """``texts`` (``doc_id``, ``text``) tokenized and joined to blocks of many texts.
 
     Returns ``doc_ids``, ``lengths`` (tokens of each text) and ``ids``,
-    little-endian unsigned 32-bit numbers of all texts in a row.
+    little-endian unsigned numbers of all texts in a row, in 16 bits each where
+    they fit and otherwise in 32.
     """
     kind = texts.schema["doc_id"].dataType.simpleString()
 
@@ -65,7 +66,7 @@ def to_token_blocks(texts: DataFrame, tokenizer_path: str) -> DataFrame:
             doc_ids = pa.concat_arrays(names)
             ends = pa.array([0, len(doc_ids)], pa.int32())
             lengths = pa.array([len(i) // 4 for i in ids], pa.int64())
-            columns = [pa.ListArray.from_arrays(ends, doc_ids), pa.ListArray.from_arrays(ends, lengths), pa.array([b"".join(ids)], pa.binary())]
+            columns = [pa.ListArray.from_arrays(ends, doc_ids), pa.ListArray.from_arrays(ends, lengths), pa.array([narrow_ids(b"".join(ids))], pa.binary())]
             return pa.RecordBatch.from_arrays(columns, ["doc_ids", "lengths", "ids"])
 
         for batch in small_batches(batches):
@@ -87,6 +88,8 @@ def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch,
     """Blocks one by one, with their ids and lengths."""
     for batch in small_batches(batches, 1):
         yield batch, batch["ids"][0].as_py(), batch["lengths"].flatten().to_numpy()
+    del batches
+    give_back_memory()
 
 
 def count_tokens(blocks: DataFrame, vocabulary: int) -> np.ndarray:

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm.texts import own_columns, small_batches
-from ledgerline.llm.word_ids import WordIds
+from ledgerline.llm.word_ids import WordIds, narrow_ids, read_ids
 from ledgerline.sources.tables import materialize
 
 SEQUENCE_TOKENS = 2048
@@ -61,7 +61,7 @@ def cut_documents(
                 batch["doc_id"].take(pa.array(rows, pa.int64())),
                 pa.array(starts, pa.int64()),
                 pa.array([len(p) // 4 for p in pieces], pa.int64()),
-                pa.array(map(_narrow, pieces) if narrow else pieces, pa.binary()),
+                pa.array(map(narrow_ids, pieces) if narrow else pieces, pa.binary()),
                 pa.array(map(zlib.crc32, pieces), pa.int64()),
                 pa.array(totals, pa.int64()),
             ]
@@ -72,17 +72,6 @@ def cut_documents(
     return texts.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, {PIECE}")
 
 
-def _narrow(ids: bytes) -> bytes:
-    """32-bit ids as 16-bit ones, if they all fit."""
-    numbers = np.frombuffer(ids, "<u4")
-    return numbers.astype("<u2").tobytes() if numbers.max(initial=0) < 1 << 16 else ids
-
-
-def _widen(ids: bytes, length: int) -> bytes:
-    """``length`` ids of either width as 32-bit ones."""
-    return np.frombuffer(ids, f"<u{len(ids) // length}").astype("<u4").tobytes()
-
-
 def first_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     """Sequence number and offset of each piece, in the order given."""
     n = len(lengths)
@@ -168,7 +157,7 @@ def packed_sequences(docs: DataFrame, tokenizer_path: str | None = None, sequenc
 
     def pack(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values("piece_id")
-        group["ids"] = list(map(_widen, group["ids"], group["length"]))
+        group["ids"] = [read_ids(i, n).astype("<u4").tobytes() for i, n in zip(group["ids"], group["length"])]
         bins, offsets = first_fit_decreasing(group["length"].to_numpy(), sequence_tokens)
         group["sequence_id"] = (int(group["part"].iloc[0]) << 32) + bins
         group["offset"] = offsets

@@ -7,11 +7,13 @@ corpus are repeats, so looking words up is much cheaper than tokenizing texts.
 
 from __future__ import annotations
 
+import ctypes
 import gc
 import unicodedata
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
 import tiktoken
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
@@ -35,6 +37,26 @@ class Words(dict):
         return self.rare[word]
 
 
+def give_back_memory() -> None:
+    """Return what this worker no longer uses to the system, as Spark keeps it for other tasks."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
+def narrow_ids(ids: bytes) -> bytes:
+    """32-bit ids as 16-bit ones, if they all fit."""
+    numbers = np.frombuffer(ids, "<u4")
+    return numbers.astype("<u2").tobytes() if numbers.max(initial=0) < 1 << 16 else ids
+
+
+def read_ids(ids: bytes, length: int) -> np.ndarray:
+    """``length`` ids of either width."""
+    return np.frombuffer(ids, f"<u{len(ids) // length}" if length else "<u4")
+
+
 def merge_table(tokenizer: Tokenizer) -> tiktoken.Encoding:
     """The tokenizer's merges for runs of letters or of symbols that end in ``END``.
 
@@ -75,7 +97,7 @@ class WordIds:
     def forget(self) -> None:
         """Drop the remembered words. Spark keeps a worker for later tasks, which may need its memory."""
         self.known = Words()
-        gc.collect()
+        give_back_memory()
 
     def encode(self, text: str) -> bytes:
         """Ids of one text, straight from the tokenizer."""

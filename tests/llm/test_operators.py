@@ -17,6 +17,7 @@ from ledgerline.llm import (
     packing,
     secrets,
     simhash,
+    word_ids,
     wrappers,
 )
 
@@ -132,8 +133,8 @@ def test_packing_round_trip(docs, empty):
 def test_ids_keep_their_values_in_either_width():
     for ids in ([1, 65_535], [70_000, 2]):
         whole = np.array(ids, "<u4").tobytes()
-        assert packing._widen(packing._narrow(whole), 2) == whole
-    assert len(packing._narrow(np.array([1, 2], "<u4").tobytes())) == 4
+        assert word_ids.read_ids(word_ids.narrow_ids(whole), 2).tolist() == ids
+    assert len(word_ids.narrow_ids(np.array([1, 2], "<u4").tobytes())) == 4
 
 
 def test_secrets(spark, empty):
