@@ -14,7 +14,7 @@ from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.sources.paths import mark_done, path_exists, remove_at_exit
+from ledgerline.sources.paths import list_names, mark_done, path_exists, remove_at_exit
 from ledgerline.sources.tables import replace_partitions
 
 
@@ -27,7 +27,8 @@ def replace_together(
     """Replace partitions of the tables in ``partition_by`` (path to partition columns).
 
     ``build`` gives the new rows for each path, one after another, so later ones may
-    read what was staged for earlier ones (:func:`staged_path`). ``folder``
+    read what was staged for earlier ones (:func:`staged_path`). A table that it
+    gives no rows for stays as it is. ``folder``
     names this step and must be the same when it is called again.
     """
     ready, done = f"{folder}/ready", f"{folder}/done"
@@ -39,6 +40,8 @@ def replace_together(
         mark_done(spark, ready)
     for path, columns in partition_by.items():
         staged = staged_path(folder, path)
+        if not any(n.endswith(".parquet") for n in list_names(spark, staged)):
+            continue
         replace_partitions(spark.read.parquet(staged), path, columns)
         # a marker is left to tell that the step was done; the rows can go
         remove_at_exit(spark, staged)

@@ -72,6 +72,8 @@ def refresh_account_stats(
             before = old.select("transaction_id", F.struct("account_id", "amount", "rank").alias("old"))
             newer = new.join(before, "transaction_id", "left").where("old IS NULL OR rank > old.rank")
             newer = materialize(newer, f"stats-changes-{batch_id}")
+            if newer.isEmpty():
+                return
             yield copies_path, old.join(newer, "transaction_id", "left_anti").unionByName(newer.drop("old"))
 
             gained = newer.select("account_id", "amount", F.lit(1).cast("bigint").alias("n"))

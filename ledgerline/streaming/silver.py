@@ -79,6 +79,8 @@ def refresh_silver(
 
         def changed() -> Iterator[tuple[str, DataFrame]]:
             new = materialize(clean_with_tie(batch).withColumn(BUCKET, bucket), f"refresh-batch-{batch_id}")
+            if new.isEmpty():
+                return
             state = stored(state_path, new)
             ids = new.select("transaction_id")
             existing = state.join(ids, "transaction_id", "left_semi")

@@ -168,7 +168,8 @@ def test_refresh_silver_after_a_stop_inside_a_batch(spark, data_root, scratch, m
     from ledgerline.sources import redo
 
     folder = os.path.join(data_root, "sf0.001")
-    bronze = spark.read.parquet(table_path(folder, "bronze_txn")).where("account_id < 'F'")
+    bronze = spark.read.parquet(table_path(folder, "bronze_txn")).where("account_id < 'L'")
+    assert not bronze.isEmpty()
     merchants = spark.read.parquet(table_path(folder, "merchants"))
     moved = bronze.where("transaction_id < '4'").withColumns(
         {"account_id": F.lit("MOVED"), "ingestion_timestamp": F.expr("ingestion_timestamp + interval 90 days")}
@@ -350,3 +351,23 @@ def test_account_stats_follow_corrections(spark, data_root, scratch, monkeypatch
     got = read_account_stats(spark, root)
     assert normalised([tuple(r) for r in got.collect()]) == normalised([tuple(r) for r in want.collect()])
     assert got.where("account_id = 'LEFT'").isEmpty() and not got.where("account_id = 'JOINED'").isEmpty()
+
+
+def test_batches_without_a_valid_row_change_nothing(spark, data_root, scratch):
+    from ledgerline.streaming.account_stats import read_account_stats, refresh_account_stats
+
+    folder = os.path.join(data_root, "sf0.001")
+    rows = spark.read.parquet(table_path(folder, "bronze_txn"))
+    merchants = spark.read.parquet(table_path(folder, "merchants"))
+    src, silver, stats = (os.path.join(scratch, n) for n in ("source", "silver", "stats"))
+    valid = rows.where("transaction_id IS NOT NULL AND account_id IS NOT NULL AND amount > 0 AND timestamp LIKE '2026-%'").limit(20)
+    kept = valid.select("transaction_id").distinct().count()
+    for part in (rows.where("transaction_id IS NULL"), valid, rows.where("transaction_id IS NULL")):
+        part.coalesce(1).write.mode("append").parquet(src)
+        silver_stream.refresh_silver(
+            spark, src, rows.schema, merchants, silver, f"{silver}-cp", buckets=2, available_now=True
+        ).awaitTermination()
+        stream = spark.readStream.schema(rows.schema).parquet(src)
+        refresh_account_stats(stream, stats, f"{stats}-cp", buckets=2, available_now=True).awaitTermination()
+    assert silver_stream.read_refreshed_silver(spark, silver).count() == kept
+    assert read_account_stats(spark, stats).agg(F.sum("tx_count")).first()[0] == kept
