@@ -26,6 +26,8 @@ MAX_SYMBOLS_PER_WORD = 0.5
 MAX_DUP_LINE_SHARE = 0.5
 #: A host is rejected when its shrunk failure rate of any rule is above this.
 MAX_HOST_RATE = 0.5
+#: The prior weighs as much as so many documents, at least and at most.
+MIN_PRIOR_DOCS, MAX_PRIOR_DOCS = 2.0, 1000.0
 
 RULES = ("short", "repetitive", "symbols", "dup_lines")
 
@@ -124,13 +126,29 @@ def rule_failures() -> dict[str, Column]:
     }
 
 
+def prior_weight(mean: float, squares: float, n_hosts: int, n_docs: float, square_docs: float) -> float:
+    """As how many documents the beta prior of a rule weighs.
+
+    ``squares`` is the sum over hosts of failures squared by documents, and
+    ``square_docs`` that of documents squared. Hosts of equal quality differ by
+    chance too, the small ones most; only what they differ beyond that tells
+    how far to trust a host's own rate. Where nothing does, the prior weighs most.
+    """
+    chance = n_hosts - 1
+    room = n_docs - square_docs / n_docs - chance if n_docs else 0.0
+    if room < 1e-9 or not 0 < mean < 1:
+        return MAX_PRIOR_DOCS
+    beyond = ((squares - n_docs * mean * mean) / (mean * (1 - mean)) - chance) / room
+    return min(max(1 / beyond - 1, MIN_PRIOR_DOCS), MAX_PRIOR_DOCS) if beyond > 0 else MAX_PRIOR_DOCS
+
+
 def host_verdicts(measured: DataFrame) -> DataFrame:
     """One row per host with its documents, its shrunk failure rate of each rule,
     and ``host_rejected``.
 
-    The prior of a rule is the beta distribution with the mean and variance
-    that the failure rates of all hosts have, weighted by documents (method of
-    moments). Documents without a host take no part.
+    The prior of a rule is a beta distribution with the failure rate of all
+    documents as its mean; its weight follows from how much the hosts differ
+    beyond chance (method of moments). Documents without a host take no part.
     """
     failures = rule_failures()
     hosts = (
@@ -139,17 +157,19 @@ def host_verdicts(measured: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("n_docs"), *[F.sum(failed.cast("long")).alias(rule) for rule, failed in failures.items()])
     )
     hosts = materialize(hosts, "host-failures")
-    total = F.sum("n_docs")
+    docs = F.col("n_docs").cast("double")
     moments = hosts.agg(
-        *[(F.sum(r) / total).alias(f"{r}_mean") for r in RULES],
-        *[(F.sum(F.col(r) * F.col(r) / F.col("n_docs")) / total).alias(f"{r}_square") for r in RULES],
+        F.count(F.lit(1)).alias("n_hosts"),
+        F.sum(docs).alias("n_docs"),
+        F.sum(docs * docs).alias("square_docs"),
+        *[F.sum(r).alias(f"{r}_failures") for r in RULES],
+        *[F.sum(F.col(r).cast("double") * F.col(r) / docs).alias(f"{r}_squares") for r in RULES],
     ).first()
+    n_docs, square_docs = moments["n_docs"] or 0.0, moments["square_docs"] or 0.0
     rates = []
     for rule in RULES:
-        mean = moments[f"{rule}_mean"] or 0.0
-        spread = max((moments[f"{rule}_square"] or 0.0) - mean * mean, 1e-6)
-        # a beta distribution with this mean and variance weighs as much as so many documents
-        weight = min(max(mean * (1 - mean) / spread - 1, 1.0), 1000.0)
+        mean = (moments[f"{rule}_failures"] or 0) / max(n_docs, 1.0)
+        weight = prior_weight(mean, moments[f"{rule}_squares"] or 0.0, moments["n_hosts"], n_docs, square_docs)
         rates.append(((F.col(rule) + mean * weight) / (F.col("n_docs") + weight)).alias(f"{rule}_rate"))
     shrunk = hosts.select("host", F.col("n_docs").alias("host_docs"), *rates)
     worst = F.greatest(*[F.col(f"{r}_rate") for r in RULES])

@@ -14,8 +14,8 @@ import html
 import json
 import re
 from collections import Counter
-from collections.abc import Iterable, Iterator, Set
-from functools import lru_cache, partial
+from collections.abc import Callable, Iterable, Iterator, Set
+from functools import cache, lru_cache, partial
 from hashlib import blake2b
 
 import pandas as pd
@@ -40,6 +40,9 @@ FRAME_NAMES = re.compile(
     r"cookies?|consent|notice|popup|modal|newsletter|subscribe|share|social|related|comments?|replies|respond|disqus)([\s_-]|$)",
     re.IGNORECASE,
 )
+#: Such words also begin names of an article's own sections ("related-work", "social-history"),
+#: which hold prose rather than links.
+SECTION_NAMES = re.compile(r"(related|share|social)[_-]\w[\w-]*", re.IGNORECASE)
 #: Elements that say themselves that they hold the article.
 ARTICLE = ("article", "main")
 #: Other elements that may hold a whole article.
@@ -66,7 +69,9 @@ TEMPLATE_PAGES = 3
 #: Different features of pages that a task counts before it passes them on.
 COUNTED_TOGETHER = 200_000
 
-_MARKUP = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.DOTALL)
+_MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)", re.DOTALL)
+#: Attributes up to the end of the tag. A quote that is never closed, or closed inside a word of text, is a plain character.
+_ATTRIBUTES = re.compile(r"""((?:[^>"']++|"[^"]*+"(?=[\s/>])|'[^']*+'(?=[\s/>])|["'])*+)>""")
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 _TEXT = "#text"
 
@@ -86,11 +91,34 @@ def _key(tag: str, attributes: str) -> str:
     return f"{tag} {' '.join(names.split())}".strip().lower()
 
 
+def _attributes(page: str, at: int, quoted: bool) -> tuple[str, int, bool]:
+    """The attributes of the tag whose name ends at ``at``, where the tag ends, and whether quotes can still be trusted.
+
+    One tag that no ``>`` outside of quotes ends shows that the page's quotes
+    are broken; from there on the next ``>`` ends a tag, so no part of a page
+    is searched again and again. A page that stops inside a tag ends before it.
+    """
+    if quoted and (rest := _ATTRIBUTES.match(page, at)):
+        return rest[1], rest.end(), True
+    end = page.find(">", at)
+    return (page[at:], len(page), False) if end < 0 else (page[at:end], end + 1, False)
+
+
 def parse(page: str) -> Node:
-    """The tree of a page's token stream, with missing end tags filled in."""
+    """The tree of a page's token stream, with missing end tags filled in.
+
+    Takes time in proportion to the page's length, also where markup is broken.
+    """
     root = Node("#page")
     open_ = [root]
-    at, n = 0, len(page)
+    # how many elements of each tag are open
+    n_open: Counter = Counter()
+
+    def close(depth: int) -> None:
+        n_open.subtract(node.key.split(" ", 1)[0] for node in open_[depth:])
+        del open_[depth:]
+
+    at, n, quoted = 0, len(page), True
     while at < n:
         token = _MARKUP.search(page, at)
         if token is None:
@@ -102,31 +130,33 @@ def parse(page: str) -> Node:
         if not token[2]:
             continue
         tag = token[2].lower()
+        attributes, at, quoted = _attributes(page, at, quoted)
         if token[1]:
-            for depth in range(len(open_) - 1, 0, -1):
+            for depth in range(len(open_) - 1, 0, -1) if n_open[tag] else ():
                 name = open_[depth].key.split(" ", 1)[0]
                 if name == tag:
-                    del open_[depth:]
+                    close(depth)
                     break
                 # an inline end tag doesn't close the blocks around it
                 if name in BLOCKS and tag not in BLOCKS:
                     break
             continue
         ends = ENDS_BEFORE.get(tag, ())
-        for depth in range(len(open_) - 1, 0, -1):
+        for depth in range(len(open_) - 1, 0, -1) if any(n_open[e] for e in ends) else ():
             name = open_[depth].key.split(" ", 1)[0]
             if name in ends:
-                del open_[depth:]
+                close(depth)
             elif name in BLOCKS or name in FRAME:
                 break
-        node = Node(_key(tag, token[3]))
+        node = Node(_key(tag, attributes))
         open_[-1].children.append(node)
         if tag in RAW:
-            close = re.compile(rf"</{tag}\s*>", re.IGNORECASE).search(page, at)
-            node.children.append(page[at : close.start() if close else n])
-            at = close.end() if close else n
-        elif tag not in VOID and not token[3].endswith("/"):
+            end = re.compile(rf"</{tag}\s*>", re.IGNORECASE).search(page, at)
+            node.children.append(page[at : end.start() if end else n])
+            at = end.end() if end else n
+        elif tag not in VOID and not attributes.endswith("/"):
             open_.append(node)
+            n_open[tag] += 1
     return root
 
 
@@ -276,12 +306,30 @@ def _holds_article(node: Node) -> bool:
     return False
 
 
-def _is_frame(node: Node, page: Node, kept: Set[str], template: Set[int] | None) -> bool:
+def _is_section(node: Node) -> bool:
+    """Whether an element's name may be that of an article's section, and most of its text isn't links."""
+    if not all(SECTION_NAMES.fullmatch(n) for n in node.key.split(" ")[1:] if FRAME_NAMES.search(n)):
+        return False
+    size = {True: 0, False: 0}
+    todo = [(node, False)]
+    while todo:
+        item, linked = todo.pop()
+        for child in item.children:
+            if isinstance(child, str):
+                size[linked] += len(child.strip())
+            else:
+                todo.append((child, linked or child.key.split(" ", 1)[0] in ("a", "button")))
+    return size[False] > size[True]
+
+
+def _is_frame(node: Node, page_size: Callable[[], int], kept: Set[str], template: Set[int] | None, inside: bool) -> bool:
     """Whether an element of a page frames the article.
 
     Names don't make a frame of an article, of what lies around it, or of the
     elements that are ``kept`` because they hold most of the host's slots.
-    Where the wrapper doesn't know the name, the page's own text decides.
+    Where the wrapper doesn't know the name, the page's own text decides
+    (``page_size``: its varying characters), and an element ``inside`` the
+    article may be one of its sections.
     """
     tag = node.key.split(" ", 1)[0]
     if tag in FRAME:
@@ -291,7 +339,10 @@ def _is_frame(node: Node, page: Node, kept: Set[str], template: Set[int] | None)
     if _holds_article(node):
         return False
     known = _template_key(node.key, template)
-    return known not in kept if _named_frame(known) else 2 * _varying(node, template) <= _varying(page, template)
+    named = _named_frame(known)
+    if inside and not (named and template) and _is_section(node):
+        return False
+    return known not in kept if named else 2 * _varying(node, template) <= page_size()
 
 
 def _slots(item: list) -> int:
@@ -361,6 +412,7 @@ def extract(page: str | None, wrapper: str | None, template: Set[int] | None = N
     for key in way[1:]:
         starts = [c for node in starts for c in node.children if isinstance(c, Node) and _template_key(c.key, template) == key]
     shared = frozenset() if tagged and starts else template or frozenset()
+    page_size = cache(lambda: _varying(root, template))
     # numbers of the blocks with text of the page's own
     own: set[int] = set()
     blocks: list[list[str]] = [[]]
@@ -376,7 +428,7 @@ def extract(page: str | None, wrapper: str | None, template: Set[int] | None = N
                 blocks[-1].append(item[1])
                 if not item[1].isspace() and not (shared and _text_digest(*item) in shared):
                     own.add(len(blocks) - 1)
-            elif item is start or not _is_frame(item, root, kept, template):
+            elif item is start or not _is_frame(item, page_size, kept, template, tagged and bool(starts)):
                 tag = item.key.split(" ", 1)[0]
                 if tag == "br":
                     blocks[-1].append(" ")
