@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from functools import cached_property
+from itertools import islice
 from zlib import crc32
 
 import numpy as np
@@ -28,6 +29,8 @@ LEVEL = 3
 SHARED_BYTES = 16_384
 #: Bytes by which they differ, at most.
 OWN_BYTES = 4_096
+#: Bytes of ordinary text that the shared dictionary is trained on, about; they come from all parts of the texts.
+TRAINING_BYTES = 8_000_000
 #: Labelled texts of each class that a model is fitted to, at most.
 TEXTS_PER_CLASS = 2_000
 #: Differences in bytes are counted from the lowest to the highest of these.
@@ -130,6 +133,13 @@ class CompressionScorer:
         return float(1 / (1 + np.exp(np.clip(self.threshold - evidence, -30, 30))))
 
 
+def _pieces(texts: list[list[bytes]], most_bytes: int = TRAINING_BYTES) -> list[bytes]:
+    """Pieces of eight words, evenly from the whole of all texts."""
+    step = 1 + sum(len(w) + 1 for t in texts for w in t) // most_bytes
+    pieces = (t[i : i + 8] for t in texts for i in range(0, len(t), 8))
+    return [b" ".join(piece) for piece in islice(pieces, 0, None, step)]
+
+
 def fit(sample: list[tuple[str, int]], toxic_share: float = 0.1) -> CompressionScorer:
     """Train dictionaries on two thirds of the sample and calibrate on the rest.
 
@@ -140,7 +150,7 @@ def fit(sample: list[tuple[str, int]], toxic_share: float = 0.1) -> CompressionS
     labels = [label for _, label in sample]
     held = [crc32(t.encode()) % 3 == 0 for t, _ in sample]
     own = b" ".join(distinctive_words([t for t, h in zip(texts, held) if not h], [y for y, h in zip(labels, held) if not h])[::-1])
-    plain = [b" ".join(t[i : i + 8]) for t, y, h in zip(texts, labels, held) if not y and not h for i in range(0, min(len(t), 800), 8)]
+    plain = _pieces([t for t, y, h in zip(texts, labels, held) if not y and not h])
     try:
         shared = zstandard.train_dictionary(SHARED_BYTES, plain).as_bytes()
     except zstandard.ZstdError:
