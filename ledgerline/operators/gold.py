@@ -98,6 +98,25 @@ def daily_summary(silver: DataFrame) -> DataFrame:
     )
 
 
+#: Figures of the daily summary whose change restates a day.
+RESTATED_FIGURES = ["tx_count", "total_amount", "max_amount", "active_accounts", "labelled_fraud_count", "suspicious_count"]
+
+
+def restated_days(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Days on which two daily summaries differ, with the figures of both sides.
+
+    ``changed_columns`` names the figures that differ; it is null for a day that only one side has.
+    """
+    def side(summary: DataFrame, name: str) -> DataFrame:
+        return summary.select("event_date", F.struct(*RESTATED_FIGURES).alias(name))
+
+    both = side(before, "old").join(side(after, "new"), "event_date", "full")
+    differing = F.array_compact(F.array(*[F.when(~F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")), F.lit(c)) for c in RESTATED_FIGURES]))
+    changed = both.withColumn("changed_columns", F.when(F.col("old").isNotNull() & F.col("new").isNotNull(), differing))
+    figures = [F.col(f"{side}.{c}").alias(f"{c}_{name}") for c in RESTATED_FIGURES for side, name in (("old", "before"), ("new", "after"))]
+    return changed.where("changed_columns IS NULL OR size(changed_columns) > 0").select("event_date", "changed_columns", *figures)
+
+
 def rule_reasons() -> Column:
     """Names of the rules that fired, comma separated."""
     return F.concat_ws(

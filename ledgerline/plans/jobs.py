@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.config import lake_path, new_run_path
-from ledgerline.operators import cleaning, features, gold, history, merge, messages, quality, rings, scoring
+from ledgerline.operators import cleaning, features, gold, history, lateness, merge, messages, quality, recovery, rings, scoring
 from ledgerline.schemas import BRONZE_COLUMNS, CLEAN_COLUMNS, PROFILE_HISTORY_COLUMNS, SILVER_COLUMNS
 from ledgerline.sources.paths import path_exists
 from ledgerline.sources.tables import (
@@ -403,6 +403,52 @@ def transaction_history(spark, data_dir):
     return spark.read.parquet(out)
 
 
+def restate_gold(spark, data_dir):
+    """Bring the stored gold tables up to date with corrections and cancellations,
+    and return every day whose figures differ from those first published.
+
+    Each gold table gets a new version only when its rows change, so the same
+    corrections applied again leave all of them as they are.
+    """
+    published = _materialize(silver(spark, data_dir), "published-silver")
+    current = features.build_silver(apply_cancellations(spark, data_dir), merchants(spark, data_dir))
+    current = _materialize(current, "current-silver")
+    root = lake_path(spark, "gold", f"current-{zlib.crc32(data_dir.encode()):08x}")
+    for name, build in (("daily_summary", gold.daily_summary), ("fraud_cases", gold.fraud_cases), ("account_profile", gold.account_profile)):
+        if latest_version(spark, f"{root}/{name}") is None:
+            write_version(build(published), f"{root}/{name}", 0)
+        stored = latest_version(spark, f"{root}/{name}")
+        old, new = spark.read.parquet(stored), _materialize(build(current), name)
+        if not (new.exceptAll(old).isEmpty() and old.exceptAll(new).isEmpty()):
+            write_version(new, f"{root}/{name}", version_number(stored) + 1)
+    return gold.restated_days(gold.daily_summary(published), spark.read.parquet(latest_version(spark, f"{root}/daily_summary")))
+
+
+def recover_transactions(spark, data_dir):
+    """Merge transactions of repaired messages into the stored clean table and return them.
+
+    Messages that stay invalid go to the quarantine table. The first run for an
+    input folder starts from its bronze table, later ones from the stored
+    table, and a run that finds nothing new writes no new version.
+    """
+    repaired = _materialize(recovery.repair_messages(topic_to_parse(spark, data_dir)), "repaired")
+    rejected = repaired.where("NOT is_valid").select("partition", "offset", "key_text", "raw_value", "kafka_timestamp")
+    write_table(rejected, lake_path(spark, "quarantine", "unrepaired_messages"))
+    recovered = _materialize(recovery.recovered_transactions(repaired), "recovered")
+    root = lake_path(spark, "silver", f"transactions_recovered-{zlib.crc32(data_dir.encode()):08x}")
+    stored = latest_version(spark, root)
+    target = spark.read.parquet(stored) if stored else clean_table(spark, data_dir)
+    if stored is None or not recovered.join(target, "transaction_id", "left_anti").isEmpty():
+        write_version(merge.upsert(target, recovered.select(*CLEAN_COLUMNS)), root, version_number(stored) + 1 if stored else 0)
+    return recovered.drop("ingestion_timestamp", "hour_of_day", "day_of_week")
+
+
+def late_row_feature_changes(spark, data_dir):
+    """How many silver rows late and corrected transactions changed, per event day."""
+    revised = read_lake_table(spark, data_dir, "bronze_txn_revised")
+    return lateness.late_row_feature_changes(bronze(spark, data_dir).unionByName(revised))
+
+
 def profile_history_scd2(spark, data_dir):
     """Store the history, apply the gold profile snapshot (twice; the replay
     changes nothing) and return the stored history."""

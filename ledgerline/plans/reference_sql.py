@@ -682,6 +682,39 @@ SELECT * EXCLUDE (revised) FROM merged m
 WHERE NOT EXISTS (SELECT 1 FROM txn_cancellations c
                   WHERE c.transaction_id = m.transaction_id AND c.cancelled_at >= m.ingestion_timestamp)"""
 
+LATE_ROW_FEATURE_CHANGES_SQL = f"""
+WITH {_clean_ctes("(SELECT * FROM bronze_txn UNION ALL BY NAME SELECT * FROM bronze_txn_revised)")},
+v AS (
+  SELECT transaction_id, account_id, event_ts, amount, location['lat'] AS lat, location['lon'] AS lon, min(ingestion_timestamp) AS arrived
+  FROM flagged2 WHERE is_valid GROUP BY ALL
+),
+latest AS (SELECT transaction_id, max(arrived) AS latest FROM v GROUP BY 1),
+own AS (
+  SELECT c.transaction_id, c.account_id, c.event_ts, c.event_date, v.arrived FROM clean c JOIN v
+  ON c.transaction_id = v.transaction_id AND c.account_id = v.account_id AND c.event_ts = v.event_ts AND c.amount = v.amount
+  AND c.lat IS NOT DISTINCT FROM v.lat AND c.lon IS NOT DISTINCT FROM v.lon
+),
+hit AS (
+  SELECT DISTINCT o.transaction_id FROM own o JOIN v ON v.account_id = o.account_id AND v.event_ts <= o.event_ts
+  AND v.transaction_id <> o.transaction_id JOIN latest l ON l.transaction_id = v.transaction_id AND l.latest > o.arrived
+)
+SELECT event_date, count(*) AS tx_count, count(h.transaction_id) AS recomputed_count
+FROM own o LEFT JOIN hit h ON h.transaction_id = o.transaction_id GROUP BY event_date"""
+
+_FIGURES = ["tx_count", "total_amount", "max_amount", "active_accounts", "labelled_fraud_count", "suspicious_count"]
+
+RESTATE_GOLD_SQL = f"""
+WITH b AS ({GOLD_DAILY_SUMMARY_SQL}),
+a AS (WITH clean AS ({APPLY_CANCELLATIONS_SQL}), {_FEATURE_CTES} {GOLD_DAILY_SUMMARY_SQL.removeprefix(_SILVER_WITH)}),
+j AS (
+  SELECT coalesce(b.event_date, a.event_date) AS event_date,
+    CASE WHEN b.event_date IS NOT NULL AND a.event_date IS NOT NULL THEN list_filter(
+      [{", ".join(f"CASE WHEN b.{c} IS DISTINCT FROM a.{c} THEN '{c}' END" for c in _FIGURES)}], lambda x: x IS NOT NULL) END AS changed_columns,
+    {", ".join(f"b.{c} AS {c}_before, a.{c} AS {c}_after" for c in _FIGURES)}
+  FROM b FULL JOIN a ON b.event_date = a.event_date
+)
+SELECT * FROM j WHERE changed_columns IS NULL OR len(changed_columns) > 0"""
+
 REFERENCE_SQL: dict[str, str] = {
     "message_count": MESSAGE_COUNT_SQL,
     "preview_messages": PREVIEW_MESSAGES_SQL,
@@ -738,4 +771,6 @@ REFERENCE_SQL: dict[str, str] = {
     "merchant_category_fraud_share": MERCHANT_CATEGORY_FRAUD_SHARE_SQL,
     "device_sharing_accounts": DEVICE_SHARING_ACCOUNTS_SQL,
     "apply_cancellations": APPLY_CANCELLATIONS_SQL,
+    "late_row_feature_changes": LATE_ROW_FEATURE_CHANGES_SQL,
+    "restate_gold": RESTATE_GOLD_SQL,
 }
