@@ -18,16 +18,24 @@ of two running counts: up to the row's time, and up to 24 hours earlier; the
 second one is read from a "probe" row placed at the earlier time in whichever
 chunk holds it and joined back by transaction id. Accounts below the
 threshold are one chunk, which makes the same plan an ordinary account window.
+
+Volume. Almost every account fits one task, and then both running counts are
+window frames of the row itself. ``with_account_features`` therefore shuffles
+the rows of such accounts once, whole, and takes all their features there;
+only accounts above ``chunk_rows`` go through chunks and joins.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.geo import haversine_km
 from ledgerline.functions.timefmt import MICROS_PER_HOUR, MICROS_PER_SECOND
 from ledgerline.schemas import SILVER_COLUMNS
+from ledgerline.sources.tables import materialize
 
 DEFAULT_CHUNK_ROWS = 2_000_000
 # Chunk ids are first-level index * SUB_CHUNKS + part within a split chunk.
@@ -37,6 +45,8 @@ TRAVEL_GAP_MICROS = 30 * 60 * MICROS_PER_SECOND
 TRAVEL_KM = 500.0
 OUTLIER_SIGMAS = 3.0
 OUTLIER_MIN_HISTORY = 5
+# Accounts are first counted together in this many groups.
+COUNT_GROUPS = 1 << 16
 
 
 def _merge_moments(na: Column, ma: Column, m2a: Column, nb: Column, mb: Column, m2b: Column) -> tuple[Column, Column, Column]:
@@ -286,6 +296,16 @@ def account_sequence_features(clean: DataFrame, chunk_rows: int = DEFAULT_CHUNK_
     cols = [c for c in per_row.columns if c != "transaction_id"]
     out = per_row.groupBy("transaction_id").agg(*[F.max(c).alias(c) for c in cols])
 
+    return out.select(
+        "transaction_id",
+        *_sequence_columns(F.col("upto_real") - F.coalesce(F.col("upto_probe"), F.lit(0))),
+    )
+
+
+def _sequence_columns(tx_count_24h: Column) -> list[Column]:
+    """The sequence features of rows that hold their own values (``r_us``, ``r_amount``,
+    ``r_lat``, ``r_lon``), those of the row before (``prev_us``, ``prev_lat``, ``prev_lon``)
+    and count, mean and deviation of all earlier amounts (``r_n``, ``r_mean``, ``r_sd``)."""
     gap = F.col("r_us") - F.col("prev_us")
     distance = haversine_km(F.col("prev_lat"), F.col("prev_lon"), F.col("r_lat"), F.col("r_lon"))
     outlier = (
@@ -293,10 +313,9 @@ def account_sequence_features(clean: DataFrame, chunk_rows: int = DEFAULT_CHUNK_
         & (F.col("r_sd") > 0)
         & (F.col("r_amount") > F.col("r_mean") + F.lit(OUTLIER_SIGMAS) * F.col("r_sd"))
     )
-    return out.select(
-        "transaction_id",
+    return [
         (gap / F.lit(float(MICROS_PER_SECOND))).alias("seconds_since_previous"),
-        (F.col("upto_real") - F.coalesce(F.col("upto_probe"), F.lit(0))).cast("bigint").alias("tx_count_24h"),
+        tx_count_24h.cast("bigint").alias("tx_count_24h"),
         F.col("r_n").cast("bigint").alias("prior_count"),
         F.col("r_mean").alias("prior_mean"),
         F.col("r_sd").alias("prior_stddev"),
@@ -305,6 +324,78 @@ def account_sequence_features(clean: DataFrame, chunk_rows: int = DEFAULT_CHUNK_
         F.coalesce((distance > F.lit(TRAVEL_KM)) & (gap < F.lit(TRAVEL_GAP_MICROS)), F.lit(False)).alias(
             "is_impossible_travel"
         ),
+    ]
+
+
+def large_accounts(clean: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+    """Accounts with more than ``chunk_rows`` rows, at most one per ``chunk_rows`` rows of the table.
+
+    Such an account lies in a group of accounts that is as large, so only the
+    accounts of large groups are counted one by one.
+    """
+    group = F.pmod(F.xxhash64("account_id"), F.lit(COUNT_GROUPS)).alias("__group")
+    keys = clean.select("account_id", group)
+    full = keys.groupBy("__group").count().where(F.col("count") > F.lit(chunk_rows)).select("__group")
+    counts = keys.join(F.broadcast(full), "__group", "left_semi").groupBy("account_id").count()
+    return counts.where(F.col("count") > F.lit(chunk_rows)).select("account_id")
+
+
+def with_account_features(clean: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS, grouped_by: Sequence[str] = ()) -> DataFrame:
+    """``clean`` with the sequence features of each row and its account's mean and median amount.
+
+    The rows of accounts that fit one task are shuffled once. ``grouped_by``
+    names columns that follow from the account id; these rows then come
+    grouped by them, ready for a table partitioned that way.
+    """
+    large = materialize(large_accounts(clean, chunk_rows), "large-accounts")
+    if large.isEmpty():
+        return _whole_account_features(clean, grouped_by)
+    rows = clean.join(F.broadcast(large), "account_id", "left_semi")
+    chunked = rows.join(account_sequence_features(rows, chunk_rows), "transaction_id")
+    whole = _whole_account_features(clean.join(F.broadcast(large), "account_id", "left_anti"), grouped_by)
+    return whole.unionByName(enrich_account_history(chunked, rows))
+
+
+def _whole_account_features(clean: DataFrame, grouped_by: Sequence[str] = ()) -> DataFrame:
+    """Features of accounts that fit one task, all from windows over one partitioning and sort."""
+    if grouped_by:
+        clean = clean.repartitionByRange(*grouped_by, "account_id")
+    account = Window.partitionBy(*grouped_by, "account_id")
+    by_row = account.orderBy("r_us", "transaction_id")
+    before = by_row.rowsBetween(Window.unboundedPreceding, -1)
+    by_time = account.orderBy("r_us")
+    upto = by_time.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    day_before = by_time.rangeBetween(Window.unboundedPreceding, -(LOOKBACK_MICROS + 1))
+    amount = F.col("amount")
+    rows = clean.withColumn("r_us", F.unix_micros("event_ts")).select(
+        "*",
+        F.lag("r_us").over(by_row).alias("prev_us"),
+        F.lag("lat").over(by_row).alias("prev_lat"),
+        F.lag("lon").over(by_row).alias("prev_lon"),
+        F.count(amount).over(before).alias("r_n"),
+        F.avg(amount).over(before).alias("r_mean"),
+        F.var_pop(amount).over(before).alias("r_var"),
+        F.min(amount).over(before).alias("r_min"),
+        F.max(amount).over(before).alias("r_max"),
+    )
+    rows = rows.select(
+        "*", F.count(F.lit(1)).over(upto).alias("upto"), F.count(F.lit(1)).over(day_before).alias("upto_day_before")
+    )
+    rows = rows.select(
+        "*", F.avg(amount).over(account).alias("account_avg_amount"), F.median(amount).over(account).alias("account_median_amount")
+    )
+    n = F.col("r_n")
+    deviation = (
+        F.when(n < 2, F.lit(None).cast("double"))
+        .when(F.col("r_min") == F.col("r_max"), F.lit(0.0))
+        .otherwise(F.sqrt(F.greatest(F.lit(0.0), F.col("r_var") * n) / (n - 1)))
+    )
+    rows = rows.withColumns({"r_sd": deviation, "r_amount": amount, "r_lat": F.col("lat"), "r_lon": F.col("lon")})
+    return rows.select(
+        *clean.columns,
+        *_sequence_columns(F.col("upto") - F.col("upto_day_before")),
+        "account_avg_amount",
+        "account_median_amount",
     )
 
 
@@ -349,12 +440,17 @@ def enrich_merchants(df: DataFrame, merchants: DataFrame, broadcast_max_rows: in
     return df.join(dim, "merchant", "left")
 
 
-def build_silver(clean: DataFrame, merchants: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+def build_silver(
+    clean: DataFrame,
+    merchants: DataFrame,
+    chunk_rows: int = DEFAULT_CHUNK_ROWS,
+    grouped_by: Sequence[str] = (),
+    extra: Sequence[str] = (),
+) -> DataFrame:
     """The silver table: clean rows with sequence, merchant and account
-    features and the two fraud rules. ``is_fraud`` is copied, never read."""
-    seq = account_sequence_features(clean, chunk_rows)
-    df = clean.join(seq, "transaction_id")
-    df = enrich_merchants(df, merchants)
-    df = enrich_account_history(df, clean)
+    features and the two fraud rules. ``is_fraud`` is copied, never read.
+    ``extra`` names further columns of ``clean`` to keep; for ``grouped_by``
+    see :func:`with_account_features`."""
+    df = enrich_merchants(with_account_features(clean, chunk_rows, grouped_by), merchants)
     df = df.withColumn("is_suspicious", F.col("is_amount_outlier") | F.col("is_impossible_travel"))
-    return df.select(*SILVER_COLUMNS)
+    return df.select(*SILVER_COLUMNS, *extra)

@@ -8,7 +8,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerline.operators.features import account_sequence_features, build_silver
+from ledgerline.operators.features import account_sequence_features, build_silver, with_account_features
 
 UTC = dt.timezone.utc
 T0 = dt.datetime(2026, 3, 1, 12, 0, 0, tzinfo=UTC)
@@ -140,6 +140,27 @@ def test_chunked_plan_matches_brute_force(spark, chunk_rows):
                 assert g[k] == v, (tid, k, g[k], v)
 
 
+@pytest.mark.parametrize("chunk_rows", [17, 60, 2_000_000])
+@pytest.mark.parametrize("grouped_by", [[], ["initial"]])
+def test_rows_with_account_features_match_brute_force(spark, chunk_rows, grouped_by):
+    """All accounts in chunks, only the largest one, and none."""
+    import statistics
+
+    rows = random_rows(5)
+    clean = frame(spark, rows).withColumn("initial", F.substring("account_id", 1, 1))
+    got = {r["transaction_id"]: r for r in with_account_features(clean, chunk_rows, grouped_by).collect()}
+    want = brute_force(rows)
+    assert set(got) == set(want)
+    for account, tid, _, amount, *_ in rows:
+        amounts = [r[3] for r in rows if r[0] == account]
+        expected = want[tid] | {
+            "amount": amount, "initial": account[0],
+            "account_avg_amount": statistics.fmean(amounts), "account_median_amount": statistics.median(amounts),
+        }
+        for k, v in expected.items():
+            assert got[tid][k] == (pytest.approx(v, rel=1e-9, abs=1e-9) if isinstance(v, float) else v), (tid, k)
+
+
 def test_silver_merchant_join_keeps_unmatched(spark):
     clean = spark.createDataFrame(
         [("t1", "a", "debit", 10.0, "Café Ltda.", "food", T0, 1.0, 1.0), ("t2", "a", "debit", 11.0, "Nowhere", "food", T0, 1.0, 1.0),

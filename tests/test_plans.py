@@ -51,6 +51,13 @@ def test_account_windows_share_one_sort(spark, data_root):
     assert "hashpartitioning(account_id" in below[-1] and "chunk" in below[-1]
 
 
+def test_silver_rows_are_shuffled_once(spark, data_root):
+    silver = jobs.silver(spark, os.path.join(data_root, "sf0.001"))
+    exchanges = [line for line in plan_text(silver).splitlines() if "Exchange" in line and "BroadcastExchange" not in line]
+    assert len([line for line in exchanges if "account_id" in line]) == 1
+    assert not [line for line in exchanges if "transaction_id" in line]
+
+
 def test_cancellations_applied_again_change_nothing(spark, data_root):
     folder = os.path.join(data_root, "odd")
     first, again = (sorted(map(str, jobs.apply_cancellations(spark, folder).collect())) for _ in range(2))
