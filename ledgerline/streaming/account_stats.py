@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerline.sources.paths import list_names
 from ledgerline.sources.redo import replace_together, staged_path
 from ledgerline.sources.tables import materialize
-from ledgerline.streaming.silver import BUCKET, TIE, clean_with_tie, stored_buckets, with_empty_markers
+from ledgerline.streaming.silver import BUCKET, TIE, buckets_of, clean_with_tie, stored_buckets, with_empty_markers
 
 
 def _stored(spark: SparkSession, path: str, schema: str, buckets: list[int]) -> DataFrame:
@@ -29,11 +29,6 @@ def _stored(spark: SparkSession, path: str, schema: str, buckets: list[int]) ->
     return spark.read.schema(schema).parquet(path).where(F.col(BUCKET).isin(buckets))
 
 
-def _buckets_of(rows: DataFrame) -> list[int]:
-    """Numbers of the buckets that rows fall into; there are few buckets."""
-    return [r[0] for r in rows.select(BUCKET).distinct().collect()]
-
-
 def account_stats(amounts: DataFrame) -> DataFrame:
     """Statistics per account from (account, amount, n) rows."""
     n = F.sum("n")
@@ -68,7 +63,7 @@ def refresh_account_stats(
             new = clean_with_tie(batch).select("transaction_id", "account_id", "amount", rank, bucket("transaction_id"))
             new = materialize(new, f"stats-batch-{batch_id}")
             kind = "transaction_id string, account_id string, amount double, rank struct<ingestion_timestamp: timestamp, kafka_timestamp: timestamp, row_tie: bigint>, "
-            old = _stored(spark, copies_path, f"{kind}{BUCKET} int", _buckets_of(new))
+            old = _stored(spark, copies_path, f"{kind}{BUCKET} int", buckets_of(new))
             before = old.select("transaction_id", F.struct("account_id", "amount", "rank").alias("old"))
             newer = new.join(before, "transaction_id", "left").where("old IS NULL OR rank > old.rank")
             newer = materialize(newer, f"stats-changes-{batch_id}")
@@ -79,7 +74,7 @@ def refresh_account_stats(
             gained = newer.select("account_id", "amount", F.lit(1).cast("bigint").alias("n"))
             lost = newer.where("old IS NOT NULL").select("old.account_id", "old.amount", F.lit(-1).cast("bigint").alias("n"))
             moves = gained.unionByName(lost).select("*", bucket("account_id"))
-            touched = _buckets_of(moves)
+            touched = buckets_of(moves)
             known = _stored(spark, amounts_path, f"account_id string, amount double, n bigint, {BUCKET} int", touched)
             summed = known.where("account_id IS NOT NULL").unionByName(moves).groupBy("account_id", "amount", BUCKET).agg(F.sum("n").alias("n"))
             yield amounts_path, with_empty_markers(summed.where("n > 0"), touched)

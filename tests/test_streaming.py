@@ -312,6 +312,18 @@ def test_refresh_empties_a_bucket_when_its_only_row_moves(spark, scratch):
     assert [(r["transaction_id"], r["account_id"]) for r in got] == [("t1", b)]
 
 
+def test_refresh_stages_each_row_once(spark, data_root, scratch):
+    folder = os.path.join(data_root, "sf0.001")
+    bronze = spark.read.parquet(table_path(folder, "bronze_txn"))
+    merchants = spark.read.parquet(table_path(folder, "merchants"))
+    silver_stream.refresh_silver(
+        spark, os.path.join(folder, "bronze_txn.parque[t]"), bronze.schema, merchants, scratch, f"{scratch}/cp", buckets=4, available_now=True
+    ).awaitTermination()
+    batch = os.path.join(scratch, "_batches", "0")
+    staged_rows = sum(spark.read.parquet(f.path).count() for f in os.scandir(batch) if f.is_dir())
+    assert staged_rows == silver_stream.read_refreshed_silver(spark, scratch).count() > 0
+
+
 def test_account_stats_follow_corrections(spark, data_root, scratch, monkeypatch):
     """Rows arrive shuffled, a batch is stopped inside its second overwrite, and an account loses all its transactions."""
     from ledgerline.operators import features
