@@ -58,6 +58,14 @@ def test_silver_rows_are_shuffled_once(spark, data_root):
     assert not [line for line in exchanges if "transaction_id" in line]
 
 
+def test_restated_gold_cleans_bronze_once(spark, data_root, scratch, monkeypatch):
+    calls, clean = [], jobs.clean
+    monkeypatch.setattr(jobs, "clean", lambda *a: calls.append(a) or clean(*a))
+    monkeypatch.setattr(jobs, "lake_path", lambda _, *parts: os.path.join(scratch, *parts))
+    assert not jobs.restate_gold(spark, os.path.join(data_root, "sf0.001")).isEmpty()
+    assert len(calls) == 1
+
+
 def test_cancellations_applied_again_change_nothing(spark, data_root):
     folder = os.path.join(data_root, "odd")
     first, again = (sorted(map(str, jobs.apply_cancellations(spark, folder).collect())) for _ in range(2))
