@@ -381,8 +381,14 @@ def _whole_account_features(clean: DataFrame, grouped_by: Sequence[str] = ()) ->
     rows = rows.select(
         "*", F.count(F.lit(1)).over(upto).alias("upto"), F.count(F.lit(1)).over(day_before).alias("upto_day_before")
     )
+    # Amounts with up to six decimals are summed exactly, so the mean has the same digits in any order.
+    exact = amount.try_cast("decimal(18,6)")
+    all_exact = F.bool_and(F.coalesce(exact.cast("double") == amount, F.lit(False))).over(account)
+    exact_mean = F.try_sum(exact).over(account) / F.count(amount).over(account).cast("decimal(12,0)")
     rows = rows.select(
-        "*", F.avg(amount).over(account).alias("account_avg_amount"), F.median(amount).over(account).alias("account_median_amount")
+        "*",
+        F.coalesce(F.when(all_exact, exact_mean.cast("double")), F.avg(amount).over(account)).alias("account_avg_amount"),
+        F.median(amount).over(account).alias("account_median_amount"),
     )
     n = F.col("r_n")
     deviation = (
